@@ -22,3 +22,17 @@ def encoded_row(columns: Sequence[str]) -> Column:
 def row_hash(columns: Sequence[str]) -> Column:
     """The MD5 digest of ``encoded_row``, as 32 lower-case hex digits."""
     return F.md5(encoded_row(columns))
+
+
+def column_changes(old: str, new: str, columns: Sequence[str]) -> Column:
+    """What tells two struct columns apart: one element per member that differs, in order.
+
+    An element has the ``column_name``, and whether a null was ``filled`` or a value ``cleared``.
+    """
+
+    def change(name: str) -> str:
+        was, now = f"{quoted(old)}.{quoted(name)}", f"{quoted(new)}.{quoted(name)}"
+        details = f"'column_name', {name!r}, 'filled', {was} IS NULL, 'cleared', {now} IS NULL"
+        return f"if({was} <=> {now}, NULL, named_struct({details}))"
+
+    return F.expr(f"array_compact(array({', '.join(map(change, columns))}))")

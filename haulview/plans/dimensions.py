@@ -185,7 +185,7 @@ def route_names(tables: Tables) -> Lookup:
         Lookup(tables["cities"], "from_city_id", origen="name"),
         Lookup(tables["cities"], "to_city_id", destino="name"),
     ]
-    return _along_route(tables, {"ruta": "name"}, cities)
+    return along_route(tables, {"ruta": "name"}, cities)
 
 
 LANE = ("from_city_id", "to_city_id")
@@ -193,10 +193,11 @@ LANE = ("from_city_id", "to_city_id")
 
 def lane(tables: Tables) -> Lookup:
     """From ``bookings``: the ids of the cities at the ends of the route."""
-    return _along_route(tables, {}, [keep(*LANE)])
+    return along_route(tables, {}, [keep(*LANE)])
 
 
-def _along_route(tables: Tables, of_path: Field, of_route: list[Field]) -> Lookup:
+def along_route(tables: Tables, of_path: Field, of_route: list[Field]) -> Lookup:
+    """From ``bookings``: fields of the booked path, and of the route that the path follows."""
     route = Lookup(tables["routes"], "route_id", *of_route)
     path = Lookup(tables["pathroutes"], "pathroute_id", of_path, route)
     return Lookup(tables["businessroutes"], "businessroute_id", path)

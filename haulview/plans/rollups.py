@@ -12,11 +12,12 @@ from haulview.functions.aggregates import (
     latest_value,
     ordered_list,
 )
-from haulview.operators.joins import Lookup, enrich, required_lookup
+from haulview.functions.times import elapsed
+from haulview.operators.joins import Lookup, enrich, join_many_to_one, required_lookup
 from haulview.operators.preference import prefer_active, prefer_complete
 from haulview.operators.projection import project_columns
 from haulview.plans.schema import EVENT_RECORD
-from haulview.plans.statuses import LOADING_FINISHED, OLD_STATUS, STATUS
+from haulview.plans.statuses import DELIVERED, LOADING_FINISHED, OLD_STATUS, STATUS
 
 TRAIL_SEPARATOR = " -> "
 LIST_SEPARATOR = ", "
@@ -83,6 +84,20 @@ def loading_milestones(events: DataFrame) -> DataFrame:
     return loadings.groupBy("request_id").agg(loading_finished_at().alias("loaded_at"))
 
 
+def transits(events: DataFrame) -> DataFrame:
+    """Per ``request_id`` delivered after its last loading: ``delivered_at``, ``transit_seconds``."""
+    deliveries = events.where(F.col(STATUS) == DELIVERED)
+    after_loading = join_many_to_one(deliveries, loading_milestones(events), "request_id", "inner")
+    return (
+        after_loading.where("created_at >= loaded_at")
+        .groupBy("request_id")
+        .agg(
+            F.min("created_at").alias("delivered_at"),
+            F.min(elapsed("loaded_at", "created_at")).alias("transit_seconds"),
+        )
+    )
+
+
 def chosen_filings(filings: DataFrame) -> DataFrame:
     """Per ``request_id``: its newest filing with a manifest number, or else its newest filing."""
     return project_columns(

@@ -59,5 +59,11 @@ class Workspace:
         self._folder.remove()
 
     def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute rows once. The result is valid inside the ``with`` block only."""
-        return write_table(rows, self._folder.child(f"table-{next(self._numbers)}"), *partition_by)
+        """Compute rows once. The result is valid inside the ``with`` block only.
+
+        It belongs to the workspace's session even if ``rows`` is a batch of a streaming query,
+        whose own session may have adaptive execution turned off.
+        """
+        path = self._folder.child(f"table-{next(self._numbers)}")
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)

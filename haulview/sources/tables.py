@@ -54,3 +54,9 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, str | os.PathLike):
         return ParquetTables(spark, os.fspath(source))
     return source
+
+
+def source_column(tables: Tables, name: str) -> DataFrame:
+    """The single column named ``<table>.<column>``."""
+    table, column = name.split(".")
+    return tables[table].select(column)
