@@ -55,12 +55,13 @@ def table_activity(
     tables = open_source(spark, source)
     dated = {name: _rows_by_time(tables, name, time) for name, time in ACTIVITY_TIMES.items()}
     rows = stack_labelled(dated, "table_name", "time", "row_count")
+    is_recent = TimeWindow.trailing(clock, days).contains("time")
     counts = (
         with_every_label(rows, "table_name", dated)
         .groupBy("table_name")
         .agg(
             total("row_count").alias("total_rows"),
-            total("row_count", TimeWindow.trailing(clock, days).contains("time")).alias("recent_rows"),
+            total("row_count", is_recent).alias("recent_rows"),
             total("row_count", F.col("time") >= local_time(clock)).alias("future_rows"),
             total("row_count", F.isnull("time")).alias("undated_rows"),
             F.max("time").alias("newest_at"),

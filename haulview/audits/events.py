@@ -11,7 +11,7 @@ from haulview.functions.aggregates import conditional_counts, total
 from haulview.functions.columns import classify, differs
 from haulview.functions.json_text import json_text
 from haulview.functions.times import DAY, TimeWindow, day_of
-from haulview.operators.joins import Lookup, attach_rollups, required_lookup
+from haulview.operators.joins import Decode, Lookup, attach_rollups, required_lookup
 from haulview.operators.ordered import earlier_max, previous, scan_groups
 from haulview.operators.preference import best_per_key
 from haulview.operators.projection import project_columns, stack
@@ -102,7 +102,7 @@ def status_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The requests whose own status is not the latest known status in their event log."""
     tables = open_source(spark, source)
     events = tables["status_events"].select("request_id", *EVENT_ORDER, STATUS)
-    known = required_lookup(events, Lookup(tables["requeststatuses"], STATUS, status_name="name"))
+    known = required_lookup(events, Decode(tables["requeststatuses"], STATUS, status_name="name"))
     latest = project_columns(
         best_per_key(known, "request_id", *EVENT_ORDER),
         {

@@ -13,7 +13,12 @@ from haulview.operators.scoping import KeyScope
 from haulview.plans.statuses import OLD_STATUS
 from haulview.sources.tables import Source, open_source, source_column
 
-REQUEST_CHILDREN = ("status_events", "consecutive_ministries", "comply_destinations", "liquidations")
+REQUEST_CHILDREN = (
+    "status_events",
+    "consecutive_ministries",
+    "comply_destinations",
+    "liquidations",
+)
 
 # Columns that hold ids, and the table that each points to.
 LINKS = {

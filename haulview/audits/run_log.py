@@ -10,7 +10,6 @@ from haulview.functions.aggregates import last_activity, latest_value, total
 from haulview.functions.columns import is_true
 from haulview.functions.times import HOUR, elapsed, local_time, period_start
 from haulview.operators.ordered import previous, scan_groups
-from haulview.operators.projection import stack
 from haulview.sources.scratch import materialize
 from haulview.sources.tables import Source, open_source
 
@@ -74,18 +73,19 @@ def sync_outages(
     clock: datetime = defaults.CLOCK,
     max_silence: timedelta = defaults.FRESHNESS_LIMIT,
 ) -> DataFrame:
-    """The periods in which a target went too long without a success, with the attempts that failed."""
+    """The periods in which a target went too long without a success, and the failures in them."""
     lines = open_source(spark, source)["sync_runs"]
-    marks = [
-        lines.where("success").selectExpr("target_name", "finished_at AS time", "false AS failed"),
-        lines.where(~is_true("success")).selectExpr("target_name", "started_at AS time", "true AS failed"),
-    ]
-    timeline = materialize(stack(marks).where(F.col("time") < local_time(clock)).distinct())
+    failed = ~is_true("success")
+    time = F.when(failed, F.col("started_at")).otherwise(F.col("finished_at"))
+    marks = lines.select("target_name", time.alias("time"), failed.alias("failed"))
+    timeline = materialize(marks.where(F.col("time") < local_time(clock)).distinct())
 
     success_time = F.when(~F.col("failed"), F.col("time"))
-    placed = scan_groups(timeline, ["target_name"], ["time", "failed"], since=previous(success_time))
+    since = previous(success_time)
+    placed = scan_groups(timeline, ["target_name"], ["time", "failed"], since=since)
     # A failure lies in the gap since the last success. A success ends that gap and opens the next.
-    in_gaps = placed.withColumn("gap_start", F.explode(F.array_compact(F.array("since", success_time))))
+    gap_starts = F.array_compact(F.array("since", success_time))
+    in_gaps = placed.withColumn("gap_start", F.explode(gap_starts))
     gaps = in_gaps.groupBy("target_name", "gap_start").agg(
         F.nullif(F.max(success_time), F.col("gap_start")).alias("next_success"),
         F.count_if("failed").alias("failed_attempts"),

@@ -1,6 +1,7 @@
 """Audits of a sync target against its source: counts, freshness and drift."""
 
 import logging
+from collections import ChainMap
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from haulview.operators.profiling import with_every_label
 from haulview.operators.projection import stack
 from haulview.sources.schemas import REQUESTS
 from haulview.sources.scratch import output_folder, write_table
-from haulview.sources.tables import Source, open_source
+from haulview.sources.tables import Source, Tables, open_source
 from haulview.sync.polls import successive_polls
+from haulview.sync.targets import Target
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,17 @@ log = logging.getLogger(__name__)
 COUNT_TOLERANCE = 5
 
 
+def with_target(tables: Tables, target: Target) -> Tables:
+    """The source with a live target as ``stored_requests``, and its run log as ``sync_runs``.
+
+    Audits of keys, times and runs work on any target. Those of other columns need a plain copy.
+    """
+    layout = target.layout
+    roles = {layout.key: "id", layout.created_at: "created_at", layout.synced_at: "synced_at"}
+    stored = target.read().drop(layout.surrogate_id).withColumnsRenamed(roles)
+    return ChainMap({"stored_requests": stored, "sync_runs": target.run_log.read()}, tables)
+
+
 def release_verification(
     spark: SparkSession,
     source: Source,
@@ -40,16 +53,16 @@ def release_verification(
     """
     tables = open_source(spark, source)
     in_window = TimeWindow.trailing(clock, window_days).contains("created_at")
-    sides = [
-        tables["requests"].where(in_window).select("id", F.lit(True).alias("in_source")),
-        tables["stored_requests"].select(
-            "id", (in_window & is_live()).alias("in_target"), F.lit(True).alias("stored"), "synced_at"
-        ),
-    ]
-    per_id = (
-        stack(sides)
-        .groupBy("id")
-        .agg(*_flag_counts("in_source", "in_target", "stored"), F.max("synced_at").alias("synced_at"))
+    marks = stack(
+        [
+            tables["requests"].where(in_window).selectExpr("id", "true AS in_source"),
+            tables["stored_requests"]
+            .withColumn("in_target", in_window & is_live())
+            .selectExpr("id", "in_target", "true AS stored", "synced_at"),
+        ]
+    )
+    per_id = marks.groupBy("id").agg(
+        *_flag_counts("in_source", "in_target", "stored"), F.max("synced_at").alias("synced_at")
     )
     figures = per_id.agg(
         *_balance(),
@@ -122,7 +135,7 @@ def frozen_row_drift(
 
 
 def changed_columns_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each column changes between polls, and how often ``updated_at`` fails to show it."""
+    """How often each column changes between polls, and how often ``updated_at`` hides that."""
     polls = open_source(spark, source)["request_polls"].distinct()
     states = polls.select("id", "polled_at", F.struct(*REQUESTS.names).alias("now"))
     pairs = states.withColumn("before", F.lag("now").over(successive_polls()))

@@ -11,12 +11,11 @@ from haulview.functions.columns import quoted
 def encoded_row(columns: Sequence[str]) -> Column:
     """Scalar columns as one text that is equal for two rows exactly when all values are equal.
 
-    A value is written as ``<length>:<text>`` and a null as ``N``. The lengths keep characters from
-    sliding into a neighbouring column unnoticed, and no value can be mistaken for a null.
+    It is a JSON array of the values as text. Quoting keeps characters from sliding into a
+    neighbouring column unnoticed, and no value can be mistaken for a null.
     """
-    texts = (f"CAST({quoted(name)} AS STRING)" for name in columns)
-    fields = (f"coalesce(concat(octet_length({text}), ':', {text}), 'N')" for text in texts)
-    return F.expr(f"concat({', '.join(fields)})")
+    texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
+    return F.expr(f"to_json(array({texts}))")
 
 
 def row_hash(columns: Sequence[str]) -> Column:

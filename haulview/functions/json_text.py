@@ -2,6 +2,7 @@
 
 import decimal
 import json
+from typing import NoReturn
 
 import pandas as pd
 from pyspark.sql import Column
@@ -55,13 +56,19 @@ def _normalize_batch(texts: pd.Series) -> pd.Series:
 def canonical_json(text: str) -> str | None:
     """The spelling that ``normalize_json`` gives to one text."""
     try:
-        value = json.loads(text, parse_int=decimal.Decimal, parse_float=decimal.Decimal)
+        value = json.loads(
+            text, parse_int=decimal.Decimal, parse_float=decimal.Decimal, parse_constant=_refuse
+        )
         # Half of a surrogate pair has no UTF-8 form, so it stays an escape.
         return _spell(value).encode("utf-8", "backslashreplace").decode("utf-8")
     except (ValueError, ArithmeticError, RecursionError):
         return None
 
 
+def _refuse(word: str) -> NoReturn:
+    raise ValueError(f"{word} is not JSON")
+
+
 def _spell(value: object) -> str:
     if isinstance(value, dict):
         members = [f"{_spell(name)}:{_spell(value[name])}" for name in sorted(value)]
@@ -70,7 +77,7 @@ def _spell(value: object) -> str:
         return "[" + ",".join([_spell(item) for item in value]) + "]"
     if isinstance(value, decimal.Decimal):
         return _spell_number(value)
-    return json.dumps(value, ensure_ascii=False, allow_nan=False)
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _spell_number(number: decimal.Decimal) -> str:

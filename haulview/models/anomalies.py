@@ -51,7 +51,8 @@ def unusual_trip_detection(spark: SparkSession, source: Source) -> DataFrame:
     scored = _with_deviations(trips, timing_score="transit_seconds", pay_score="agreed")
     scored = scored.join(_path_scores(tables["status_events"], trips), "request_id", "left")
     imbalance = F.expr("abs(try_divide(double(advance) + balance + deductions, agreed) - 1)")
-    scored = scored.withColumn("settlement_score", F.greatest("pay_score", imbalance / IMBALANCE_UNIT))
+    settlement_score = F.greatest("pay_score", imbalance / IMBALANCE_UNIT)
+    scored = scored.withColumn("settlement_score", settlement_score)
 
     parts = {"path": "path_score", "timing": "timing_score", "settlement": "settlement_score"}
     score = F.greatest(*parts.values(), F.lit(0.0))
@@ -65,7 +66,8 @@ def unusual_trip_detection(spark: SparkSession, source: Source) -> DataFrame:
         (score >= UNUSUAL_SCORE).alias("unusual"),
     )
     worst_first = materialize(judged).withColumn("_order", -F.col("score"))
-    return scan_groups(worst_first, [], ["_order", "request_id"], trip_rank=position()).drop("_order")
+    ranked = scan_groups(worst_first, [], ["_order", "request_id"], trip_rank=position())
+    return ranked.drop("_order")
 
 
 def _with_deviations(trips: DataFrame, **amounts: str) -> DataFrame:
@@ -89,17 +91,18 @@ def _with_deviations(trips: DataFrame, **amounts: str) -> DataFrame:
 
 def _path_scores(events: DataFrame, trips: DataFrame) -> DataFrame:
     """Per ``request_id``: how improbable its rarest status transition is on its lane."""
-    transitions = events.where(F.isnotnull(STATUS)).select("request_id", OLD_STATUS, STATUS)
-    on_lanes = join_many_to_one(transitions, trips.select("request_id", "lane"), "request_id", "inner")
-    steps = on_lanes.select("request_id", F.struct("lane", OLD_STATUS, STATUS).alias("step"))
     # A request counts once per transition, so that one endless history cannot set the norm.
-    steps = materialize(steps.distinct())
+    taken = events.where(F.isnotnull(STATUS)).select("request_id", OLD_STATUS, STATUS).distinct()
+    on_lanes = taken.join(trips.select("request_id", "lane"), "request_id")
+    step = F.struct("lane", OLD_STATUS, STATUS).alias("step")
+    steps = materialize(on_lanes.select("request_id", step))
 
     def seen(*same: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*(F.col("step")[part] for part in same)))
 
     in_network = seen(OLD_STATUS, STATUS) / seen(OLD_STATUS)
-    on_lane = (F.col("count") + NETWORK_WEIGHT * in_network) / (seen("lane", OLD_STATUS) + NETWORK_WEIGHT)
+    observations = seen("lane", OLD_STATUS) + NETWORK_WEIGHT
+    on_lane = (F.col("count") + NETWORK_WEIGHT * in_network) / observations
     chances = steps.groupBy("step").count().select("step", on_lane.alias("chance"))
 
     # A normal density falls to this share of its peak at this many standard deviations.

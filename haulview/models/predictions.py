@@ -27,28 +27,29 @@ def predict_transit_time(
 ) -> DataFrame:
     """The seconds that each recent request should take from finished loading to delivery."""
     tables = open_source(spark, source)
+    terms = ("carconfig_id", "booking_type_id")
     requests = enrich(
         tables["requests"],
         {"request_id": "id", "log_planned": _log("seconds_to_destiny")},
         {"loading_hour": F.hour("loading_date")},
         keep("created_at", "load_weight"),
-        Lookup(tables["bookings"], "booking_id", _route(tables), keep("carconfig_id", "booking_type_id")),
+        Lookup(tables["bookings"], "booking_id", _route(tables), keep(*terms)),
     )
     transits = rollups.transits(tables["status_events"])
     requests = materialize(attach_rollups(requests, "request_id", "request_id", transits))
-    is_training = _before(cut) & _before(cut, "delivered_at")
+    is_past = _before(cut) & _before(cut, "delivered_at")
 
     # A request without a planned time gets the usual one of its path.
-    usual = requests.where(is_training).groupBy("pathroute_id").agg(F.avg("log_planned").alias("usual"))
-    requests = join_many_to_one(requests, usual, "pathroute_id")
+    paths = requests.where(is_past).groupBy("pathroute_id").agg(F.avg("log_planned").alias("usual"))
+    requests = join_many_to_one(requests, paths, "pathroute_id")
     planned = F.coalesce("log_planned", "usual")
     predictors = Predictors(
-        [*ROUTE_LEVELS, "carconfig_id", "booking_type_id", "loading_hour"],
+        [*ROUTE_LEVELS, *terms, "loading_hour"],
         {"planned": planned, "planned_squared": planned * planned, "weight": _log("load_weight")},
         penalty=2.0,
     )
-    seconds = F.greatest("transit_seconds", F.lit(1.0))
-    scored = predict_amount(requests.where(is_training), seconds, requests.where(~_before(cut)), predictors)
+    past, recent = requests.where(is_past), requests.where(~_before(cut))
+    scored = predict_amount(past, F.greatest("transit_seconds", F.lit(1.0)), recent, predictors)
     return scored.selectExpr(
         "request_id", "transit_seconds AS actual_seconds", "prediction AS predicted_seconds"
     )
@@ -67,7 +68,8 @@ def predict_cancellation(
         keep("created_at", *own),
         Lookup(tables["bookings"], "booking_id", keep(*booked)),
     )
-    cancellations = tables["status_events"].where(F.col(STATUS) == CANCELLED).groupBy("request_id").count()
+    cancelling = tables["status_events"].where(F.col(STATUS) == CANCELLED)
+    cancellations = cancelling.groupBy("request_id").count()
     labelled = attach_rollups(requests, "request_id", "request_id", cancellations)
     labelled = materialize(labelled.withColumn("cancelled", F.isnotnull("count")))
 
@@ -88,7 +90,8 @@ def estimate_freight_price(
 
     price = F.col("freight_company")
     priced, recent = bookings.where(_before(cut) & (price > 0)), bookings.where(~_before(cut))
-    scored = predict_amount(priced, price, recent, Predictors([*ROUTE_LEVELS, *terms], {}, penalty=0.5))
+    predictors = Predictors([*ROUTE_LEVELS, *terms], {}, penalty=0.5)
+    scored = predict_amount(priced, price, recent, predictors)
     return scored.selectExpr("booking_id", "freight_company", "prediction AS estimated_price")
 
 

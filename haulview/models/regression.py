@@ -55,7 +55,8 @@ def predict_chance(
     """Add ``prediction`` to ``scoring``: a probability, or null if there are no training rows."""
 
     def fit(examples: DataFrame, cases: DataFrame, label: Row) -> DataFrame:
-        model = LogisticRegression(regParam=predictors.penalty / label.rows, **_SOLVER).fit(examples)
+        penalty = predictors.penalty / label.rows
+        model = LogisticRegression(regParam=penalty, **_SOLVER).fit(examples)
         return model.transform(cases).withColumn("prediction", vector_to_array("probability")[1])
 
     return _predict(training, happened.cast("double"), scoring, predictors, fit)
@@ -74,17 +75,25 @@ def _predict(
         # With no rows or a single value there is nothing to fit.
         return scoring.withColumn("prediction", F.lit(label_spread.low).cast("double"))
 
-    inputs = {f"_{c}": F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in predictors.categories}
-    for (name, number), spread in zip(predictors.numbers.items(), number_spreads, strict=True):
+    inputs = _inputs(predictors, number_spreads)
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*inputs], outputCol="features")
+    examples, cases = (hasher.transform(rows.withColumns(inputs)) for rows in (training, scoring))
+    predicted = fit(examples.select("features", label.alias("label")), cases, label_spread)
+    return predicted.select(*scoring.columns, "prediction")
+
+
+def _inputs(predictors: Predictors, spreads: Sequence[Row]) -> dict[str, Column]:
+    """Ids as text, and numbers standardised by their spread in training. None of them is null."""
+    inputs = {
+        f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("none"))
+        for name in predictors.categories
+    }
+    for (name, number), spread in zip(predictors.numbers.items(), spreads, strict=True):
         if spread.deviation:
-            standardized = (_clipped(number, spread) - spread.mean) / spread.deviation
-            inputs[f"_{name}"] = F.when(number.isNull(), 0.0).otherwise(standardized)
+            standardised = (_clipped(number, spread) - spread.mean) / spread.deviation
+            inputs[f"_{name}"] = F.when(number.isNull(), 0.0).otherwise(standardised)
             inputs[f"_{name}_missing"] = number.isNull().cast("double")
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
-
-    examples = hasher.transform(training.withColumns(inputs)).select("features", label.alias("label"))
-    cases = hasher.transform(scoring.withColumns(inputs))
-    return fit(examples, cases, label_spread).select(*scoring.columns, "prediction")
+    return inputs
 
 
 def _spread(number: Column) -> Column:

@@ -12,16 +12,16 @@ from haulview.functions.shipping import shipped_with_tasks
 
 
 def absorption_odds(moves: DataFrame, group: str, ends: Mapping[str, int]) -> DataFrame:
-    """Per group and ``state`` with moves: their ``move_count``, and the chance of reaching each end.
+    """Per group and ``state`` with moves: their ``move_count`` and the chance of each end.
 
-    ``moves`` has one row of ``group``, ``state`` and ``next_state`` per move; ``ends`` maps output
+    ``moves`` has ``group``, ``state``, ``next_state`` and a ``move_count``; ``ends`` maps output
     columns to the states at which a walk stops. Spark reduces the moves to one count per pair of
     states, so a task solves only a group's small transition table, however many moves there were.
     """
     transitions = (
         moves.where(~F.col("state").isin(*ends.values()))
         .groupBy(group, "state", "next_state")
-        .agg(F.count("*").alias("move_count"))
+        .agg(F.sum("move_count").alias("move_count"))
     )
     kept = [transitions.schema[name] for name in (group, "state", "move_count")]
     schema = StructType(kept + [StructField(name, DoubleType()) for name in ends])

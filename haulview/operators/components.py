@@ -54,15 +54,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def with_component_totals(
     members: DataFrame, node: str, edges: DataFrame, *aggregates: Column
 ) -> DataFrame:
-    """Each member's id with aggregates over its whole component. An unlinked member stands alone."""
+    """Each member's id with aggregates over its component. An unlinked member stands alone."""
     labels = connected_components(edges).withColumnRenamed("node", node)
-    placed = members.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = members.join(labels, node, "left")
+    placed = labelled.withColumn("component", F.coalesce("component", node))
     totals = placed.groupBy("component").agg(*aggregates)
     return join_many_to_one(placed.select(node, "component"), totals, "component").drop("component")
 
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Per ``node``: its ``representatives`` in the tasks that saw it, the least as ``component``."""
+    """Per ``node``: its ``representatives`` in all tasks, and the least as ``component``."""
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     # Ranges over both columns keep an ordinary node's edges together and split those of a hub.
     blocks = both_ways.repartitionByRange(tasks, "a", "b")

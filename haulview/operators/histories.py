@@ -44,9 +44,9 @@ def latest_event_at(
     usable = events.where(F.isnotnull(key) & F.isnotnull(event_time))
 
     def marks(rows: DataFrame, time: str, name: str) -> DataFrame:
-        is_moment = F.lit(name == "_moment").alias("_is_moment")
-        return rows.select(key, F.col(time).alias("_at"), is_moment, "id", F.struct("*").alias(name))
+        return rows.select(key, F.col(time).alias("_at"), "id", F.struct("*").alias(name))
 
-    timeline = stack([marks(usable, event_time, "_event"), marks(moments, moment_time, "_moment")])
+    both = stack([marks(usable, event_time, "_event"), marks(moments, moment_time, "_moment")])
+    timeline = both.withColumn("_is_moment", F.isnotnull("_moment"))
     scanned = scan_groups(timeline, [key], ["_at", "_is_moment", "id"], event=previous("_event"))
     return scanned.where("_is_moment").select("_moment.*", "event")

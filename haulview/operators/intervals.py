@@ -16,8 +16,7 @@ def count_overlaps(intervals: DataFrame, key: str, row_id: str, start: str, end:
     is_start = F.explode(F.array(F.lit(0), F.lit(1))).alias("_is_start")
     at = F.when(F.col("_is_start") == 1, F.col(start)).otherwise(F.col(end))
     points = intervals.select("*", is_start).withColumn("_at", at)
-    swept = scan_groups(
-        points, [key], ["_at", "_is_start", row_id], _seen=position(), _begun=running_sum("_is_start")
-    )
+    order = ["_at", "_is_start", row_id]
+    swept = scan_groups(points, [key], order, _seen=position(), _begun=running_sum("_is_start"))
     term = F.expr("if(_is_start = 1, -(_seen - _begun), _begun)")
     return swept.groupBy(*intervals.columns).agg((F.sum(term) - 1).alias("overlap_count"))

@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulview.functions.columns import ColumnOrName, quoted
+from haulview.operators.broadcasting import broadcast_if_catalog
 from haulview.operators.projection import project_columns
 
-_UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-
-
-def fits_broadcast(spark: SparkSession, row_count: int, row_bytes: int) -> bool:
-    """Whether that many rows stay within the session's limit for broadcast joins."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return row_count * row_bytes <= int(amount) * _UNIT_BYTES[unit]
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int, row_bytes: int = 32) -> DataFrame:
-    """Mark counted rows for broadcast if they fit; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count, row_bytes) else rows
-
 
 def join_many_to_one(many: DataFrame, one: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join rows to a table with one row per ``on``, where one value may hold most of the rows.
@@ -56,6 +42,17 @@ class Lookup:
         """The output names in order, as iterating over a mapping of columns gives them."""
         return chain.from_iterable(self.fields)
 
+    def dimension(self, key: str) -> DataFrame:
+        """The columns to fetch, with the table's id under the name ``key``."""
+        return enrich(self.table, {"_id": "id"}, *self.fields).withColumnRenamed("_id", key)
+
+
+class Decode(Lookup):
+    """A lookup in catalogs. It is broadcast if they turn out to be as small as expected."""
+
+    def dimension(self, key: str) -> DataFrame:
+        return broadcast_if_catalog(super().dimension(key))
+
 
 Field = Lookup | Mapping[str, ColumnOrName]
 
@@ -84,15 +81,14 @@ def enrich(rows: DataFrame, *fields: Field) -> DataFrame:
     if not lookups:
         return result
     for via, lookup in lookups.items():
-        dimension = enrich(lookup.table, {"_id": "id"}, *lookup.fields)
-        result = join_many_to_one(result, dimension.withColumnRenamed("_id", via), via)
+        result = join_many_to_one(result, lookup.dimension(via), via)
     return result.selectExpr(*map(quoted, chain.from_iterable(fields)))
 
 
 def required_lookup(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Add a lookup's columns and drop the rows whose id is null or unmatched."""
-    dimension = enrich(lookup.table, {lookup.via: "id"}, *lookup.fields)
-    return join_many_to_one(rows.where(F.isnotnull(lookup.via)), dimension, lookup.via, "inner")
+    via = lookup.via
+    return join_many_to_one(rows.where(F.isnotnull(via)), lookup.dimension(via), via, "inner")
 
 
 def attach_rollups(parents: DataFrame, key: str, child_key: str, *rollups: DataFrame) -> DataFrame:

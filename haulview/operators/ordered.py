@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
+from pyspark.sql.window import WindowSpec
 
 from haulview.functions.aggregates import latest_value
 from haulview.functions.columns import ColumnOrName, as_column
@@ -106,20 +107,27 @@ def scan_groups(
     ``order`` must have no ties within a group. The rows are read several times, two of them right
     away to find the cut points, so pass a table scan or materialized rows.
     """
-    segment = _segment_number(rows, keys, order)
-    if segment is None:
+    # Groups are told apart by a hash. Two groups with the same hash would merely share cut points.
+    group = F.xxhash64(F.lit(0), *keys)
+    place = F.struct(group.alias("_group"), *order)
+    cuts, cut_groups = _cut_points(rows, place)
+    if not cut_groups:
         return rows.withColumns(_scanned(measures, Window.partitionBy(*keys).orderBy(*order)))
 
-    segmented = rows.withColumn("_segment", segment)
+    is_split = group.isin(*set(cut_groups))
+    segment = _count_at_or_below(cuts, len(cut_groups), place)
     segment_window = Window.partitionBy(*keys, "_segment").orderBy(*order)
+    segmented = rows.withColumn("_segment", F.when(is_split, segment))
     within = segmented.withColumns(_scanned(measures, segment_window))
-    carried = _carried_into_segments(segmented.where("_segment > 0"), keys, order, measures)
+    split_rows = rows.where(is_split).withColumn("_segment", segment)
+    carried = _carried_into_segments(split_rows, keys, group, order, measures)
 
     # There are at most two segments per cut point, so this broadcast does not grow with the data.
-    same_segment = F.struct(*keys, "_segment") == F.col("_carried_to")
-    joined = within.join(F.broadcast(carried), same_segment, "left")
+    same_group = [F.col(key).eqNullSafe(F.col("_carried")[key]) for key in keys]
+    same_segment = F.col("_segment") == F.col("_carried._segment")
+    joined = within.join(F.broadcast(carried), [same_segment, *same_group], "left")
     completed = {name: _completed(name, measure) for name, measure in measures.items()}
-    return joined.withColumns(completed).drop("_segment", "_carried_to", "_carried")
+    return joined.withColumns(completed).drop("_segment", "_carried")
 
 
 def newest_first(rows: DataFrame, time: str, key: str) -> DataFrame:
@@ -133,7 +141,7 @@ def rank_newest_first(rows: DataFrame, time: str, key: str, name: str) -> DataFr
     return placed.withColumn(name, F.expr("_size - _place + 1")).drop("_place", "_size")
 
 
-def _scanned(measures: dict[str, Measure], window: Window) -> dict[str, Column]:
+def _scanned(measures: dict[str, Measure], window: WindowSpec) -> dict[str, Column]:
     return {
         name: measure.fold.scan(measure.value).over(window.rowsBetween(*measure.frame))
         for name, measure in measures.items()
@@ -141,20 +149,24 @@ def _scanned(measures: dict[str, Measure], window: Window) -> dict[str, Column]:
 
 
 def _carried_into_segments(
-    split_rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    split_rows: DataFrame,
+    keys: Sequence[str],
+    group: Column,
+    order: Sequence[str],
+    measures: dict[str, Measure],
 ) -> DataFrame:
     """For each segment, every measure over the earlier segments or over its whole group."""
     summaries = split_rows.groupBy(*keys, "_segment").agg(
-        *(measure.fold.reduce(measure.value, order).alias(n) for n, measure in measures.items())
+        F.max(group).alias("_group"),
+        *(measure.fold.reduce(measure.value, order).alias(n) for n, measure in measures.items()),
     )
     across = {
         name: Measure(F.col(name), m.fold, m.frame if m.frame == _WHOLE_GROUP else _BEFORE_ROW)
         for name, m in measures.items()
     }
-    scanned = summaries.withColumns(_scanned(across, Window.partitionBy(*keys).orderBy("_segment")))
-    return scanned.select(
-        F.struct(*keys, "_segment").alias("_carried_to"), F.struct(*measures).alias("_carried")
-    )
+    by_segment = Window.partitionBy("_group", *keys).orderBy("_segment")
+    carried = summaries.withColumns(_scanned(across, by_segment))
+    return carried.select(F.struct("*").alias("_carried"))
 
 
 def _completed(name: str, measure: Measure) -> Column:
@@ -164,15 +176,9 @@ def _completed(name: str, measure: Measure) -> Column:
     return measure.fold.combine(carried, within)
 
 
-def _segment_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each large group and is 0 elsewhere; ``None`` if none is large.
-
-    Groups are told apart by a hash. Two groups with the same hash would merely share cut points.
-    """
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("_group"), *order)
+def _cut_points(rows: DataFrame, place: Column) -> tuple[Column, list[int]]:
+    """The places at which large groups are cut, as a sorted array literal, and each one's group."""
     places = rows.select(place.alias("_place"))
-
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = SAMPLES_PER_SEGMENT * min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
     sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(2 * wanted)
@@ -185,12 +191,8 @@ def _segment_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     chosen = F.filter("_places", is_cut)
     cut_text, cut_groups = ordered.select(json_text(chosen), chosen["_group"]).first()
-    if not cut_groups:
-        return None
-
-    cuts = parse_json_text(F.lit(cut_text), ArrayType(places.schema["_place"].dataType))
-    cuts_passed = _count_at_or_below(cuts, len(cut_groups), place)
-    return F.when(group.isin(*set(cut_groups)), cuts_passed + 1).otherwise(0)
+    cut_type = ArrayType(places.schema["_place"].dataType)
+    return parse_json_text(F.lit(cut_text), cut_type), cut_groups
 
 
 def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:

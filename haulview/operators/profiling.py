@@ -69,7 +69,9 @@ def join_loss(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
         total("uses", F.isnull("id")).alias("null_keys"),
         total("uses", F.isnotnull("id") & (F.col("matches") == 0)).alias("unmatched_keys"),
     )
-    return counts.withColumn("lost_share", F.expr("try_divide(null_keys + unmatched_keys, total_rows)"))
+    return counts.withColumn(
+        "lost_share", F.expr("try_divide(null_keys + unmatched_keys, total_rows)")
+    )
 
 
 def frequent_values(columns: Mapping[str, DataFrame], min_share: float) -> DataFrame:

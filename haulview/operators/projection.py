@@ -10,7 +10,7 @@ from haulview.functions.columns import ColumnOrName, quoted
 
 
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, picked by name, in its order and types. A missing column is an error."""
+    """The schema's columns, by name, in its order and types. A missing column is an error."""
     return rows.selectExpr(*map(quoted, schema.names)).to(schema)
 
 

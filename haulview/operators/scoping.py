@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulview.operators.joins import fits_broadcast, join_many_to_one
+from haulview.operators.broadcasting import fits_broadcast
+from haulview.operators.joins import join_many_to_one
 
 _KEY_BYTES = 8
 

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return.
 
-A job's statement is ``sql/<job>.sql`` in the job's own package. It is written for DuckDB, over views
-named after the source tables and with the default clock, and favours being obviously right over
-being fast. The tests compare each job with its statement.
+A job's statement is ``sql/<job>.sql`` in the job's own package. It is written for DuckDB, over
+views named after the source tables and with the default clock, and favours being obviously right
+over being fast. The tests compare each job with its statement.
 """
 
 from collections.abc import Callable

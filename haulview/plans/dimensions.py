@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulview.functions.columns import classify, compose_name
-from haulview.operators.joins import Field, Lookup, keep
+from haulview.operators.joins import Decode, Field, Lookup, keep
 from haulview.sources.tables import Tables
 
 
@@ -38,13 +38,13 @@ def request_fields(tables: Tables) -> list[Field]:
             "load_id": "load_id",
             "trip_id": "trip_id",
         },
-        Lookup(
+        Decode(
             tables["requeststatuses"],
             "requeststatus_id",
             estado_solicitud="name",
             descripcion_estado="description",
         ),
-        Lookup(tables["transport_companies"], "transport_company_id", empresa_despacha="name"),
+        Decode(tables["transport_companies"], "transport_company_id", empresa_despacha="name"),
     ]
 
 
@@ -66,10 +66,10 @@ def vehicle_fields(tables: Tables) -> list[Field]:
     return [
         {"placa_vehiculo": "placa"},
         OWNERSHIP_FLAGS,
-        Lookup(tables["carmarks"], "carmark_id", marca_vehiculo="name"),
-        Lookup(tables["carlines"], "carline_id", modelo="value"),
-        Lookup(tables["carcolors"], "carcolor_id", color_vehiculo="name"),
-        Lookup(tables["cartypes"], "cartype_id", tipo_carroceria="name"),
+        Decode(tables["carmarks"], "carmark_id", marca_vehiculo="name"),
+        Decode(tables["carlines"], "carline_id", modelo="value"),
+        Decode(tables["carcolors"], "carcolor_id", color_vehiculo="name"),
+        Decode(tables["cartypes"], "cartype_id", tipo_carroceria="name"),
     ]
 
 
@@ -77,15 +77,15 @@ def trailer_fields(tables: Tables) -> list[Field]:
     """From ``trailers``: its description. The empty weight is free text and stays so."""
     return [
         {"placa_trailer": "placa"},
-        Lookup(tables["cartypes"], "cartype_id", tipo_trailer="name"),
-        Lookup(tables["trailermarks"], "trailermark_id", marca_trailer="name"),
-        Lookup(tables["carcolors"], "carcolor_id", color_trailer="name"),
+        Decode(tables["cartypes"], "cartype_id", tipo_trailer="name"),
+        Decode(tables["trailermarks"], "trailermark_id", marca_trailer="name"),
+        Decode(tables["carcolors"], "carcolor_id", color_trailer="name"),
         {"peso_vacio": "empty_weight", "modelo_trailer": "model", "numero_ejes": "num_axes"},
     ]
 
 
 def owner_and_holder_fields(tables: Tables, unit: str) -> list[Field]:
-    """From ``vehicles`` (unit ``vehiculo``) or ``trailers`` (``trailer``): who owns and holds it."""
+    """From ``vehicles`` (unit ``vehiculo``) or ``trailers`` (``trailer``): owner and holder."""
     owner = {
         f"documento_propietario_{unit}": "document",
         f"digito_propietario_{unit}": "checkdigit",
@@ -102,15 +102,15 @@ def owner_and_holder_fields(tables: Tables, unit: str) -> list[Field]:
 def driver_fields(tables: Tables) -> list[Field]:
     """From ``people``: a truck driver's identity, home and contacts."""
     return [
-        Lookup(tables["doctypes"], "doctype_id", tipo_documento_conductor="name"),
+        Decode(tables["doctypes"], "doctype_id", tipo_documento_conductor="name"),
         {
             "documento_conductor": "document",
             "nombre_conductor": _given_names(),
             "apellido_conductor": _surnames(),
             "direccion_conductor": "address",
         },
-        Lookup(tables["cities"], "city_id", ciudad_conductor="name"),
-        Lookup(tables["departments"], "department_id", dpto_conductor="name"),
+        Decode(tables["cities"], "city_id", ciudad_conductor="name"),
+        Decode(tables["departments"], "department_id", dpto_conductor="name"),
         {
             "telefono_conductor": "phone",
             "correo_conductor": "email",
@@ -130,7 +130,7 @@ def shipper_fields(tables: Tables) -> list[Field]:
     """From ``loadgenerators``: the shipper's identity and contacts."""
     return [
         {"generador_carga": _short_name()},
-        Lookup(tables["doctypes"], "doctype_id", tipo_identificacion="name"),
+        Decode(tables["doctypes"], "doctype_id", tipo_identificacion="name"),
         {
             "documento": "document",
             "digito_verificacion": "checkdigit",
@@ -138,8 +138,8 @@ def shipper_fields(tables: Tables) -> list[Field]:
             "telefono_generador": "phone",
             "movil_generador": "mobile",
         },
-        Lookup(tables["cities"], "city_id", ciudad_generador="name"),
-        Lookup(tables["departments"], "department_id", departamento_generador="name"),
+        Decode(tables["cities"], "city_id", ciudad_generador="name"),
+        Decode(tables["departments"], "department_id", departamento_generador="name"),
     ]
 
 
@@ -153,24 +153,24 @@ def booking_fields(tables: Tables) -> list[Field]:
             "flete_conductor": "freight_driver",
             "flete_empresa": "freight_company",
         },
-        Lookup(tables["bigcustomers"], "bigcustomer_id", cliente="name"),
-        Lookup(
+        Decode(tables["bigcustomers"], "bigcustomer_id", cliente="name"),
+        Decode(
             tables["businesses"],
             "business_id",
             {"descripcion_negocio": "description"},
-            Lookup(tables["businesstypes"], "businesstype_id", tipo_negocio="name"),
+            Decode(tables["businesstypes"], "businesstype_id", tipo_negocio="name"),
         ),
-        Lookup(
+        Decode(
             tables["carconfigs"],
             "carconfig_id",
             configuracion_vehiculo="description",
             capacidad_vehiculo="capacity",
             capacidad_maxima="maximum_weight",
         ),
-        Lookup(tables["cartypes"], "cartype_id", tipo_vehiculo="name"),
-        Lookup(tables["booking_types"], "booking_type_id", tipo_booking="name"),
-        Lookup(tables["sider_types"], "sider_type_id", tipo_sider="name"),
-        Lookup(tables["distribution_types"], "distribution_type_id", tipo_distribucion="name"),
+        Decode(tables["cartypes"], "cartype_id", tipo_vehiculo="name"),
+        Decode(tables["booking_types"], "booking_type_id", tipo_booking="name"),
+        Decode(tables["sider_types"], "sider_type_id", tipo_sider="name"),
+        Decode(tables["distribution_types"], "distribution_type_id", tipo_distribucion="name"),
     ]
 
 
@@ -182,8 +182,8 @@ def payer(tables: Tables) -> Lookup:
 def route_names(tables: Tables) -> Lookup:
     """From ``bookings``: the name of the path and of the cities at its ends."""
     cities = [
-        Lookup(tables["cities"], "from_city_id", origen="name"),
-        Lookup(tables["cities"], "to_city_id", destino="name"),
+        Decode(tables["cities"], "from_city_id", origen="name"),
+        Decode(tables["cities"], "to_city_id", destino="name"),
     ]
     return along_route(tables, {"ruta": "name"}, cities)
 
@@ -198,9 +198,9 @@ def lane(tables: Tables) -> Lookup:
 
 def along_route(tables: Tables, of_path: Field, of_route: list[Field]) -> Lookup:
     """From ``bookings``: fields of the booked path, and of the route that the path follows."""
-    route = Lookup(tables["routes"], "route_id", *of_route)
-    path = Lookup(tables["pathroutes"], "pathroute_id", of_path, route)
-    return Lookup(tables["businessroutes"], "businessroute_id", path)
+    route = Decode(tables["routes"], "route_id", *of_route)
+    path = Decode(tables["pathroutes"], "pathroute_id", of_path, route)
+    return Decode(tables["businessroutes"], "businessroute_id", path)
 
 
 def _given_names() -> Column:

@@ -13,7 +13,7 @@ from haulview.functions.aggregates import (
     ordered_list,
 )
 from haulview.functions.times import elapsed
-from haulview.operators.joins import Lookup, enrich, join_many_to_one, required_lookup
+from haulview.operators.joins import Decode, enrich, join_many_to_one, required_lookup
 from haulview.operators.preference import prefer_active, prefer_complete
 from haulview.operators.projection import project_columns
 from haulview.plans.schema import EVENT_RECORD
@@ -35,8 +35,8 @@ def decode_events(events: DataFrame, statuses: DataFrame) -> DataFrame:
     decoded = enrich(
         events,
         {"evento_id": "id", "request_id": "request_id", "fecha_hora": "created_at"},
-        Lookup(statuses, OLD_STATUS, estado_anterior="name"),
-        Lookup(statuses, STATUS, estado_actual="name", status_known="id"),
+        Decode(statuses, OLD_STATUS, estado_anterior="name"),
+        Decode(statuses, STATUS, estado_actual="name", status_known="id"),
         {"comentario": "comment", "is_genesis": F.isnull(OLD_STATUS), STATUS: STATUS},
     )
     return decoded.withColumn("status_known", F.isnotnull("status_known"))
@@ -85,7 +85,7 @@ def loading_milestones(events: DataFrame) -> DataFrame:
 
 
 def transits(events: DataFrame) -> DataFrame:
-    """Per ``request_id`` delivered after its last loading: ``delivered_at``, ``transit_seconds``."""
+    """Per ``request_id`` delivered since loading: ``delivered_at`` and ``transit_seconds``."""
     deliveries = events.where(F.col(STATUS) == DELIVERED)
     after_loading = join_many_to_one(deliveries, loading_milestones(events), "request_id", "inner")
     return (
@@ -151,7 +151,7 @@ def site_lists(booking_addresses: DataFrame, addresses: DataFrame) -> DataFrame:
 
     However many rows a booking has, a list cannot outgrow the catalog of sites.
     """
-    sites = required_lookup(booking_addresses, Lookup(addresses, "address_id", site="name"))
+    sites = required_lookup(booking_addresses, Decode(addresses, "address_id", site="name"))
     return sites.groupBy("booking_id").agg(
         distinct_list("site", LIST_SEPARATOR, F.col("load_address")).alias("planta_origen"),
         distinct_list("site", LIST_SEPARATOR, F.col("unload_address")).alias("planta_destino"),
@@ -163,7 +163,7 @@ def product_lists(products: DataFrame, codes: DataFrame) -> DataFrame:
     active = enrich(
         products.where("status"),
         {"product_id": "id", "id": "business_id", "description": "description"},
-        Lookup(codes, "productcode_id", code="value"),
+        Decode(codes, "productcode_id", code="value"),
     )
     return active.groupBy("id").agg(
         ordered_list("code", ["product_id"], LIST_SEPARATOR).alias("productos"),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow
-from haulview.operators.joins import Lookup, attach_rollups, enrich, keep
+from haulview.operators.joins import Decode, Lookup, attach_rollups, enrich, keep
 from haulview.operators.ordered import newest_first, rank_newest_first
 from haulview.operators.projection import conform_schema
 from haulview.operators.scoping import KeyScope
 from haulview.plans import dimensions, rollups
 from haulview.plans.schema import CREATED_AT, KEY, SNAPSHOT
-from haulview.sources.scratch import output_folder, write_table
+from haulview.sources.scratch import Workspace, output_folder, write_table
 from haulview.sources.tables import Source, Tables, open_source
 
 
@@ -53,6 +53,20 @@ def request_snapshot(
     return build_snapshot(tables, window.filter(tables["requests"], "created_at"))
 
 
+def write_report(
+    spark: SparkSession, source: Source, output_dir: str, clock: datetime, window_days: int
+) -> DataFrame:
+    """Write the wide rows of recent and future-dated requests to a new folder, newest first.
+
+    The part files hold the report in order when taken by name. No sync target is involved.
+    """
+    window = TimeWindow.trailing(clock, window_days, bounded=False)
+    with Workspace(spark) as workspace:
+        # A sort reads its input twice, the first time to choose the ranges of its tasks.
+        rows = workspace.materialize(request_snapshot(spark, source, window))
+        return write_table(newest_first(rows, CREATED_AT, KEY), output_dir)
+
+
 def analyst_report(
     spark: SparkSession,
     source: Source,
@@ -60,14 +74,9 @@ def analyst_report(
     clock: datetime = defaults.CLOCK,
     window_days: int = defaults.WINDOW_DAYS,
 ) -> DataFrame:
-    """Write the wide rows of recent and future-dated requests to a folder, newest first.
-
-    The part files hold the report in order when taken by name. No sync target is involved. Returns
-    the report's index, read back from the folder: each request's rank and its headline columns.
-    """
-    window = TimeWindow.trailing(clock, window_days, bounded=False)
-    in_order = newest_first(request_snapshot(spark, source, window), CREATED_AT, KEY)
-    report = write_table(in_order, output_folder(spark, output_dir, "analyst-report"))
+    """Write the analysts' report, and read back its index: ranks and headline columns."""
+    output_dir = output_folder(spark, output_dir, "analyst-report")
+    report = write_report(spark, source, output_dir, clock, window_days)
     headline = ["estado_solicitud", "cliente", "placa_vehiculo", "ruta", "novedad"]
     ranked = rank_newest_first(report, CREATED_AT, KEY, "report_rank")
     return ranked.select("report_rank", KEY, CREATED_AT, *headline)
@@ -107,6 +116,6 @@ def _booking(tables: Tables, scope: KeyScope) -> Lookup:
         *dimensions.booking_fields(tables),
         dimensions.route_names(tables),
         dimensions.payer(tables),
-        Lookup(products, "business_id", productos="productos"),
+        Decode(products, "business_id", productos="productos"),
         keep("planta_origen", "planta_destino"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow
-from haulview.operators.joins import Field, Lookup, attach_rollups, enrich, keep
+from haulview.operators.joins import Decode, Field, Lookup, attach_rollups, enrich, keep
 from haulview.operators.projection import project_columns
 from haulview.operators.scoping import scope_children, scope_through
 from haulview.plans import dimensions, rollups
@@ -100,7 +100,7 @@ def request_products(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     products = rollups.product_lists(tables["businessproducts"], tables["productcodes"])
     lists = keep("productos", "productos_descripcion")
-    booking = Lookup(tables["bookings"], "booking_id", Lookup(products, "business_id", lists))
+    booking = Lookup(tables["bookings"], "booking_id", Decode(products, "business_id", lists))
     return _requests_with(tables, booking)
 
 
@@ -130,7 +130,9 @@ def request_event_history(
 ) -> DataFrame:
     """The whole history of each request in the window as one JSON array; null without events."""
     summaries = _window_event_summaries(open_source(spark, source), window)
-    return summaries.select(KEY, F.zeroifnull("event_count").alias("event_count"), "eventos_detalle")
+    return summaries.select(
+        KEY, F.zeroifnull("event_count").alias("event_count"), "eventos_detalle"
+    )
 
 
 def request_loading_milestone(spark: SparkSession, source: Source) -> DataFrame:

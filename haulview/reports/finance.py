@@ -20,11 +20,11 @@ def freight_margin_totals(spark: SparkSession, source: Source) -> DataFrame:
     A priced booking counts once if any of its requests is not cancelled, however many share it.
     """
     tables = open_source(spark, source)
-    in_use = tables["requests"].where(differs(STATUS, F.lit(CANCELLED))).selectExpr("booking_id AS id")
+    standing = tables["requests"].where(differs(STATUS, F.lit(CANCELLED)))
     bookings = (
         tables["bookings"]
         .where("freight_company IS NOT NULL AND freight_driver IS NOT NULL")
-        .join(in_use.distinct(), "id", "left_semi")
+        .join(standing.selectExpr("booking_id AS id").distinct(), "id", "left_semi")
         .withColumn("booking_month", month_of("created_at"))
     )
     summed_over = {

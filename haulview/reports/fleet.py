@@ -1,6 +1,6 @@
 """How the fleet is used: its mix, its active size and vehicles reported in two places at once."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,9 +47,9 @@ def fleet_mix_by_week(spark: SparkSession, source: Source) -> DataFrame:
 def approx_active_fleet(
     spark: SparkSession,
     source: Source,
-    first_day: date = defaults.HISTORY_START.date(),
-    last_day: date = defaults.CLOCK.date(),
-    days: int = defaults.WINDOW_DAYS,
+    start: datetime = defaults.HISTORY_START,
+    clock: datetime = defaults.CLOCK,
+    window_days: int = defaults.WINDOW_DAYS,
 ) -> DataFrame:
     """Per day and carrier, about how many different vehicles and truck drivers the last days saw.
 
@@ -67,9 +67,9 @@ def approx_active_fleet(
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
     return (
-        daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .withColumn("report_day", F.date_add("day", "days_later"))
-        .where(F.col("report_day").between(local_date(first_day), local_date(last_day)))
+        .where(F.col("report_day").between(local_date(start.date()), local_date(clock.date())))
         .groupBy("report_day", "transport_company_id")
         .agg(
             F.sum("requests").alias("request_count"),

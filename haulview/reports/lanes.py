@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulview.functions.times import HOUR, elapsed
-from haulview.operators.joins import Lookup, enrich, keep
+from haulview.operators.joins import Decode, Lookup, enrich, keep
 from haulview.operators.paths import shortest_paths
 from haulview.operators.quantiles import exact_percentiles
 from haulview.plans import rollups
@@ -46,8 +46,8 @@ def lane_transit_times(spark: SparkSession, source: Source) -> DataFrame:
     return enrich(
         lanes,
         keep(*LANE),
-        Lookup(tables["cities"], "from_city_id", origin="name"),
-        Lookup(tables["cities"], "to_city_id", destination="name"),
+        Decode(tables["cities"], "from_city_id", origin="name"),
+        Decode(tables["cities"], "to_city_id", destination="name"),
         keep("trips", "mean_hours", "median_hours", "p90_hours"),
     )
 

@@ -13,7 +13,7 @@ MOVEMENT_LINKS = ("booking_id", "load_id", "trip_id")
 
 
 def ownership_networks(spark: SparkSession, source: Source) -> DataFrame:
-    """Each person's network of owners and holders of the same vehicles and trailers, and its size."""
+    """Each person's network: all who are tied together by owning and holding the same units."""
     tables = open_source(spark, source)
     people = tables["people"]
     units = enrich(
@@ -40,7 +40,9 @@ def linked_request_groups(spark: SparkSession, source: Source) -> DataFrame:
     def links_by(column: str) -> DataFrame:
         """Requests that share a value, each linked to the first of them and not to all others."""
         holders = requests.select("request_id", column).where(F.isnotnull(column))
-        values = holders.groupBy(column).agg(F.min("request_id").alias("first"), F.count("*").alias("n"))
+        values = holders.groupBy(column).agg(
+            F.min("request_id").alias("first"), F.count("*").alias("n")
+        )
         linked = join_many_to_one(holders, values.where("n > 1"), column, "inner")
         return linked.select("request_id", "first")
 

@@ -7,7 +7,7 @@ from haulview.functions.aggregates import total
 from haulview.functions.columns import matching_labels
 from haulview.functions.times import MINUTE, day_of, elapsed
 from haulview.operators.changes import live_rows
-from haulview.operators.joins import Lookup, attach_rollups, enrich, keep, required_lookup
+from haulview.operators.joins import Decode, Lookup, attach_rollups, enrich, keep, required_lookup
 from haulview.plans import rollups
 from haulview.plans.statuses import IN_TRANSIT, STATUS
 from haulview.sources.tables import Source, open_source
@@ -31,8 +31,8 @@ def customer_status_board(spark: SparkSession, source: Source) -> DataFrame:
     return enrich(
         cells,
         keep("bigcustomer_id", STATUS),
-        Lookup(tables["bigcustomers"], "bigcustomer_id", customer_name="name"),
-        Lookup(tables["requeststatuses"], STATUS, status_name="name"),
+        Decode(tables["bigcustomers"], "bigcustomer_id", customer_name="name"),
+        Decode(tables["requeststatuses"], STATUS, status_name="name"),
         keep("request_count", "without_vehicle", "total_freight", "oldest_created_at"),
         {"customer_share": F.col("request_count") / of_customer},
     )
@@ -59,7 +59,9 @@ def site_loading_punctuality(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     listed = tables["booking_addresses"].where("load_address").select("booking_id", "address_id")
-    sites = required_lookup(listed.distinct(), Lookup(tables["addresses"], "address_id", site_name="name"))
+    sites = required_lookup(
+        listed.distinct(), Decode(tables["addresses"], "address_id", site_name="name")
+    )
     return (
         sites.join(per_booking, "booking_id")
         .groupBy("address_id", "site_name")
@@ -72,13 +74,13 @@ def site_loading_punctuality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_exceptions(spark: SparkSession, source: Source) -> DataFrame:
-    """A work list: overloaded trips, expired papers, missing manifests, payment without delivery."""
+    """A work list: overloads, expired papers, missing manifests, payment without delivery."""
     tables = open_source(spark, source)
 
     def present(children: DataFrame, flag: str) -> DataFrame:
         return children.select("request_id").distinct().withColumn(flag, F.lit(True))
 
-    configuration = Lookup(tables["carconfigs"], "carconfig_id", keep("capacity"))
+    configuration = Decode(tables["carconfigs"], "carconfig_id", keep("capacity"))
     requests = enrich(
         tables["requests"],
         {"request_id": "id"},

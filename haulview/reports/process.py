@@ -1,6 +1,6 @@
 """The process as the event log shows it: steps, paths, backlogs and likely outcomes."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,16 +96,17 @@ def status_path_variants(spark: SparkSession, source: Source) -> DataFrame:
 def daily_status_backlog(
     spark: SparkSession,
     source: Source,
-    first_day: date = defaults.HISTORY_START.date(),
-    last_day: date = defaults.CLOCK.date() - DAY,
+    start: datetime = defaults.HISTORY_START,
+    clock: datetime = defaults.CLOCK,
     idle_days: int = 2,
 ) -> DataFrame:
-    """How many requests stood in each status at the end of every day, and how many of them idle.
+    """How many requests stood in each status at the end of every past day, and how many idle.
 
     Events shrink to one per request and day, and those to counts per span of days. Only the spans
     are expanded into days, so there is never a row for every request on every day.
     """
     tables = open_source(spark, source)
+    first_day, last_day = start.date(), clock.date() - DAY
     # Events too old to be anything but idle on the first day are treated as one day's.
     day = F.greatest(day_of("created_at"), local_date(first_day - idle_days * DAY)).alias("day")
     day_ends = (
@@ -171,6 +172,8 @@ def status_outcome_odds(spark: SparkSession, source: Source) -> DataFrame:
         tables["status_events"]
         .selectExpr("request_id", f"{OLD_STATUS} AS state", f"{STATUS} AS next_state")
         .where("state <> next_state")
+        .groupBy("request_id", "state", "next_state")
+        .agg(F.count("*").alias("move_count"))
     )
     carrier = Lookup(tables["requests"], "request_id", keep("transport_company_id"))
     ends = {"p_delivered": DELIVERED, "p_cancelled": CANCELLED}
@@ -198,7 +201,9 @@ def _finished_paths(events: DataFrame) -> DataFrame:
         before=previous(STATUS),
         ending=group_last(F.struct(STATUS, "created_at")),
     )
-    steps = scanned.where(F.col("ending")[STATUS].isin(CLOSED, CANCELLED) & differs(STATUS, "before"))
+    steps = scanned.where(
+        F.col("ending")[STATUS].isin(CLOSED, CANCELLED) & differs(STATUS, "before")
+    )
     piece = F.expr(f"place div {EVENTS_PER_PATH_PIECE} AS piece")
     pieces = steps.groupBy("request_id", piece).agg(
         ordered_list(F.col(STATUS).cast("string"), ["place"], PATH_SEPARATOR).alias("text"),

@@ -83,7 +83,8 @@ class DayTable:
 
     def add_days(self, rows: DataFrame) -> None:
         """Write days that have no partition yet. Nothing can be lost, so nothing is staged."""
-        self._write(rows, "append")
+        # An append would also commit the task files that a killed append left behind.
+        self._write(rows, "overwrite")
 
     def replace_days(
         self,
@@ -129,8 +130,8 @@ class DayTable:
         rows = self.spark.read.schema(self.schema).parquet(batch.child(plan["rows"]))
         self.overwrite_days(rows)
         if vacated := {day and date.fromisoformat(day) for day in plan["vacated"]}:
-            refilled = {day for (day,) in rows.select(day_of(self.time_column)).distinct().collect()}
-            for day in vacated - refilled:
+            refilled = rows.select(day_of(self.time_column)).distinct().collect()
+            for day in vacated - {day for (day,) in refilled}:
                 self._empty_day(day)
         if on_applied:
             on_applied(plan["note"])

@@ -158,7 +158,9 @@ REGISTRY_SCHEMAS = {
     "vehicles": table_schema(
         _UNIT, carmark_id=LONG, carline_id=LONG, is_owner=FLAG, is_affiliate=INT
     ),
-    "trailers": table_schema(_UNIT, trailermark_id=LONG, empty_weight=TEXT, model=INT, num_axes=INT),
+    "trailers": table_schema(
+        _UNIT, trailermark_id=LONG, empty_weight=TEXT, model=INT, num_axes=INT
+    ),
 }
 
 _NAMED = table_schema(id=LONG, name=TEXT)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haulview.operators.projection import conform_schema
 from haulview.sources.schemas import CATALOG_SCHEMAS, REGISTRY_SCHEMAS, SCHEMAS
 
+_STACKS = dict.fromkeys(REGISTRY_SCHEMAS, "registry") | dict.fromkeys(CATALOG_SCHEMAS, "lookups")
+
 
 class Tables(Protocol):
     """Source tables by name: a ``ParquetTables``, a ``JdbcTables`` or a plain dictionary."""
@@ -21,12 +23,10 @@ Source = str | os.PathLike | Tables
 class ParquetTables:
     """A folder with one ``<name>.parquet`` per table.
 
-    Dimensions are stacked in ``registry.parquet`` and ``lookups.parquet``, where the column ``kind``
-    names the table that a row belongs to.
+    Dimensions are stacked in ``registry.parquet`` and ``lookups.parquet``, where the column
+    ``kind`` names the table that a row belongs to.
     """
 
-    _STACKS = dict.fromkeys(REGISTRY_SCHEMAS, "registry") | dict.fromkeys(CATALOG_SCHEMAS, "lookups")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
@@ -42,7 +42,7 @@ class ParquetTables:
         return self._tables[name]
 
     def _stored_rows(self, name: str) -> DataFrame:
-        file = self._STACKS.get(name, name)
+        file = _STACKS.get(name, name)
         if file not in self._files:
             self._files[file] = self._spark.read.parquet(f"{self._folder}/{file}.parquet")
         rows = self._files[file]

@@ -62,7 +62,9 @@ def stream_upsert_requests(
     return target.live().select(*REQUEST_POLLS.names)
 
 
-def stream_change_feed(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+def stream_change_feed(
+    spark: SparkSession, source: Source, work_dir: str | None = None
+) -> DataFrame:
     """Stream the polls into a feed, and return it: each distinct state of a request, once."""
     replay = Replay(spark, work_dir)
     polls = replay.inbox("polls", open_source(spark, source)["request_polls"], "polled_at")

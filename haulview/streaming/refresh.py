@@ -61,7 +61,9 @@ def stream_refresh_requests(
     events = replay.inbox("events", tables["status_events"], "id")
     target = wide_target(spark, replay.output_dir)
     target.prepare()
-    replay.run(lambda: start_refresh(events, tables, target, replay.settings, window_days, lambda: clock))
+    replay.run(
+        lambda: start_refresh(events, tables, target, replay.settings, window_days, lambda: clock)
+    )
     return target.live().select(
         KEY,
         F.json_array_length("eventos_detalle").cast("long").alias("event_count"),

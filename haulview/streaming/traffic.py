@@ -1,4 +1,4 @@
-"""Live views of the event stream: counts, silent requests, and loadings with their deliveries."""
+"""Live views of the event stream: counts per period, and requests that have gone silent."""
 
 from datetime import datetime, timedelta
 
@@ -7,17 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulview import defaults
-from haulview.functions.times import HOUR, elapsed, local_time, period_number, period_start
-from haulview.plans.rollups import is_confirmed_delivery
-from haulview.plans.statuses import (
-    CANCELLED,
-    CLOSED,
-    DELIVERED,
-    EVENT_ORDER,
-    LOADING_FINISHED,
-    OLD_STATUS,
-    STATUS,
-)
+from haulview.functions.times import HOUR, elapsed, local_time, period_start
+from haulview.plans.statuses import CANCELLED, CLOSED, DELIVERED, EVENT_ORDER, OLD_STATUS, STATUS
 from haulview.sources.day_table import DayTable
 from haulview.sources.schemas import LONG, TIME, table_schema
 from haulview.sources.tables import Source, open_source
@@ -27,20 +18,17 @@ from haulview.streaming.sinks import store_updates
 
 COUNTING_PERIOD = timedelta(minutes=15)
 MAX_SILENCE = timedelta(hours=24)
-MAX_TRANSIT = timedelta(days=7)
-
-# A request's loadings are spread over this many join keys, and each delivery is sent to all of them.
-LOADING_SALTS = 4
 
 STATUS_COUNTS = table_schema(
-    period_start=TIME, requeststatus_id=LONG, event_count=LONG, genesis_count=LONG, last_event_at=TIME
+    period_start=TIME,
+    requeststatus_id=LONG,
+    event_count=LONG,
+    genesis_count=LONG,
+    last_event_at=TIME,
 )
 OPEN_REQUESTS = table_schema(
     request_id=LONG, event_id=LONG, requeststatus_id=LONG, last_event_at=TIME
 )
-DELIVERY_PAIRS = table_schema(
-    event_id=LONG, delivery_id=LONG, request_id=LONG, loaded_at=TIME, delivered_at=TIME
-)
 
 
 def status_counts_table(spark: SparkSession, path: str) -> DayTable:
@@ -53,7 +41,9 @@ def open_requests_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, OPEN_REQUESTS, "last_event_at", sort_by=["request_id"])
 
 
-def start_status_counts(events: DataFrame, table: DayTable, settings: StreamSettings) -> StreamingQuery:
+def start_status_counts(
+    events: DataFrame, table: DayTable, settings: StreamSettings
+) -> StreamingQuery:
     """Keep the number of events and of first events per status and 15-minute period."""
     period = period_start("created_at", COUNTING_PERIOD).alias("period_start")
     counts = events.groupBy(period, STATUS).agg(
@@ -68,7 +58,9 @@ def start_status_counts(events: DataFrame, table: DayTable, settings: StreamSett
     return settings.start(table.spark, counts.writeStream.outputMode("update").foreachBatch(store))
 
 
-def start_open_requests(events: DataFrame, table: DayTable, settings: StreamSettings) -> StreamingQuery:
+def start_open_requests(
+    events: DataFrame, table: DayTable, settings: StreamSettings
+) -> StreamingQuery:
     """Keep the latest event of every unfinished request, and withdraw those that finish.
 
     The stream's state also remembers finished requests, so a late old event cannot reopen one.
@@ -78,7 +70,10 @@ def start_open_requests(events: DataFrame, table: DayTable, settings: StreamSett
         .groupBy("request_id")
         .agg(F.max(F.struct(*EVENT_ORDER, STATUS)).alias("event"))
         .selectExpr(
-            "request_id", "event.id AS event_id", f"event.{STATUS}", "event.created_at AS last_event_at"
+            "request_id",
+            "event.id AS event_id",
+            f"event.{STATUS}",
+            "event.created_at AS last_event_at",
         )
     )
 
@@ -90,7 +85,10 @@ def start_open_requests(events: DataFrame, table: DayTable, settings: StreamSett
 
 
 def stalled_requests(
-    open_requests: DataFrame, requests: DataFrame, clock: datetime, max_silence: timedelta = MAX_SILENCE
+    open_requests: DataFrame,
+    requests: DataFrame,
+    clock: datetime,
+    max_silence: timedelta = MAX_SILENCE,
 ) -> DataFrame:
     """The open requests that exist at the source and have been silent for too long."""
     silent = open_requests.where(F.col("last_event_at") < local_time(clock - max_silence))
@@ -99,42 +97,9 @@ def stalled_requests(
     return known.select(*OPEN_REQUESTS.names, silent_hours)
 
 
-def match_deliveries(
-    events: DataFrame, deliveries: DataFrame, max_transit: timedelta = MAX_TRANSIT
+def stream_status_counts(
+    spark: SparkSession, source: Source, work_dir: str | None = None
 ) -> DataFrame:
-    """Each finished loading with every confirmed delivery of its request within ``max_transit``.
-
-    Works on streams and on tables. Besides the request, the join key has a period of that length
-    and a salt. A loading is thus compared only with deliveries of its own or the next period, and
-    the rows of a long-running request are spread over many tasks.
-    """
-    own_period = period_number("loaded_at", max_transit)
-    loadings = (
-        events.where(F.col(STATUS) == LOADING_FINISHED)
-        .selectExpr("id AS event_id", "request_id", "created_at AS loaded_at")
-        .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("salt", F.pmod(F.hash("event_id"), F.lit(LOADING_SALTS)))
-    )
-    arrivals = (
-        deliveries.where(is_confirmed_delivery())
-        .selectExpr("id AS delivery_id", "request_id", "date_comply AS delivered_at")
-        .withColumn("period", period_number("delivered_at", max_transit))
-        .withColumn("salt", F.explode(F.lit(list(range(LOADING_SALTS)))))
-    )
-    in_time = F.col("delivered_at").between(F.col("loaded_at"), F.col("loaded_at") + F.lit(max_transit))
-    pairs = loadings.join(arrivals, ["request_id", "period", "salt"]).where(in_time)
-    return pairs.select("event_id", "delivery_id", "request_id", "loaded_at", "delivered_at")
-
-
-def start_delivery_matching(
-    events: DataFrame, deliveries: DataFrame, pairs_dir: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Append each pair of ``match_deliveries`` to a folder once, whichever side arrives first."""
-    writer = match_deliveries(events, deliveries).writeStream.format("parquet")
-    return settings.start(events.sparkSession, writer.option("path", pairs_dir))
-
-
-def stream_status_counts(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the event log into a table of counts per status and period, and return that table."""
     replay = Replay(spark, work_dir)
     events = replay.inbox("events", open_source(spark, source)["status_events"], "id")
@@ -144,7 +109,10 @@ def stream_status_counts(spark: SparkSession, source: Source, work_dir: str | No
 
 
 def stream_stalled_requests(
-    spark: SparkSession, source: Source, work_dir: str | None = None, clock: datetime = defaults.CLOCK
+    spark: SparkSession,
+    source: Source,
+    work_dir: str | None = None,
+    clock: datetime = defaults.CLOCK,
 ) -> DataFrame:
     """Follow the event log up to the clock, and list the unfinished requests that went silent."""
     tables = open_source(spark, source)
@@ -154,15 +122,3 @@ def stream_stalled_requests(
     table = open_requests_table(spark, replay.output_dir)
     replay.run(lambda: start_open_requests(so_far, table, replay.settings))
     return stalled_requests(table.read(), tables["requests"], clock)
-
-
-def stream_loading_to_delivery(
-    spark: SparkSession, source: Source, work_dir: str | None = None
-) -> DataFrame:
-    """Stream events and delivery confirmations side by side, and return the pairs found."""
-    tables = open_source(spark, source)
-    replay = Replay(spark, work_dir)
-    events = replay.inbox("events", tables["status_events"], "id").stream()
-    deliveries = replay.inbox("deliveries", tables["comply_destinations"], "id").stream()
-    replay.run(lambda: start_delivery_matching(events, deliveries, replay.output_dir, replay.settings))
-    return spark.read.schema(DELIVERY_PAIRS).parquet(replay.output_dir)

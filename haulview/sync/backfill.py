@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow, local_time, whole_units
-from haulview.operators.changes import DELETED_AT, created_in
+from haulview.operators.changes import DELETED_AT, created_in, fingerprinted
 from haulview.plans.schema import CREATED_AT, KEY
 from haulview.plans.snapshot import request_snapshot
 from haulview.sources.scratch import Workspace, output_folder
 from haulview.sources.tables import Source, open_source
-from haulview.sync.cycle import run_cycle
+from haulview.sync.cycle import Prepared, run_cycle
 from haulview.sync.runs import Run
 from haulview.sync.targets import Target
 from haulview.sync.wide import wide_target
@@ -27,25 +27,29 @@ def backfill(
     slice_length: timedelta,
     clock: datetime,
     slices_per_extract: int = 8,
+    redo: bool = False,
 ) -> list[Run]:
     """Sync the slices of ``span`` that the target's run log does not list as finished.
 
     Each slice is a cycle of its own, so a stopped backfill resumes with the first unfinished slice,
     and no slice can tombstone another's rows. Requests appear as they are today, not as they were.
+    With ``redo``, finished slices are synced again to pick up what has changed since.
 
     Child tables cannot be read by their parents' dates, so extracting each slice separately could
     scan them once per slice. Neighbouring slices therefore share one extraction.
     """
     tables = open_source(target.spark, source)
+    slices = span.slices(slice_length) if redo else pending_slices(target, span, slice_length)
     runs = []
-    for group in _neighbours(pending_slices(target, span, slice_length), slices_per_extract):
+    for group in _neighbours(slices, slices_per_extract):
         covered = TimeWindow(group[0].start, group[-1].end)
         with Workspace(target.spark) as workspace:
-            wide = request_snapshot(target.spark, tables, covered)
+            wide = fingerprinted(request_snapshot(target.spark, tables, covered), target.layout)
             numbered = wide.withColumn("slice", _slice_number(covered, slice_length))
             by_slice = workspace.materialize(numbered, "slice")
             for number, window in enumerate(group):
-                runs.append(run_cycle(target, by_slice.where(f"slice = {number}"), clock, window))
+                extract = Prepared(by_slice.where(F.col("slice") == number))
+                runs.append(run_cycle(target, extract, clock, window))
     return runs
 
 
@@ -68,7 +72,7 @@ def backfill_history(
     slice_length: timedelta = SLICE_LENGTH,
     clock: datetime = defaults.CLOCK,
 ) -> DataFrame:
-    """Backfill the requests created in ``[start, end)`` and list them as stored, with their slice."""
+    """Backfill the requests created in ``[start, end)`` and list them, each with its slice."""
     span = TimeWindow(start, end)
     target = wide_target(spark, output_folder(spark, target_dir, "target"))
     backfill(source, target, span, slice_length, clock)

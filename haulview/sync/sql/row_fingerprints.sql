@@ -1,8 +1,9 @@
 WITH hashed AS (
-    SELECT DISTINCT id, polled_at, md5(concat(UNPACK(coalesce(
-        strlen(COLUMNS(* EXCLUDE (polled_at))::VARCHAR) || ':' || COLUMNS(* EXCLUDE (polled_at)),
-        'N'
-    )))) AS row_hash, struct_pack(*COLUMNS(* EXCLUDE (polled_at))) AS content
+    SELECT DISTINCT
+        id,
+        polled_at,
+        md5(to_json([UNPACK(COLUMNS(* EXCLUDE (polled_at))::VARCHAR)])::VARCHAR) AS row_hash,
+        struct_pack(*COLUMNS(* EXCLUDE (polled_at))) AS content
     FROM request_polls
 )
 SELECT

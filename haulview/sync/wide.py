@@ -59,10 +59,14 @@ def sync_wide_rows(
     )
 
 
-def sync_requests(spark: SparkSession, settings: SyncSettings, outcomes_dir: str | None = None) -> Run:
+def sync_requests(
+    spark: SparkSession, settings: SyncSettings, outcomes_dir: str | None = None
+) -> Run:
     """Run one cycle into the wide Parquet target, creating that target if it is missing."""
     target = wide_target(spark, settings.target_dir)
-    return sync_wide_rows(settings.source, target, settings.clock, settings.window_days, outcomes_dir)
+    return sync_wide_rows(
+        settings.source, target, settings.clock, settings.window_days, outcomes_dir
+    )
 
 
 def initial_sync(

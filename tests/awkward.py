@@ -52,7 +52,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 class _Draw(random.Random):
     def rows(self, table: str, ids, *required_times: str) -> list[dict]:
-        rows = [{field.name: self.value(field) for field in SCHEMAS[table]} | {"id": i} for i in ids]
+        rows = [
+            {field.name: self.value(field) for field in SCHEMAS[table]} | {"id": i} for i in ids
+        ]
         self.shuffle(rows)
         return [row | {name: self.time() for name in required_times} for row in rows]
 
@@ -92,7 +94,8 @@ class _Draw(random.Random):
 
 
 def _stored_requests(draw: _Draw, requests: list[dict]) -> list[dict]:
-    rows = [draw.changed(request) for request in requests[8:]] + draw.rows("requests", range(70, 90))
+    removed = draw.rows("requests", range(70, 90))
+    rows = [draw.changed(request) for request in requests[8:]] + removed
     return [
         row
         | {

@@ -3,6 +3,7 @@
 import pytest
 
 from haulview.session import build_session
+from tests.awkward import awkward_tables
 from tests.support import data_folder, write_source
 
 
@@ -13,7 +14,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # No result may depend on the zone, so use one with a half-hour offset and summer time.
+            "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
@@ -24,8 +27,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "empty"])
-def folder(request, tmp_path_factory):
-    if request.param == "empty":
-        return write_source(tmp_path_factory.mktemp("empty"))
-    return data_folder(request.param)
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def given_folder():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(params=["given", "awkward", "empty"])
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_folder")

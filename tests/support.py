@@ -1,9 +1,12 @@
 """Helpers shared by the tests: data folders, hand-made tables and result comparison."""
 
+import io
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from haulview.defaults import CLOCK
 from haulview.plain_sql import statement_of
+from haulview.sources.jdbc import Database
 from haulview.sources.schemas import (
     CATALOG_SCHEMAS,
     FACT_SCHEMAS,
@@ -26,6 +30,7 @@ from haulview.sources.schemas import (
 )
 
 STACKS = {"registry": REGISTRY_SCHEMAS, "lookups": CATALOG_SCHEMAS}
+NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_folder(name: str) -> str:
@@ -70,6 +75,38 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+def embedded_database() -> Database:
+    """A new in-memory database inside this process. Its credentials are made up for the tests."""
+    return Database(
+        f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", "freight", "ana", "not-real"
+    )
+
+
+def files_in(folder: Path) -> set[tuple[Path, int]]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
+
+
+def planned(result: DataFrame) -> str:
+    """A query's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    return planned(result).split("== Initial Plan ==")[0]
+
+
+def shuffle_partition_rows(result: DataFrame) -> list[int]:
+    """How many of a result's rows each task of its last shuffle handles."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = result.selectExpr("*", "spark_partition_id() AS task").collect()
+    return list(Counter(row.task for row in placed).values())
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -85,6 +122,11 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def values_of(result: DataFrame) -> list:
+    """The values of a result with one column."""
+    return [value for (value,) in result.collect()]
+
+
 def by_key(result: DataFrame, key: str) -> dict[object, dict]:
     """A result's rows by a column that must be unique."""
     rows = rows_of(result)
@@ -98,7 +140,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not wrong, f"(actual, expected) = {wrong} in {got}"
 
 
