@@ -54,6 +54,18 @@ class Decode(Lookup):
         return broadcast_if_catalog(super().dimension(key))
 
 
+class Packed(Lookup):
+    """A lookup whose columns arrive as one struct.
+
+    Every join copies its rows field by field, but a struct in one piece. Packing thus keeps a long
+    series of joins cheap, however wide the row becomes.
+    """
+
+    def __init__(self, name: str, lookup: Lookup):
+        columns = F.expr(f"struct({', '.join(map(quoted, lookup))})")
+        super().__init__(lookup.dimension("id"), lookup.via, {name: columns})
+
+
 Field = Lookup | Mapping[str, ColumnOrName]
 
 

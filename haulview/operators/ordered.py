@@ -12,6 +12,7 @@ every large group into segments of consecutive rows:
 With no keys the whole table is one group, which gives a global rank without a single-task sort.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -110,17 +111,15 @@ def scan_groups(
     # Groups are told apart by a hash. Two groups with the same hash would merely share cut points.
     group = F.xxhash64(F.lit(0), *keys)
     place = F.struct(group.alias("_group"), *order)
-    cuts, cut_groups = _cut_points(rows, place)
-    if not cut_groups:
+    cuts = _cut_points(rows, place)
+    if not cuts:
         return rows.withColumns(_scanned(measures, Window.partitionBy(*keys).orderBy(*order)))
 
-    is_split = group.isin(*set(cut_groups))
-    segment = _count_at_or_below(cuts, len(cut_groups), place)
+    is_split = group.isin(*sorted({cut["_group"] for cut in cuts}))
+    segmented = _with_segments(rows, is_split, place, cuts)
     segment_window = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    segmented = rows.withColumn("_segment", F.when(is_split, segment))
     within = segmented.withColumns(_scanned(measures, segment_window))
-    split_rows = rows.where(is_split).withColumn("_segment", segment)
-    carried = _carried_into_segments(split_rows, keys, group, order, measures)
+    carried = _carried_into_segments(segmented.where(is_split), keys, group, order, measures)
 
     # There are at most two segments per cut point, so this broadcast does not grow with the data.
     same_group = [F.col(key).eqNullSafe(F.col("_carried")[key]) for key in keys]
@@ -176,8 +175,8 @@ def _completed(name: str, measure: Measure) -> Column:
     return measure.fold.combine(carried, within)
 
 
-def _cut_points(rows: DataFrame, place: Column) -> tuple[Column, list[int]]:
-    """The places at which large groups are cut, as a sorted array literal, and each one's group."""
+def _cut_points(rows: DataFrame, place: Column) -> list[dict]:
+    """The places at which large groups are cut, in ascending order and as JSON values."""
     places = rows.select(place.alias("_place"))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = SAMPLES_PER_SEGMENT * min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
@@ -189,17 +188,21 @@ def _cut_points(rows: DataFrame, place: Column) -> tuple[Column, list[int]]:
         same_group = one_segment_back["_group"] == candidate["_group"]
         return (index % SAMPLES_PER_SEGMENT == 0) & same_group
 
-    chosen = F.filter("_places", is_cut)
-    cut_text, cut_groups = ordered.select(json_text(chosen), chosen["_group"]).first()
-    cut_type = ArrayType(places.schema["_place"].dataType)
-    return parse_json_text(F.lit(cut_text), cut_type), cut_groups
+    (cuts,) = ordered.select(json_text(F.filter("_places", is_cut))).first()
+    return json.loads(cuts)
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a sorted array of known length."""
+def _with_segments(rows: DataFrame, is_split: Column, place: Column, cuts: list[dict]) -> DataFrame:
+    """Add ``_segment``: the number of cuts at or before a row of a split group, else null.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, each holding just the cuts that its step
+    can probe. A loop in a higher-order function would be shorter, but is not compiled.
+    """
+    cuts_type = ArrayType(rows.select(place).schema[0].dataType)
+    segment = F.col("_segment")
+    rows = rows.withColumn("_segment", F.when(is_split, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        probes = parse_json_text(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type)
+        passed = F.when(F.get(probes, segment) <= place, 1).otherwise(0)
+        rows = rows.withColumn("_segment", 2 * segment + passed)
+    return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow
-from haulview.operators.joins import Decode, Lookup, attach_rollups, enrich, keep
+from haulview.operators.joins import Decode, Lookup, Packed, attach_rollups, enrich, keep
 from haulview.operators.ordered import newest_first, rank_newest_first
 from haulview.operators.projection import conform_schema
 from haulview.operators.scoping import KeyScope
@@ -29,8 +29,10 @@ def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
     def children(name: str) -> DataFrame:
         return request_scope.prefilter(tables[name], "request_id")
 
-    wide = attach_rollups(
-        _with_dimensions(tables, requests, booking_scope),
+    growing = _growing_dimensions(tables, booking_scope)
+    packed = (Packed(name, lookup) for name, lookup in growing.items())
+    joined = attach_rollups(
+        enrich(requests, {KEY: "id"}, *dimensions.request_fields(tables), *packed),
         KEY,
         "request_id",
         rollups.chosen_filings(children("consecutive_ministries")),
@@ -38,6 +40,7 @@ def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
         rollups.chosen_settlements(children("liquidations")),
         rollups.event_summaries(events, tables["requeststatuses"]),
     )
+    wide = joined.selectExpr("*", *(f"{name}.*" for name in growing))
     derived = {
         "afiliacion_vehiculo": dimensions.affiliation(),
         "reporto_fin_cargue": F.isnotnull("fecha_fin_cargue"),
@@ -82,28 +85,27 @@ def analyst_report(
     return ranked.select("report_rank", KEY, CREATED_AT, *headline)
 
 
-def _with_dimensions(tables: Tables, requests: DataFrame, booking_scope: KeyScope) -> DataFrame:
-    """Requests joined to the five dimensions that grow, each with its catalogs already decoded."""
-    return enrich(
-        requests,
-        {KEY: "id"},
-        *dimensions.request_fields(tables),
-        Lookup(
+def _growing_dimensions(tables: Tables, booking_scope: KeyScope) -> dict[str, Lookup]:
+    """The five joins that may need a shuffle, narrowest first, with their catalogs decoded."""
+    return {
+        "shipper": Lookup(
+            tables["loadgenerators"], "loadgenerator_id", *dimensions.shipper_fields(tables)
+        ),
+        "vehicle": Lookup(
             tables["vehicles"],
             "vehicle_id",
             *dimensions.vehicle_fields(tables),
             *dimensions.owner_and_holder_fields(tables, "vehiculo"),
         ),
-        Lookup(
+        "trailer": Lookup(
             tables["trailers"],
             "trailer_id",
             *dimensions.trailer_fields(tables),
             *dimensions.owner_and_holder_fields(tables, "trailer"),
         ),
-        Lookup(tables["loadgenerators"], "loadgenerator_id", *dimensions.shipper_fields(tables)),
-        Lookup(tables["people"], "driver_id", *dimensions.driver_fields(tables)),
-        _booking(tables, booking_scope),
-    )
+        "person": Lookup(tables["people"], "driver_id", *dimensions.driver_fields(tables)),
+        "booking": _booking(tables, booking_scope),
+    }
 
 
 def _booking(tables: Tables, scope: KeyScope) -> Lookup:

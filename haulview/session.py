@@ -9,6 +9,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One cycle generates several hundred classes; by default only 100 are kept for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows with more than 100 fields would get neither fused operators nor vectorised reads.
+    "spark.sql.codegen.maxFields": "200",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -19,7 +19,7 @@ from haulview.operators.changes import ROW_HASH
 from haulview.operators.constraints import Constraints
 from haulview.operators.joins import Lookup, enrich, join_many_to_one, keep
 from haulview.sources.schemas import REQUESTS
-from haulview.sources.scratch import output_folder, write_table
+from haulview.sources.scratch import materialize, output_folder, write_table
 from haulview.sources.tables import Source, open_source
 from haulview.sync.layouts import PLATE_RULES
 
@@ -78,8 +78,10 @@ def quarantine_invalid_rows(
 
     polls = tables["request_polls"].withColumn("poll_key", F.struct(*POLL_KEY))
     copies = polls.groupBy("poll_key").agg(F.count("*").alias("copies"))
+    # Repeats are usually few. Stored, their size is known and can spare the polls a shuffle.
+    repeats = materialize(copies.where("copies > 1"))
     with_plates = enrich(
-        join_many_to_one(polls, copies, "poll_key"),
+        join_many_to_one(polls, repeats, "poll_key").fillna(1, "copies"),
         keep(*tables["request_polls"].columns, "copies"),
         Lookup(tables["vehicles"], "vehicle_id", placa_vehiculo="placa"),
         Lookup(tables["trailers"], "trailer_id", placa_trailer="placa"),

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -45,8 +45,10 @@ def test_the_first_sync_publishes_123_columns(spark, folder):
 
 def test_catching_up_equals_comparing_two_snapshots(spark, tmp_path):
     now, polled_at = awkward_tables(seed=2), ago(hours=1)
-    aging_out = {"id": 999, "created_at": ago(days=7, minutes=30), "polled_at": polled_at}
-    now["request_polls"].append(aging_out)
+    unchanged = {"id": 998, "created_at": ago(days=1)}
+    aging_out = {"id": 999, "created_at": ago(days=7, minutes=30)}
+    now["requests"] += [unchanged, aging_out]
+    now["request_polls"] += [row | {"polled_at": polled_at} for row in (unchanged, aging_out)]
     poll = {row["id"]: dict(row) for row in now["request_polls"] if row["polled_at"] == polled_at}
     for row in poll.values():
         del row["polled_at"]
