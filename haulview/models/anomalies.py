@@ -1,5 +1,7 @@
 """Ranking trips by how far they depart from what is normal on their lane."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +49,18 @@ def unusual_trip_detection(spark: SparkSession, source: Source) -> DataFrame:
         rollups.current_settlements(tables["liquidations"], *amounts),
     )
     trips = materialize(trips.withColumnRenamed("agreed_value_to_pay_driver", "agreed"))
+    rarities = _path_rarities(tables["status_events"], trips)
+    trips = materialize(trips.join(rarities, "request_id", "left"))
 
-    scored = _with_deviations(trips, timing_score="transit_seconds", pay_score="agreed")
-    scored = scored.join(_path_scores(tables["status_events"], trips), "request_id", "left")
+    deviations = _with_deviations(trips, ["rarity", "transit_seconds", "agreed"])
     imbalance = F.expr("abs(try_divide(double(advance) + balance + deductions, agreed) - 1)")
-    settlement_score = F.greatest("pay_score", imbalance / IMBALANCE_UNIT)
-    scored = scored.withColumn("settlement_score", settlement_score)
+    scored = deviations.withColumns(
+        {
+            "path_score": F.expr("if(rarity_deviation < 0, 0, rarity_deviation)"),
+            "timing_score": F.abs("transit_seconds_deviation"),
+            "settlement_score": F.greatest(F.abs("agreed_deviation"), imbalance / IMBALANCE_UNIT),
+        }
+    )
 
     parts = {"path": "path_score", "timing": "timing_score", "settlement": "settlement_score"}
     score = F.greatest(*parts.values(), F.lit(0.0))
@@ -70,27 +78,32 @@ def unusual_trip_detection(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.drop("_order")
 
 
-def _with_deviations(trips: DataFrame, **amounts: str) -> DataFrame:
-    """Add, per amount, the distance of its logarithm from the lane's median in robust units."""
+def _with_deviations(trips: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_deviation``: its logarithm's distance from the lane's median, in robust units.
+
+    A lane with too few trips is measured against the whole network.
+    """
+    quartiles = {name: F.percentile_approx(F.log(name), [0.25, 0.5, 0.75]) for name in amounts}
+    of_network = trips.agg(*(column.alias(name) for name, column in quartiles.items())).first()
     norms = trips.groupBy("lane").agg(
         *(
-            F.when(
-                F.count(F.log(amount)) >= MIN_LANE_TRIPS,
-                F.percentile_approx(F.log(amount), [0.25, 0.5, 0.75]),
-            ).alias(f"{name}_quartiles")
-            for name, amount in amounts.items()
+            F.when(F.count(F.log(name)) >= MIN_LANE_TRIPS, of_lane)
+            .otherwise(F.lit(of_network[name]))
+            .alias(f"{name}_quartiles")
+            for name, of_lane in quartiles.items()
         )
     )
-    compared = join_many_to_one(trips, norms, "lane")
-    for name, amount in amounts.items():
+
+    def deviation(name: str) -> Column:
         low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
-        spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(MIN_SPREAD))
-        compared = compared.withColumn(name, F.abs(F.log(amount) - median) / spread)
-    return compared
+        return (F.log(name) - median) / F.greatest((high - low) / _NORMAL_IQR, F.lit(MIN_SPREAD))
+
+    compared = join_many_to_one(trips, norms, "lane", row_id="request_id")
+    return compared.withColumns({f"{name}_deviation": deviation(name) for name in amounts})
 
 
-def _path_scores(events: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per ``request_id``: how improbable its rarest status transition is on its lane."""
+def _path_rarities(events: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per ``request_id``: its least likely status transition happens once in ``rarity`` times."""
     # A request counts once per transition, so that one endless history cannot set the norm.
     taken = events.where(F.isnotnull(STATUS)).select("request_id", OLD_STATUS, STATUS).distinct()
     on_lanes = taken.join(trips.select("request_id", "lane"), "request_id")
@@ -105,7 +118,5 @@ def _path_scores(events: DataFrame, trips: DataFrame) -> DataFrame:
     on_lane = (F.col("count") + NETWORK_WEIGHT * in_network) / observations
     chances = steps.groupBy("step").count().select("step", on_lane.alias("chance"))
 
-    # A normal density falls to this share of its peak at this many standard deviations.
-    deviations = F.sqrt(-2 * F.log(F.least(F.min("chance"), F.lit(1.0))))
-    rarest = join_many_to_one(steps, chances, "step").groupBy("request_id")
-    return rarest.agg(F.abs(deviations).alias("path_score"))
+    judged = join_many_to_one(steps, chances, "step", row_id="request_id")
+    return judged.groupBy("request_id").agg((1 / F.min("chance")).alias("rarity"))

@@ -41,7 +41,7 @@ def predict_transit_time(
 
     # A request without a planned time gets the usual one of its path.
     paths = requests.where(is_past).groupBy("pathroute_id").agg(F.avg("log_planned").alias("usual"))
-    requests = join_many_to_one(requests, paths, "pathroute_id")
+    requests = join_many_to_one(requests, paths, "pathroute_id", row_id="request_id")
     planned = F.coalesce("log_planned", "usual")
     predictors = Predictors(
         [*ROUTE_LEVELS, *terms, "loading_hour"],

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 # The most that the files behind a catalog may hold for it to be broadcast.
 MAX_CATALOG_BYTES = 8 * 2**20
 
+_COMPRESSION_RATIO = 3
 _UNIT_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
-def fits_broadcast(spark: SparkSession, row_count: int, row_bytes: int) -> bool:
-    """Whether that many rows stay within the session's limit for broadcast joins."""
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether that many bytes stay within the session's limit for broadcast joins."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return row_count * row_bytes <= int(amount) * _UNIT_BYTES[unit]
+    return size <= int(amount) * _UNIT_BYTES[unit]
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int, row_bytes: int = 32) -> DataFrame:
     """Mark narrow, counted rows for broadcast if they fit."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count, row_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count * row_bytes) else rows
 
 
 def broadcast_if_catalog(rows: DataFrame) -> DataFrame:
@@ -29,6 +30,14 @@ def broadcast_if_catalog(rows: DataFrame) -> DataFrame:
     Spark estimates a join as the product of its sides, so by itself it would shuffle a large table
     to meet a chain of catalogs. The rows must not outnumber those they are derived from.
     """
+    return F.broadcast(rows) if _input_bytes(rows) <= MAX_CATALOG_BYTES else rows
+
+
+def may_need_shuffle(rows: DataFrame) -> bool:
+    """Whether rows come from inputs too large for Spark to be sure to broadcast them."""
+    return not fits_broadcast(rows.sparkSession, _input_bytes(rows) * _COMPRESSION_RATIO)
+
+
+def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return F.broadcast(rows) if input_bytes <= MAX_CATALOG_BYTES else rows
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
         labels = layers.pop()
         for layer in reversed(layers):
-            moved = join_many_to_one(layer, labels.toDF("component", "merged_into"), "component")
+            merges = labels.toDF("component", "merged_into")
+            moved = join_many_to_one(layer, merges, "component", row_id="node")
             labels = moved.select("node", F.coalesce("merged_into", "component").alias("component"))
         return materialize(labels)
 
@@ -57,9 +58,10 @@ def with_component_totals(
     """Each member's id with aggregates over its component. An unlinked member stands alone."""
     labels = connected_components(edges).withColumnRenamed("node", node)
     labelled = members.join(labels, node, "left")
-    placed = labelled.withColumn("component", F.coalesce("component", node))
+    placed = materialize(labelled.withColumn("component", F.coalesce("component", node)))
     totals = placed.groupBy("component").agg(*aggregates)
-    return join_many_to_one(placed.select(node, "component"), totals, "component").drop("component")
+    joined = join_many_to_one(placed.select(node, "component"), totals, "component", row_id=node)
+    return joined.drop("component")
 
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulview.functions.columns import ColumnOrName, quoted
-from haulview.operators.broadcasting import broadcast_if_catalog
+from haulview.operators.broadcasting import broadcast_if_catalog, may_need_shuffle
 from haulview.operators.projection import project_columns
+from haulview.operators.salting import HotKeys, find_hot_keys
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, on: str, how: str = "left") -> DataFrame:
+def own_id(rows: DataFrame) -> str | None:
+    """The column that identifies the rows of a source table, if these rows still have it."""
+    return "id" if "id" in rows.columns else None
+
+
+def join_many_to_one(
+    many: DataFrame, one: DataFrame, on: str, how: str = "left", row_id: str | None = None
+) -> DataFrame:
     """Join rows to a table with one row per ``on``, where one value may hold most of the rows.
 
-    Adaptive execution splits a hot partition only if both sides are shuffled for this very join
-    and no later step counts on its partitioning. Neither holds next to an aggregate on the same
-    key. Comparing ``greatest(key, key)``, which is the key itself, gives the join shuffles of its
-    own, so that it can always be split. A small ``one`` is still broadcast.
+    Given a ``row_id``, and unless ``one`` is small, ``many`` is scanned for hot values right away,
+    and their rows are salted by it. What skew remains is left to adaptive execution.
     """
-    key = quoted(on)
-    condition = F.expr(f"greatest({key}, {key}) = greatest(_one_key, _one_key)")
-    return many.join(one.withColumnRenamed(on, "_one_key"), condition, how).drop("_one_key")
+    hot = find_hot_keys(many, on)[on] if row_id and may_need_shuffle(one) else None
+    return _join(many, one, on, how, hot, row_id)
+
+
+def _join(
+    many: DataFrame, one: DataFrame, on: str, how: str, hot: HotKeys | None, row_id: str | None
+) -> DataFrame:
+    # Adaptive execution splits a partition only if both sides are shuffled for this very join and
+    # no later step counts on its partitioning. Neither holds next to an aggregate on the same key.
+    # Comparing greatest(key, key), which is the key itself, gives the join shuffles of its own.
+    condition = f"greatest({quoted(on)}, {quoted(on)}) = greatest(_one_key, _one_key)"
+    if hot:
+        many = many.withColumn("_salt", hot.one_salt(on, row_id))
+        one = one.withColumn("_one_salt", hot.every_salt(on))
+        condition += " AND _salt = _one_salt"
+    joined = many.join(one.withColumnRenamed(on, "_one_key"), F.expr(condition), how)
+    return joined.drop("_one_key", "_salt", "_one_salt")
 
 
 class Lookup:
@@ -46,6 +66,10 @@ class Lookup:
         """The columns to fetch, with the table's id under the name ``key``."""
         return enrich(self.table, {"_id": "id"}, *self.fields).withColumnRenamed("_id", key)
 
+    def may_shuffle(self) -> bool:
+        """Whether the table is large enough for hot ids to be worth looking for."""
+        return may_need_shuffle(self.table)
+
 
 class Decode(Lookup):
     """A lookup in catalogs. It is broadcast if they turn out to be as small as expected."""
@@ -53,6 +77,9 @@ class Decode(Lookup):
     def dimension(self, key: str) -> DataFrame:
         return broadcast_if_catalog(super().dimension(key))
 
+    def may_shuffle(self) -> bool:
+        return False
+
 
 class Packed(Lookup):
     """A lookup whose columns arrive as one struct.
@@ -64,6 +91,10 @@ class Packed(Lookup):
     def __init__(self, name: str, lookup: Lookup):
         columns = F.expr(f"struct({', '.join(map(quoted, lookup))})")
         super().__init__(lookup.dimension("id"), lookup.via, {name: columns})
+        self._lookup = lookup
+
+    def may_shuffle(self) -> bool:
+        return self._lookup.may_shuffle()
 
 
 Field = Lookup | Mapping[str, ColumnOrName]
@@ -80,6 +111,7 @@ def enrich(rows: DataFrame, *fields: Field) -> DataFrame:
     Several lookups form a star, nested ones a chain, and one table may appear in several roles. A
     null or unmatched id nulls the columns reached through it and nothing else. Chains are resolved
     on the dimension side first, so ``rows`` meets one join per lookup however long its chain is.
+    Rows that have an ``id`` are salted as in ``join_many_to_one``.
     """
     own: dict[str, ColumnOrName] = {}
     lookups: dict[str, Lookup] = {}
@@ -89,18 +121,29 @@ def enrich(rows: DataFrame, *fields: Field) -> DataFrame:
         else:
             own.update(field)
 
+    hot_keys = _hot_keys(rows, lookups.values())
+    if hot_keys:
+        own["_row_id"] = "id"
     result = project_columns(rows, own | {via: lookup.via for via, lookup in lookups.items()})
     if not lookups:
         return result
     for via, lookup in lookups.items():
-        result = join_many_to_one(result, lookup.dimension(via), via)
+        hot = hot_keys.get(lookup.via)
+        result = _join(result, lookup.dimension(via), via, "left", hot, "_row_id")
     return result.selectExpr(*map(quoted, chain.from_iterable(fields)))
 
 
 def required_lookup(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Add a lookup's columns and drop the rows whose id is null or unmatched."""
-    via = lookup.via
-    return join_many_to_one(rows.where(F.isnotnull(via)), lookup.dimension(via), via, "inner")
+    referring = rows.where(F.isnotnull(lookup.via))
+    hot = _hot_keys(referring, [lookup]).get(lookup.via)
+    return _join(referring, lookup.dimension(lookup.via), lookup.via, "inner", hot, "id")
+
+
+def _hot_keys(rows: DataFrame, lookups: Iterable[Lookup]) -> dict[str, HotKeys]:
+    """The hot ids of the lookups that may shuffle, if the rows have an id to be salted by."""
+    shuffled = {lookup.via for lookup in lookups if lookup.may_shuffle()}
+    return find_hot_keys(rows, *shuffled) if shuffled and own_id(rows) else {}
 
 
 def attach_rollups(parents: DataFrame, key: str, child_key: str, *rollups: DataFrame) -> DataFrame:

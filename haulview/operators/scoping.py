@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulview.operators.broadcasting import fits_broadcast
-from haulview.operators.joins import join_many_to_one
+from haulview.operators.joins import join_many_to_one, own_id
 
 _KEY_BYTES = 8
 
@@ -48,10 +48,11 @@ class KeyScope:
         candidates = self.prefilter(children, on)
         if self._is_small():
             return candidates
-        return join_many_to_one(candidates, self.keys.toDF(on).distinct(), on, "left_semi")
+        keys = self.keys.toDF(on).distinct()
+        return join_many_to_one(candidates, keys, on, "left_semi", own_id(children))
 
     def _is_small(self) -> bool:
-        return fits_broadcast(self.keys.sparkSession, self.count, _KEY_BYTES)
+        return fits_broadcast(self.keys.sparkSession, self.count * _KEY_BYTES)
 
 
 def scope_children(children: DataFrame, on: str, parents: DataFrame, key: str = "id") -> DataFrame:

@@ -42,7 +42,7 @@ def normalize_json_comments(spark: SparkSession, source: Source) -> DataFrame:
     equals = objects.groupBy("normalized").agg(
         F.min("id").alias("first_id"), F.count("*").alias("equal_events")
     )
-    return join_many_to_one(objects, equals, "normalized")
+    return join_many_to_one(objects, equals, "normalized", row_id="id")
 
 
 def event_history_pages(

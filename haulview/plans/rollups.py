@@ -87,9 +87,9 @@ def loading_milestones(events: DataFrame) -> DataFrame:
 def transits(events: DataFrame) -> DataFrame:
     """Per ``request_id`` delivered since loading: ``delivered_at`` and ``transit_seconds``."""
     deliveries = events.where(F.col(STATUS) == DELIVERED)
-    after_loading = join_many_to_one(deliveries, loading_milestones(events), "request_id", "inner")
     return (
-        after_loading.where("created_at >= loaded_at")
+        join_many_to_one(deliveries, loading_milestones(events), "request_id", "inner", "id")
+        .where("created_at >= loaded_at")
         .groupBy("request_id")
         .agg(
             F.min("created_at").alias("delivered_at"),

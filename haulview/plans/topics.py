@@ -29,18 +29,11 @@ def request_own_fields(
 def request_vehicle_details(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's vehicle and trailer, and whether the vehicle is owned, affiliated or hired."""
     tables = open_source(spark, source)
-    with_vehicle = _requests_with(
-        tables,
-        keep("trailer_id"),
-        Lookup(tables["vehicles"], "vehicle_id", *dimensions.vehicle_fields(tables)),
-    )
-    described = with_vehicle.drop("trailer_id", *dimensions.OWNERSHIP_FLAGS).columns
-    return enrich(
-        with_vehicle,
-        keep(*described),
-        {"afiliacion_vehiculo": dimensions.affiliation()},
-        Lookup(tables["trailers"], "trailer_id", *dimensions.trailer_fields(tables)),
-    )
+    vehicle = Lookup(tables["vehicles"], "vehicle_id", *dimensions.vehicle_fields(tables))
+    trailer = Lookup(tables["trailers"], "trailer_id", *dimensions.trailer_fields(tables))
+    affiliation = dimensions.affiliation().alias("afiliacion_vehiculo")
+    described = _requests_with(tables, vehicle, trailer)
+    return described.select(KEY, *vehicle, affiliation, *trailer).drop(*dimensions.OWNERSHIP_FLAGS)
 
 
 def request_driver_details(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,7 +17,7 @@ def ownership_networks(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_source(spark, source)
     people = tables["people"]
     units = enrich(
-        stack(tables[kind].select("owner_id", "holder_id") for kind in ("vehicles", "trailers")),
+        stack(tables[kind] for kind in ("vehicles", "trailers")),
         Lookup(people, "owner_id", owner="id"),
         Lookup(people, "holder_id", holder="id"),
     )
@@ -43,7 +43,7 @@ def linked_request_groups(spark: SparkSession, source: Source) -> DataFrame:
         values = holders.groupBy(column).agg(
             F.min("request_id").alias("first"), F.count("*").alias("n")
         )
-        linked = join_many_to_one(holders, values.where("n > 1"), column, "inner")
+        linked = join_many_to_one(holders, values.where("n > 1"), column, "inner", "request_id")
         return linked.select("request_id", "first")
 
     return with_component_totals(

@@ -84,7 +84,8 @@ def status_path_variants(spark: SparkSession, source: Source) -> DataFrame:
         all_paths=group_sum("paths"),
         all_requests=group_sum(F.col("paths") * F.col("request_count")),
     )
-    return join_many_to_one(variants, frequencies, "request_count").selectExpr(
+    ranked = join_many_to_one(variants, frequencies, "request_count", row_id="status_path")
+    return ranked.selectExpr(
         "status_path",
         "request_count",
         "request_count / all_requests AS share",

@@ -1,16 +1,15 @@
 """Matching finished loadings with delivery confirmations as both arrive."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulview.functions.times import period_number
-from haulview.operators.profiling import frequent_values
+from haulview.operators.salting import HotKeys, find_hot_keys
 from haulview.plans.rollups import is_confirmed_delivery
 from haulview.plans.statuses import LOADING_FINISHED, STATUS
 from haulview.sources.files import Folder
@@ -21,8 +20,7 @@ from haulview.streaming.replay import Replay
 
 MAX_TRANSIT = timedelta(days=7)
 
-# A request with this share of one side's rows has them spread over this many join keys.
-HOT_SHARE = 0.01
+# A request that is hot on both sides has each of its rows kept this many times in the state.
 SALTS = 16
 
 DELIVERY_PAIRS = table_schema(
@@ -34,18 +32,17 @@ _HOT_REQUESTS_FILE = "hot_requests.json"
 
 @dataclass(frozen=True)
 class HotRequests:
-    """The ids of requests with very many loadings, and of those with very many deliveries."""
+    """The requests with very many loadings, and those with very many deliveries."""
 
-    loadings: Sequence[int] = ()
-    deliveries: Sequence[int] = ()
+    loadings: HotKeys = field(default_factory=HotKeys)
+    deliveries: HotKeys = field(default_factory=HotKeys)
 
 
 def find_hot_requests(events: DataFrame, deliveries: DataFrame) -> HotRequests:
-    """The hot requests in stored history. There can be at most ``1 / HOT_SHARE`` on each side."""
-    sides = {"loadings": _loadings(events), "deliveries": _arrivals(deliveries)}
-    ids = {name: rows.select("request_id") for name, rows in sides.items()}
-    hot = frequent_values(ids, HOT_SHARE).groupBy("link").agg(F.collect_list("key_value"))
-    return HotRequests(**dict(hot.collect()))
+    """The hot requests in stored history."""
+    sides = (_loadings(events), _arrivals(deliveries))
+    found = (find_hot_keys(rows, "request_id", salts=SALTS) for rows in sides)
+    return HotRequests(*(hot["request_id"] for hot in found))
 
 
 def match_deliveries(events: DataFrame, deliveries: DataFrame, hot: HotRequests) -> DataFrame:
@@ -59,14 +56,14 @@ def match_deliveries(events: DataFrame, deliveries: DataFrame, hot: HotRequests)
     loadings = (
         _loadings(events)
         .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("loading_salt", _one_salt("event_id", hot.loadings))
-        .withColumn("delivery_salt", _every_salt(hot.deliveries))
+        .withColumn("loading_salt", hot.loadings.one_salt("request_id", "event_id"))
+        .withColumn("delivery_salt", hot.deliveries.every_salt("request_id"))
     )
     arrivals = (
         _arrivals(deliveries)
         .withColumn("period", period_number("delivered_at", MAX_TRANSIT))
-        .withColumn("loading_salt", _every_salt(hot.loadings))
-        .withColumn("delivery_salt", _one_salt("delivery_id", hot.deliveries))
+        .withColumn("loading_salt", hot.loadings.every_salt("request_id"))
+        .withColumn("delivery_salt", hot.deliveries.one_salt("request_id", "delivery_id"))
     )
     pairs = loadings.join(arrivals, ["request_id", "period", "loading_salt", "delivery_salt"])
     transit = F.col("delivered_at") - F.col("loaded_at")
@@ -87,7 +84,8 @@ def start_delivery_matching(
     checkpoint = Folder(events.sparkSession, settings.checkpoint_dir)
     if not checkpoint.has(_HOT_REQUESTS_FILE):
         checkpoint.write_text(_HOT_REQUESTS_FILE, json.dumps(asdict(hot or HotRequests())))
-    hot = HotRequests(**json.loads(checkpoint.read_text(_HOT_REQUESTS_FILE)))
+    saved = json.loads(checkpoint.read_text(_HOT_REQUESTS_FILE))
+    hot = HotRequests(**{side: HotKeys(**keys) for side, keys in saved.items()})
     writer = match_deliveries(events, deliveries, hot).writeStream.format("parquet")
     return settings.start(events.sparkSession, writer.option("path", pairs_dir))
 
@@ -116,15 +114,3 @@ def _loadings(events: DataFrame) -> DataFrame:
 def _arrivals(deliveries: DataFrame) -> DataFrame:
     confirmed = deliveries.where(is_confirmed_delivery() & F.isnotnull("date_comply"))
     return confirmed.selectExpr("id AS delivery_id", "request_id", "date_comply AS delivered_at")
-
-
-def _salt_count(hot_ids: Sequence[int]) -> Column:
-    return F.when(F.col("request_id").isin(*hot_ids), SALTS).otherwise(1)
-
-
-def _one_salt(row_id: str, hot_ids: Sequence[int]) -> Column:
-    return F.pmod(F.hash(row_id), _salt_count(hot_ids))
-
-
-def _every_salt(hot_ids: Sequence[int]) -> Column:
-    return F.explode(F.sequence(F.lit(0), _salt_count(hot_ids) - 1))

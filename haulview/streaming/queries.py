@@ -1,5 +1,8 @@
 """Starting streaming queries."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,32 +16,48 @@ _STATE_DEFAULTS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a query saves its progress, and how often it runs a batch.
+    """Where a query saves its progress, how often it runs a batch, and how its state is divided.
 
     Without ``every``, it works through what has arrived and stops. Starting it again with the same
-    ``checkpoint_dir`` resumes after the last finished batch.
+    ``checkpoint_dir`` resumes after the last finished batch. ``state_partitions`` defaults to the
+    session's shuffle partitions and is fixed by the first start.
     """
 
     checkpoint_dir: str
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query. State settings that the session has made itself are respected."""
+        """Start a query. A state store that the session has chosen itself is respected."""
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
 
-        # A query copies the session's settings when it starts, so they can be taken back at once.
-        added = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        try:
-            for name in added:
-                spark.conf.set(name, _STATE_DEFAULTS[name])
-            return writer.option("checkpointLocation", self.checkpoint_dir).start()
-        finally:
-            for name in added:
+        with _STARTING:
+            wanted = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+            if self.state_partitions:
+                wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            # A query copies the session's settings when it starts, and keeps that copy.
+            with _session_settings(spark, wanted):
+                return writer.option("checkpointLocation", self.checkpoint_dir).start()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

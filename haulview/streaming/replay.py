@@ -16,6 +16,7 @@ from haulview.streaming.queries import StreamSettings
 MAX_BATCH_BYTES = 64 * 2**30
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 20_000_000
 
 
 class Inbox:
@@ -53,13 +54,24 @@ class Replay:
             raise FileExistsError(f"replaying into {self._folder.path} would deliver rows twice")
         self._deliveries = deliveries
         self._feeds: list[tuple[Inbox, list[DataFrame]]] = []
-        self.settings = StreamSettings(self._folder.child("checkpoint"))
+        self._row_count = 0
         self.output_dir = self._folder.child("result")
 
+    @property
+    def settings(self) -> StreamSettings:
+        """Settings with one state partition per core, or more if the tables call for it.
+
+        Spark never merges state partitions, and pays for each of them in every batch.
+        """
+        cores = self._folder.spark.sparkContext.defaultParallelism
+        partitions = max(cores, self._row_count // ROWS_PER_STATE_PARTITION)
+        return StreamSettings(self._folder.child("checkpoint"), state_partitions=partitions)
+
     def inbox(self, name: str, table: DataFrame, arrival: str) -> Inbox:
         """The inbox that will receive a table in the order of its non-null ``arrival`` column."""
         inbox = Inbox(self._folder.spark, self._folder.child(name), table.schema)
         self._feeds.append((inbox, self._portions(table, arrival)))
+        self._row_count += table.count()
         return inbox
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:

@@ -11,7 +11,7 @@ from haulview.operators.projection import conform_schema
 from haulview.operators.scoping import scope_children
 from haulview.operators.surrogate_ids import fill_surrogate_ids
 from haulview.sources.schemas import LONG, TEXT, table_schema
-from tests.support import NO_AUTO_BROADCAST, final_plan, settings, values_of
+from tests.support import NO_AUTO_BROADCAST, final_plan, settings, shuffle_partition_rows, values_of
 
 
 def test_conforming_picks_by_name_and_refuses_a_missing_column(spark):
@@ -50,6 +50,17 @@ def test_a_required_lookup_drops_null_and_unmatched_ids(spark):
     assert required_lookup(rows, Lookup(kinds, "kind", name="name")).collect() == [(1, 1, None)]
 
 
+@pytest.mark.parametrize("hot_id", ["7", "-1", "NULL"], ids=["matched", "unmatched", "null"])
+def test_a_hot_id_is_salted_without_changing_the_result(spark, hot_id):
+    rows = spark.range(9000).selectExpr("id", f"int(if(id % 2 = 0, {hot_id}, id % 999)) AS owner")
+    owners = Lookup(spark.range(900).selectExpr("id", "-id AS code"), "owner", keep("code"))
+    unsalted = sorted(enrich(rows, keep("id"), owners).collect())
+    with settings(spark, NO_AUTO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        salted = enrich(rows, keep("id"), owners)
+        assert sorted(salted.collect()) == unsalted
+        assert max(shuffle_partition_rows(salted)) < 0.2 * 9000
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     small_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -80,7 +91,7 @@ def test_a_catalog_is_broadcast_only_while_it_is_small(spark):
 )
 def test_counted_rows_respect_the_broadcast_limit(spark, limit, fits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        assert broadcasting.fits_broadcast(spark, row_count=1000, row_bytes=8) is fits
+        assert broadcasting.fits_broadcast(spark, 8000) is fits
 
 
 @pytest.mark.parametrize("join_settings", [{}, NO_AUTO_BROADCAST], ids=["broadcast", "shuffle"])

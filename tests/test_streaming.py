@@ -161,7 +161,9 @@ def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path, settings, i
 
     deliver_events(event(1, 1, 7, ago(days=7)))
     deliver_deliveries(delivery(1, 2, ago()))
-    catch_up(matching.HotRequests(loadings=[1], deliveries=[1, 2]))
+    hot = matching.find_hot_requests(events.received(), deliveries.received())
+    assert hot.loadings and hot.deliveries
+    catch_up(hot)
     deliver_events(event(2, 2, 7, ago()), event(3, 2, 7, ago(days=7, microseconds=1)))
     deliver_deliveries(delivery(2, 1, ago()), delivery(3, 1, ago(days=7, microseconds=1)))
     catch_up()
