@@ -69,5 +69,11 @@ def event_history(record: Column, order: Sequence[ColumnOrName]) -> Column:
     return json_text(ordered_values(record, order))
 
 
+def joined_histories(history: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
+    """Non-empty JSON arrays joined into one, in the given order, without parsing them."""
+    elements = F.substring(history, 2, F.char_length(history) - 2)
+    return F.concat(F.lit("["), ordered_list(elements, order, ","), F.lit("]"))
+
+
 def _only(value: ColumnOrName, where: Column | None) -> ColumnOrName:
     return value if where is None else F.when(where, as_column(value))

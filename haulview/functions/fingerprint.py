@@ -4,21 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from haulview.functions.columns import quoted
 
+_DIGEST_LENGTH = 64
 
-def encoded_row(columns: Sequence[str]) -> Column:
-    """Scalar columns as one text that is equal for two rows exactly when all values are equal.
+
+def encoded_row(columns: StructType) -> Column:
+    """Scalar columns as one short text that is equal for two rows exactly when all values are.
 
     It is a JSON array of the values as text. Quoting keeps characters from sliding into a
-    neighbouring column unnoticed, and no value can be mistaken for a null.
+    neighbouring column unnoticed, and no value can be mistaken for a null. A text that is not
+    shorter than its SHA-256 digest enters as that digest, so long histories are never copied.
     """
-    texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
-    return F.expr(f"to_json(array({texts}))")
+
+    def as_text(column: StructField) -> str:
+        name = quoted(column.name)
+        if isinstance(column.dataType, StringType):
+            return f"if(octet_length({name}) < {_DIGEST_LENGTH}, {name}, sha2({name}, 256))"
+        return f"CAST({name} AS STRING)"
+
+    return F.expr(f"to_json(array({', '.join(map(as_text, columns))}))")
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: StructType) -> Column:
     """The MD5 digest of ``encoded_row``, as 32 lower-case hex digits."""
     return F.md5(encoded_row(columns))
 

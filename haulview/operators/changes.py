@@ -95,7 +95,7 @@ def live_rows(stored: DataFrame) -> DataFrame:
 def fingerprinted(extract: DataFrame, layout: TargetLayout) -> DataFrame:
     """The layout's business columns in their declared types, and their ``row_hash``."""
     conformed = conform_schema(extract, layout.columns)
-    return conformed.withColumn(ROW_HASH, row_hash(layout.columns.names))
+    return conformed.withColumn(ROW_HASH, row_hash(layout.columns))
 
 
 def rows_in_reach(

@@ -1,33 +1,22 @@
 """Window functions for groups of any size.
 
-A plain window sorts each group in one task. ``scan_groups`` gives the same results, but first cuts
-every large group into segments of consecutive rows:
-
-1. Cut points are chosen from a bounded sample, as a range partitioner does. They only decide where
-   work is divided and have no influence on any result.
-2. Each segment is scanned by itself. A group of ordinary size is one segment.
-3. The segments of large groups are also reduced to one row each. Scanning these few rows tells
-   every segment what came before it.
+A plain window sorts each group in one task. ``scan_groups`` gives the same results, but cuts large
+groups into segments and scans each segment by itself. The segments of those groups are also reduced
+to one row each, and scanning these few rows tells every segment what came before it.
 
 With no keys the whole table is one group, which gives a global rank without a single-task sort.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from haulview.functions.aggregates import latest_value
 from haulview.functions.columns import ColumnOrName, as_column
-from haulview.functions.json_text import json_text, parse_json_text
-
-SEGMENTS_PER_PARTITION = 4
-MAX_SEGMENTS = 16_384
-SAMPLES_PER_SEGMENT = 20
+from haulview.operators.segments import SEGMENT, Segments
 
 _BEFORE_ROW = (Window.unboundedPreceding, -1)
 _THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -108,25 +97,21 @@ def scan_groups(
     ``order`` must have no ties within a group. The rows are read several times, two of them right
     away to find the cut points, so pass a table scan or materialized rows.
     """
-    # Groups are told apart by a hash. Two groups with the same hash would merely share cut points.
-    group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("_group"), *order)
-    cuts = _cut_points(rows, place)
-    if not cuts:
+    segments = Segments.find(rows, keys, order)
+    if not segments:
         return rows.withColumns(_scanned(measures, Window.partitionBy(*keys).orderBy(*order)))
 
-    is_split = group.isin(*sorted({cut["_group"] for cut in cuts}))
-    segmented = _with_segments(rows, is_split, place, cuts)
-    segment_window = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    within = segmented.withColumns(_scanned(measures, segment_window))
-    carried = _carried_into_segments(segmented.where(is_split), keys, group, order, measures)
+    numbered = segments.number(rows)
+    segment_window = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
+    within = numbered.withColumns(_scanned(measures, segment_window))
+    carried = _carried_into_segments(numbered, segments, keys, order, measures)
 
     # There are at most two segments per cut point, so this broadcast does not grow with the data.
     same_group = [F.col(key).eqNullSafe(F.col("_carried")[key]) for key in keys]
-    same_segment = F.col("_segment") == F.col("_carried._segment")
+    same_segment = F.col(SEGMENT) == F.col("_carried")[SEGMENT]
     joined = within.join(F.broadcast(carried), [same_segment, *same_group], "left")
     completed = {name: _completed(name, measure) for name, measure in measures.items()}
-    return joined.withColumns(completed).drop("_segment", "_carried")
+    return joined.withColumns(completed).drop(SEGMENT, "_carried")
 
 
 def newest_first(rows: DataFrame, time: str, key: str) -> DataFrame:
@@ -148,22 +133,23 @@ def _scanned(measures: dict[str, Measure], window: WindowSpec) -> dict[str, Colu
 
 
 def _carried_into_segments(
-    split_rows: DataFrame,
+    numbered: DataFrame,
+    segments: Segments,
     keys: Sequence[str],
-    group: Column,
     order: Sequence[str],
     measures: dict[str, Measure],
 ) -> DataFrame:
     """For each segment, every measure over the earlier segments or over its whole group."""
-    summaries = split_rows.groupBy(*keys, "_segment").agg(
-        F.max(group).alias("_group"),
+    split_rows = numbered.where(segments.is_split())
+    summaries = split_rows.groupBy(*keys, SEGMENT).agg(
+        F.max(segments.group()).alias("_group"),
         *(measure.fold.reduce(measure.value, order).alias(n) for n, measure in measures.items()),
     )
     across = {
         name: Measure(F.col(name), m.fold, m.frame if m.frame == _WHOLE_GROUP else _BEFORE_ROW)
         for name, m in measures.items()
     }
-    by_segment = Window.partitionBy("_group", *keys).orderBy("_segment")
+    by_segment = Window.partitionBy("_group", *keys).orderBy(SEGMENT)
     carried = summaries.withColumns(_scanned(across, by_segment))
     return carried.select(F.struct("*").alias("_carried"))
 
@@ -173,36 +159,3 @@ def _completed(name: str, measure: Measure) -> Column:
     if measure.frame == _WHOLE_GROUP:
         return F.coalesce(carried, within)
     return measure.fold.combine(carried, within)
-
-
-def _cut_points(rows: DataFrame, place: Column) -> list[dict]:
-    """The places at which large groups are cut, in ascending order and as JSON values."""
-    places = rows.select(place.alias("_place"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_SEGMENT * min(SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
-    sample = places.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(2 * wanted)
-    ordered = sample.agg(F.sort_array(F.collect_list("_place")).alias("_places"))
-
-    def is_cut(candidate: Column, index: Column) -> Column:
-        one_segment_back = F.get("_places", index - SAMPLES_PER_SEGMENT)
-        same_group = one_segment_back["_group"] == candidate["_group"]
-        return (index % SAMPLES_PER_SEGMENT == 0) & same_group
-
-    (cuts,) = ordered.select(json_text(F.filter("_places", is_cut))).first()
-    return json.loads(cuts)
-
-
-def _with_segments(rows: DataFrame, is_split: Column, place: Column, cuts: list[dict]) -> DataFrame:
-    """Add ``_segment``: the number of cuts at or before a row of a split group, else null.
-
-    This is a binary search with one projection per step, each holding just the cuts that its step
-    can probe. A loop in a higher-order function would be shorter, but is not compiled.
-    """
-    cuts_type = ArrayType(rows.select(place).schema[0].dataType)
-    segment = F.col("_segment")
-    rows = rows.withColumn("_segment", F.when(is_split, 0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        probes = parse_json_text(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type)
-        passed = F.when(F.get(probes, segment) <= place, 1).otherwise(0)
-        rows = rows.withColumn("_segment", 2 * segment + passed)
-    return rows

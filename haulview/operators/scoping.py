@@ -32,13 +32,17 @@ class KeyScope:
         extents = parents.agg(*(F.struct(F.count(c), F.min(c), F.max(c)) for c in columns)).first()
         return [cls(parents.select(c), *extent) for c, extent in zip(columns, extents, strict=True)]
 
+    def in_range(self, children: DataFrame, on: str) -> DataFrame:
+        """The children within the range of the ids. This filter is applied by the scan itself."""
+        return children.where(F.col(on).between(self.low, self.high))
+
     def prefilter(self, children: DataFrame, on: str) -> DataFrame:
         """Drop what can be dropped without a shuffle. Some rows out of scope may remain.
 
         This is enough before an aggregate of fixed size: it combines rows before its shuffle, which
         is cheaper than shuffling them to filter them.
         """
-        in_range = children.where(F.col(on).between(self.low, self.high))
+        in_range = self.in_range(children, on)
         if not self._is_small():
             return in_range
         return in_range.join(F.broadcast(self.keys.toDF(on)), on, "left_semi")

@@ -8,16 +8,19 @@ from haulview.functions.aggregates import (
     conditional_counts,
     distinct_list,
     event_history,
+    joined_histories,
     last_activity,
     latest_value,
     ordered_list,
 )
 from haulview.functions.times import elapsed
-from haulview.operators.joins import Decode, enrich, join_many_to_one, required_lookup
+from haulview.operators.joins import Decode, enrich, join_many_to_one, keep, required_lookup
 from haulview.operators.preference import prefer_active, prefer_complete
 from haulview.operators.projection import project_columns
+from haulview.operators.scoping import KeyScope
+from haulview.operators.segments import SEGMENT, Segments
 from haulview.plans.schema import EVENT_RECORD
-from haulview.plans.statuses import DELIVERED, LOADING_FINISHED, OLD_STATUS, STATUS
+from haulview.plans.statuses import DELIVERED, EVENT_ORDER, LOADING_FINISHED, OLD_STATUS, STATUS
 
 TRAIL_SEPARATOR = " -> "
 LIST_SEPARATOR = ", "
@@ -26,7 +29,7 @@ LIST_SEPARATOR = ", "
 DECODED_ORDER = ("fecha_hora", "evento_id")
 
 
-def decode_events(events: DataFrame, statuses: DataFrame) -> DataFrame:
+def decode_events(events: DataFrame, statuses: DataFrame, *also_keep: str) -> DataFrame:
     """Events under their published names, with both ends of each transition named.
 
     No event is lost: a first event has no earlier status, and an unknown status has no name.
@@ -37,7 +40,8 @@ def decode_events(events: DataFrame, statuses: DataFrame) -> DataFrame:
         {"evento_id": "id", "request_id": "request_id", "fecha_hora": "created_at"},
         Decode(statuses, OLD_STATUS, estado_anterior="name"),
         Decode(statuses, STATUS, estado_actual="name", status_known="id"),
-        {"comentario": "comment", "is_genesis": F.isnull(OLD_STATUS), STATUS: STATUS},
+        {"comentario": "comment", "is_genesis": F.isnull(OLD_STATUS)},
+        keep(STATUS, *also_keep),
     )
     return decoded.withColumn("status_known", F.isnotnull("status_known"))
 
@@ -57,24 +61,39 @@ def is_confirmed_delivery() -> Column:
     return F.col("accomplished") & ~F.col("annulled")
 
 
-def event_summaries(events: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per ``request_id``: trail, latest status, loading milestone and JSON history.
+def event_summaries(events: DataFrame, statuses: DataFrame, requests: KeyScope) -> DataFrame:
+    """Per ``request_id`` in scope: trail, latest status, loading milestone and JSON history.
 
-    One pass over the log yields all of them, and Spark drops those that a caller does not select.
-    The trail and the latest status see known statuses only; the others see every event.
+    One aggregate yields all of them, and Spark drops those that a caller does not select. The trail
+    and the latest status see known statuses only; the others see every event.
+
+    A request with a large share of the events is sorted and rendered in segments by many tasks.
+    Only the finished pieces of text meet in one task, as they must to become one value.
     """
+    segments = Segments.find(requests.in_range(events, "request_id"), ["request_id"], EVENT_ORDER)
+    events = requests.restrict(events, "request_id")
     known = F.col("status_known")
-    return (
-        decode_events(events, statuses)
-        .groupBy("request_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            ordered_list("estado_actual", DECODED_ORDER, TRAIL_SEPARATOR).alias("novedad"),
-            latest_value("estado_actual", DECODED_ORDER, known).alias("ultimo_estado_novedad"),
-            last_activity("fecha_hora", known).alias("fecha_novedad"),
-            loading_finished_at("fecha_hora").alias("fecha_fin_cargue"),
-            event_history(event_record(), DECODED_ORDER).alias("eventos_detalle"),
-        )
+    summary = [
+        F.count("*").alias("event_count"),
+        ordered_list("estado_actual", DECODED_ORDER, TRAIL_SEPARATOR).alias("novedad"),
+        latest_value("estado_actual", DECODED_ORDER, known).alias("ultimo_estado_novedad"),
+        last_activity("fecha_hora", known).alias("fecha_novedad"),
+        loading_finished_at("fecha_hora").alias("fecha_fin_cargue"),
+        event_history(event_record(), DECODED_ORDER).alias("eventos_detalle"),
+    ]
+    if not segments:
+        return decode_events(events, statuses).groupBy("request_id").agg(*summary)
+
+    decoded = decode_events(segments.number(events), statuses, SEGMENT)
+    pieces = decoded.groupBy("request_id", SEGMENT).agg(*summary)
+    any_known = F.isnotnull("fecha_novedad")
+    return pieces.groupBy("request_id").agg(
+        F.sum("event_count").alias("event_count"),
+        ordered_list("novedad", [SEGMENT], TRAIL_SEPARATOR).alias("novedad"),
+        latest_value("ultimo_estado_novedad", [SEGMENT], any_known).alias("ultimo_estado_novedad"),
+        last_activity("fecha_novedad").alias("fecha_novedad"),
+        last_activity("fecha_fin_cargue").alias("fecha_fin_cargue"),
+        joined_histories("eventos_detalle", [SEGMENT]).alias("eventos_detalle"),
     )
 
 

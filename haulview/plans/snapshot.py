@@ -24,7 +24,6 @@ def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
     joined, so the work follows the number of requests asked for and not the size of the history.
     """
     request_scope, booking_scope = KeyScope.measure(requests, "id", "booking_id")
-    events = request_scope.restrict(tables["status_events"], "request_id")
 
     def children(name: str) -> DataFrame:
         return request_scope.prefilter(tables[name], "request_id")
@@ -38,7 +37,7 @@ def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
         rollups.chosen_filings(children("consecutive_ministries")),
         rollups.delivery_summaries(children("comply_destinations")),
         rollups.chosen_settlements(children("liquidations")),
-        rollups.event_summaries(events, tables["requeststatuses"]),
+        rollups.event_summaries(tables["status_events"], tables["requeststatuses"], request_scope),
     )
     wide = joined.selectExpr("*", *(f"{name}.*" for name in growing))
     derived = {

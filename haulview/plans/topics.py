@@ -10,7 +10,7 @@ from haulview import defaults
 from haulview.functions.times import TimeWindow
 from haulview.operators.joins import Decode, Field, Lookup, attach_rollups, enrich, keep
 from haulview.operators.projection import project_columns
-from haulview.operators.scoping import scope_children, scope_through
+from haulview.operators.scoping import KeyScope, scope_through
 from haulview.plans import dimensions, rollups
 from haulview.plans.schema import KEY, SNAPSHOT
 from haulview.sources.tables import Source, Tables, open_source
@@ -168,5 +168,6 @@ def _with_rollup(requests: DataFrame, rollup: DataFrame) -> DataFrame:
 
 def _window_event_summaries(tables: Tables, window: TimeWindow) -> DataFrame:
     requests = window.filter(tables["requests"], "created_at")
-    events = scope_children(tables["status_events"], "request_id", requests)
-    return _with_rollup(requests, rollups.event_summaries(events, tables["requeststatuses"]))
+    (scope,) = KeyScope.measure(requests, "id")
+    summaries = rollups.event_summaries(tables["status_events"], tables["requeststatuses"], scope)
+    return _with_rollup(requests, summaries)

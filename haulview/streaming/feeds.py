@@ -44,7 +44,7 @@ def start_change_feed(rows: DataFrame, feed_dir: str, settings: StreamSettings)
 
     The state holds a 32-byte digest of each row and not the row itself.
     """
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(encoded_row(rows.columns), 256)))
+    digested = rows.withColumn("_digest", F.unhex(F.sha2(encoded_row(rows.schema), 256)))
     first_sightings = digested.dropDuplicates(["_digest"]).drop("_digest")
     writer = first_sightings.writeStream.format("parquet").option("path", feed_dir)
     return settings.start(rows.sparkSession, writer)

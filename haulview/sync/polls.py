@@ -97,7 +97,7 @@ def quarantine_invalid_rows(
 
 
 def _fingerprints(polls: DataFrame, *columns: str) -> DataFrame:
-    hashed = polls.select(*POLL_KEY, *columns, row_hash(REQUESTS.names).alias(ROW_HASH)).distinct()
+    hashed = polls.select(*POLL_KEY, *columns, row_hash(REQUESTS).alias(ROW_HASH)).distinct()
     return hashed.withColumn("changed", F.col(ROW_HASH) != F.lag(ROW_HASH).over(successive_polls()))
 
 

@@ -1,5 +1,6 @@
 """Scalar functions, aggregates, fingerprints and JSON."""
 
+import hashlib
 import json
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -37,7 +38,7 @@ JSON_VALUES = st.recursive(
 
 
 def hashes(rows):
-    return values_of(rows.select(row_hash(rows.columns)))
+    return values_of(rows.select(row_hash(rows.schema)))
 
 
 def test_a_name_needs_its_first_part_and_keeps_its_space(spark):
@@ -149,6 +150,12 @@ def test_fingerprints_tell_apart_what_naive_joining_confuses(spark):
     assert len(set(hashes(spark.createDataFrame(pairs, "a string, b string")))) == len(pairs)
 
 
+def test_a_long_text_counts_to_its_last_character_and_differs_from_its_digest(spark):
+    long_text = "x" * 100_000
+    texts = [long_text, long_text + " ", hashlib.sha256(long_text.encode()).hexdigest()]
+    assert len(set(hashes(spark.createDataFrame(zip(texts), "text string")))) == 3
+
+
 def test_fingerprints_ignore_the_session_zone(spark):
     rows = spark.createDataFrame([(datetime(2026, 3, 8, 2, 30),)], "at timestamp_ntz")
     with support.settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

@@ -140,6 +140,23 @@ def test_the_plan_for_large_tables_gives_the_same_rows(spark, awkward_folder):
     assert_same_rows(rows, assembled_from_topics(awkward_folder))
 
 
+def test_a_history_built_in_segments_equals_the_statements(spark, tmp_path):
+    """The request's last segments hold unknown statuses only, and many events share a time."""
+    tables = four_requests()
+    tables["status_events"] += [
+        {
+            "id": 100 + n,
+            "request_id": 2001,
+            "requeststatus_id": 99 if n % 50 < 10 else (1, 7, 10, None)[n % 4],
+            "created_at": ago(minutes=n % 50),
+            "comment": f"[{n}] 🚚",
+        }
+        for n in range(3000)
+    ]
+    folder = write_source(tmp_path, **tables)
+    assert_same_rows(rows_of(request_snapshot(spark, folder)), assembled_from_topics(folder))
+
+
 def test_a_source_that_lost_a_column_fails_the_job(spark, tmp_path):
     path = f"{write_source(tmp_path, **four_requests())}/requests.parquet"
     pq.write_table(pq.read_table(path).drop_columns("freight"), path)
