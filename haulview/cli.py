@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from haulview import defaults
 from haulview.audits.target import release_verification, with_target
@@ -15,24 +16,31 @@ from haulview.functions.json_text import LOSSLESS_JSON
 from haulview.functions.times import TimeWindow
 from haulview.plans.snapshot import write_report
 from haulview.session import build_session
-from haulview.sources.schemas import STATUS_EVENTS
+from haulview.sources.schemas import DELIVERIES, REQUEST_POLLS, REQUESTS, STATUS_EVENTS
 from haulview.sources.tables import open_source
+from haulview.streaming import feeds, matching, traffic
 from haulview.streaming.queries import StreamSettings
 from haulview.streaming.refresh import start_refresh
 from haulview.streaming.replay import Inbox
 from haulview.sync.backfill import SLICE_LENGTH, backfill
 from haulview.sync.database import copy_requests, publish_wide_rows
+from haulview.sync.layouts import POLLED_ROWS, REQUEST_ROWS
 from haulview.sync.polls import quarantine_invalid_rows
-from haulview.sync.wide import SyncSettings, sync_requests, wide_target
+from haulview.sync.schedule import sync_polls
+from haulview.sync.targets import ParquetTarget
+from haulview.sync.wide import LIVE_VIEW, SyncSettings, sync_requests, wide_target
 
 Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], int | None]
+Command = Callable[[SparkSession, Options], StreamingQuery | int | None]
 
 _OPTIONS = {
     "source": {"required": True, "help": "folder with the source tables"},
-    "target": {"required": True, "help": "folder of the wide target"},
+    "target": {"required": True, "help": "folder of the table to keep current"},
     "output": {"required": True, "help": "folder to write; it must not exist"},
     "events": {"required": True, "help": "folder in which event files arrive"},
+    "polls": {"required": True, "help": "folder in which polls arrive"},
+    "deliveries": {"required": True, "help": "folder in which delivery confirmations arrive"},
+    "view": {"default": LIVE_VIEW, "help": "SCHEMA.NAME of a lasting view of the live rows"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "run-log": {"required": True, "help": "folder of the run log"},
     "start": {"required": True, "type": datetime.fromisoformat, "help": "first time included"},
@@ -53,12 +61,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulview").setLevel(logging.INFO)
-    return options.command(build_session(), options) or 0
+    outcome = options.command(build_session(), options)
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+        return 0
+    return outcome or 0
 
 
 def _sync(spark: SparkSession, options: Options) -> None:
     """Run one cycle into the wide target."""
-    settings = SyncSettings(options.source, options.target, options.clock, options.window_days)
+    settings = SyncSettings(
+        options.source, options.target, options.clock, options.window_days, options.view
+    )
     sync_requests(spark, settings)
 
 
@@ -75,16 +89,57 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     backfill(options.source, target, span, length, options.clock, redo=options.redo)
 
 
-def _refresh(spark: SparkSession, options: Options) -> None:
+def _sync_polls(spark: SparkSession, options: Options) -> None:
+    """Run one cycle per archived poll that a plain copy of the requests has not seen yet."""
+    polls = open_source(spark, options.source)["request_polls"]
+    sync_polls(polls, ParquetTarget(spark, options.target, REQUEST_ROWS), options.window_days)
+
+
+def _stream_refresh(spark: SparkSession, options: Options) -> StreamingQuery:
     """Rebuild the wide rows of requests as their events arrive."""
+    events, target = Inbox(spark, options.events, STATUS_EVENTS), wide_target(spark, options.target)
+    return start_refresh(events, options.source, target, _progress(options), options.window_days)
+
+
+def _stream_upsert(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep each request as its latest poll shows it."""
+    polls = Inbox(spark, options.polls, REQUEST_POLLS).stream()
+    target = ParquetTarget(spark, options.target, POLLED_ROWS)
+    return feeds.start_upsert(polls, target, _progress(options))
+
+
+def _stream_changes(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Append each distinct state of a polled request once."""
+    states = Inbox(spark, options.polls, REQUESTS).stream()
+    return feeds.start_change_feed(states, options.target, _progress(options))
+
+
+def _stream_counts(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep the number of events per status and 15-minute period."""
+    events = Inbox(spark, options.events, STATUS_EVENTS).stream()
+    table = traffic.status_counts_table(spark, options.target)
+    return traffic.start_status_counts(events, table, _progress(options))
+
+
+def _stream_open(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Keep the latest event of every unfinished request."""
+    events = Inbox(spark, options.events, STATUS_EVENTS).stream()
+    table = traffic.open_requests_table(spark, options.target)
+    return traffic.start_open_requests(events, table, _progress(options))
+
+
+def _stream_pairs(spark: SparkSession, options: Options) -> StreamingQuery:
+    """Append each finished loading with each of its deliveries once."""
+    events = Inbox(spark, options.events, STATUS_EVENTS)
+    deliveries = Inbox(spark, options.deliveries, DELIVERIES)
+    hot = matching.find_hot_requests(events.received(), deliveries.received())
+    streams = (events.stream(), deliveries.stream())
+    return matching.start_delivery_matching(*streams, options.target, _progress(options), hot)
+
+
+def _progress(options: Options) -> StreamSettings:
     every = timedelta(seconds=options.every_seconds) if options.every_seconds else None
-    start_refresh(
-        Inbox(spark, options.events, STATUS_EVENTS),
-        options.source,
-        wide_target(spark, options.target),
-        StreamSettings(options.checkpoint, every),
-        options.window_days,
-    ).awaitTermination()
+    return StreamSettings(options.checkpoint, every)
 
 
 def _verify(spark: SparkSession, options: Options) -> int:
@@ -125,11 +180,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     times = ("clock", "window-days")
-    add("sync", _sync, "source", "target", *times)
+    add("sync", _sync, "source", "target", "view", *times)
     add("sync-database", _sync_database, "run-log", "plain", *times)
     add("backfill", _backfill, "source", "target", "start", "end", "slice-days", "redo", "clock")
-    stream = ("events", "checkpoint", "every-seconds")
-    add("refresh", _refresh, "source", "target", *stream, "window-days")
+    add("sync-polls", _sync_polls, "source", "target", "window-days")
+    stream = ("target", "checkpoint", "every-seconds")
+    add("stream-refresh", _stream_refresh, "events", "source", *stream, "window-days")
+    add("stream-upsert", _stream_upsert, "polls", *stream)
+    add("stream-changes", _stream_changes, "polls", *stream)
+    add("stream-counts", _stream_counts, "events", *stream)
+    add("stream-open", _stream_open, "events", *stream)
+    add("stream-pairs", _stream_pairs, "events", "deliveries", *stream)
     add("verify", _verify, "source", "target", "output", *times)
     add("report", _report, "source", "output", *times)
     add("quarantine", _quarantine, "source", "output")

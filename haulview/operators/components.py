@@ -4,7 +4,8 @@ Each pass spreads the edges evenly over tasks. A task merges the nodes that its
 into one representative, chosen by a random priority. Nodes seen by several tasks tie those tasks'
 representatives together, and these ties are the smaller graph of the next pass. Random priorities
 shrink even a long chain by a constant factor, so the number of passes is logarithmic (Bögeholz,
-Brand and Todor, "In-database connected component analysis", 2020).
+Brand and Todor, "In-database connected component analysis", 2020). The first pass always uses the
+whole cluster. The last is the one in which the ties, by count, fit into a single task.
 """
 
 import itertools
@@ -31,18 +32,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     spark = edges.sparkSession
     with Workspace(spark) as workspace:
-        edges = edges.toDF("a", "b").where("a <> b")
+        edges = edges.toDF("a", "b")
         least_tasks = spark.sparkContext.defaultParallelism
         layers = []
         for seed in itertools.count():
-            edges = workspace.materialize(edges)
+            edges = workspace.materialize(edges.where("a <> b").distinct())
             tasks = max(least_tasks, math.ceil(edges.count() / edges_per_task))
             merged = workspace.materialize(_contract(edges, tasks, seed))
             layers.append(merged.select("node", "component"))
             if tasks == 1:
                 break
-            ties = merged.selectExpr("explode(representatives) AS a", "component AS b")
-            edges, least_tasks = ties.where("a <> b").distinct(), 1
+            edges = merged.selectExpr("explode(representatives) AS a", "component AS b")
+            least_tasks = 1
 
         labels = layers.pop()
         for layer in reversed(layers):

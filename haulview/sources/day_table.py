@@ -57,6 +57,11 @@ class DayTable:
         self._rows = Folder(spark, f"{path}/rows")
         self._staged = Folder(spark, f"{path}/staged")
 
+    @property
+    def sql_name(self) -> str:
+        """How Spark SQL refers to the table's files."""
+        return f"parquet.{quoted(self._rows.path)}"
+
     def create(self) -> None:
         """Create the table unless it exists."""
         self._rows.create()
@@ -72,6 +77,10 @@ class DayTable:
         dates = ", ".join(["NULL", *(_date_literal(d) for d in days if d is not None)])
         return F.expr(f"{day} IN ({dates}) OR ({day} IS NULL AND {None in days})")
 
+    def has_rows(self) -> bool:
+        """Whether any day has a partition."""
+        return any(name.startswith(f"{self.day_column}=") for name in self._rows.names())
+
     def has_any(self, days: Collection[Day]) -> bool:
         """Whether one of the days has a partition already."""
         values = (day or "__HIVE_DEFAULT_PARTITION__" for day in days)

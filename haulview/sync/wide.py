@@ -28,21 +28,22 @@ _BOOKKEEPING = (WIDE_ROWS.synced_at, DELETED_AT, WIDE_ROWS.surrogate_id, ROW_HAS
 
 @dataclass(frozen=True)
 class SyncSettings:
-    """What one cycle works on. Nothing has a default, so a missing setting fails at once."""
+    """What one cycle works on. A missing setting fails at once, before anything is read."""
 
     source: Source
     target_dir: str
     clock: datetime
     window_days: int
+    view_name: str = LIVE_VIEW
 
     def __post_init__(self) -> None:
         if missing := [name for name, value in vars(self).items() if value in (None, "")]:
             raise ValueError(f"missing settings: {', '.join(missing)}")
 
 
-def wide_target(spark: SparkSession, target_dir: str) -> ParquetTarget:
-    """The 123-column target in a folder, published as the view ``live_requests``."""
-    return ParquetTarget(spark, target_dir, WIDE_ROWS, LIVE_VIEW)
+def wide_target(spark: SparkSession, target_dir: str, view_name: str = LIVE_VIEW) -> ParquetTarget:
+    """The 123-column target in a folder, with a view of its live rows."""
+    return ParquetTarget(spark, target_dir, WIDE_ROWS, view_name)
 
 
 def sync_wide_rows(
@@ -63,7 +64,7 @@ def sync_requests(
     spark: SparkSession, settings: SyncSettings, outcomes_dir: str | None = None
 ) -> Run:
     """Run one cycle into the wide Parquet target, creating that target if it is missing."""
-    target = wide_target(spark, settings.target_dir)
+    target = wide_target(spark, settings.target_dir, settings.view_name)
     return sync_wide_rows(
         settings.source, target, settings.clock, settings.window_days, outcomes_dir
     )

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from haulview.cli import main
-from haulview.sync.wide import wide_target
+from haulview.sources.tables import open_source
 from tests.scenario import four_requests
-from tests.support import write_source
+from tests.support import ago, write_source
 
 CLOCK = "--clock=2026-01-15T12:00"
 
@@ -19,10 +19,11 @@ def source(spark, tmp_path):
 
 def test_sync_backfill_and_verify(spark, source, tmp_path):
     target = f"--target={tmp_path / 'target'}"
-    assert main(["sync", source, target, CLOCK, "--window-days=2"]) == 0
-    assert wide_target(spark, tmp_path / "target").live().count() == 2
+    assert main(["sync", source, target, CLOCK, "--window-days=2", "--view=default.wide"]) == 0
+    other_session = spark.newSession()
+    assert other_session.table("default.wide").count() == 2
     assert main(["backfill", source, target, CLOCK, "--start=2026-01-10", "--end=2026-01-13"]) == 0
-    assert wide_target(spark, tmp_path / "target").live().count() == 4
+    assert other_session.table("default.wide").count() == 4
 
     assert main(["verify", source, target, CLOCK, f"--output={tmp_path / 'fresh'}"]) == 0
     an_hour_later = "--clock=2026-01-15T13:00"
@@ -37,6 +38,31 @@ def test_an_export_uses_the_given_clock_and_window(source, tmp_path):
     assert json.loads(line)["novedad"] == "Creado -> Fin de Cargue"
 
 
+@pytest.mark.parametrize(
+    ("command", "inboxes", "rows_in", "row_count"),
+    [
+        ("stream-upsert", ["polls"], "rows", 4),
+        ("stream-changes", ["polls"], "", 4),
+        ("stream-counts", ["events"], "rows", 7),
+        ("stream-open", ["events"], "rows", 4),
+        ("stream-pairs", ["events", "deliveries"], "", 2),
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, tmp_path, command, inboxes, rows_in, row_count):
+    scenario = four_requests()
+    polls = [row | {"polled_at": ago(hours=h)} for row in scenario["requests"] for h in (0, 1)]
+    tables = open_source(spark, write_source(tmp_path / "source", **scenario, request_polls=polls))
+    fed_by = {
+        "polls": "request_polls", "events": "status_events", "deliveries": "comply_destinations"
+    }
+    for inbox in inboxes:
+        tables[fed_by[inbox]].write.parquet(str(tmp_path / inbox))
+
+    folders = [f"--{name}={tmp_path / name}" for name in (*inboxes, "target", "checkpoint")]
+    assert main([command, *folders]) == 0
+    assert spark.read.parquet(str(tmp_path / "target" / rows_in)).count() == row_count
+
+
 def test_a_missing_option_stops_the_command(capsys):
     with pytest.raises(SystemExit):
         main(["sync", "--source=tables"])
