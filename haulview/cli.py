@@ -25,8 +25,8 @@ from haulview.streaming.replay import Inbox
 from haulview.sync.backfill import SLICE_LENGTH, backfill
 from haulview.sync.database import copy_requests, publish_wide_rows
 from haulview.sync.layouts import POLLED_ROWS, REQUEST_ROWS
-from haulview.sync.polls import quarantine_invalid_rows
-from haulview.sync.schedule import sync_polls
+from haulview.sync.polls import poll_times, quarantine_invalid_rows
+from haulview.sync.schedule import due_turns, sync_polls
 from haulview.sync.targets import ParquetTarget
 from haulview.sync.wide import LIVE_VIEW, SyncSettings, sync_requests, wide_target
 
@@ -89,10 +89,12 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     backfill(options.source, target, span, length, options.clock, redo=options.redo)
 
 
-def _sync_polls(spark: SparkSession, options: Options) -> None:
-    """Run one cycle per archived poll that a plain copy of the requests has not seen yet."""
+def _sync_polls(spark: SparkSession, options: Options) -> int:
+    """Run one cycle per unseen poll, and exit with status 1 if the latest is still not in."""
     polls = open_source(spark, options.source)["request_polls"]
-    sync_polls(polls, ParquetTarget(spark, options.target, REQUEST_ROWS), options.window_days)
+    target = ParquetTarget(spark, options.target, REQUEST_ROWS)
+    sync_polls(polls, target, options.window_days)
+    return 1 if due_turns(target, poll_times(polls)) else 0
 
 
 def _stream_refresh(spark: SparkSession, options: Options) -> StreamingQuery:

@@ -42,7 +42,7 @@ def normalize_json(text: ColumnOrName) -> Column:
 
     Members are sorted, the last of a repeated name counts, and numbers compare by value. Spark's
     own ``parse_json`` cannot do this: it accepts trailing text, rejects repeated names and spells
-    ``1`` and ``1e0`` differently. Values nested deeper than Python's recursion limit give null.
+    ``1`` and ``1e0`` differently. Values nested many thousands of levels deep give null.
     """
     return F.pandas_udf(_normalize_batch, StringType())(text)
 
@@ -70,14 +70,31 @@ def _refuse(word: str) -> NoReturn:
 
 
 def _spell(value: object) -> str:
-    if isinstance(value, dict):
-        members = [f"{_spell(name)}:{_spell(value[name])}" for name in sorted(value)]
-        return "{" + ",".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_spell(item) for item in value]) + "]"
+    """A parsed value as text. A stack stands in for recursion, which deep nesting would exhaust."""
+    pieces, pending = [], [_token(value)]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, str):
+            pieces.append(item)
+        else:
+            pending.extend(reversed(_unfolded(item)))
+    return "".join(pieces)
+
+
+def _unfolded(container: dict | list) -> list[str | dict | list]:
+    """One level of a container: finished text, and the inner containers still to be spelled."""
+    if isinstance(container, dict):
+        brackets, members = "{}", [(f"{_token(n)}:", container[n]) for n in sorted(container)]
+    else:
+        brackets, members = "[]", [("", item) for item in container]
+    tokens = [token for label, member in members for token in (",", label, _token(member))]
+    return [brackets[0], *tokens[1:], brackets[1]]
+
+
+def _token(value: object) -> str | dict | list:
     if isinstance(value, decimal.Decimal):
         return _spell_number(value)
-    return json.dumps(value, ensure_ascii=False)
+    return value if isinstance(value, dict | list) else json.dumps(value, ensure_ascii=False)
 
 
 def _spell_number(number: decimal.Decimal) -> str:

@@ -34,6 +34,11 @@ def successive_polls() -> WindowSpec:
     return Window.partitionBy("id").orderBy("polled_at")
 
 
+def poll_times(polls: DataFrame) -> list[datetime]:
+    """The time of every poll: one per turn of the schedule."""
+    return [turn for (turn,) in polls.select("polled_at").distinct().collect()]
+
+
 def poll_at(polls: DataFrame, polled_at: datetime) -> DataFrame:
     """The requests of one poll, each once."""
     return polls.where(F.col("polled_at") == local_time(polled_at)).drop("polled_at").distinct()

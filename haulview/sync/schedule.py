@@ -13,7 +13,7 @@ from haulview.sources.scratch import output_folder
 from haulview.sources.tables import Source, open_source
 from haulview.sync.cycle import run_cycle
 from haulview.sync.layouts import REQUEST_ROWS
-from haulview.sync.polls import poll_at
+from haulview.sync.polls import poll_at, poll_times
 from haulview.sync.runs import COUNTS, Run
 from haulview.sync.targets import ParquetTarget, Target
 
@@ -63,8 +63,7 @@ def sync_polls(
     def extract(window: TimeWindow) -> DataFrame:
         return window.filter(poll_at(polls, window.end), "created_at")
 
-    turns = [turn for (turn,) in polls.select("polled_at").distinct().collect()]
-    return run_due_cycles(target, turns, extract, window_days, stop_on_error)
+    return run_due_cycles(target, poll_times(polls), extract, window_days, stop_on_error)
 
 
 def scheduled_sync(

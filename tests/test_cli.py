@@ -63,6 +63,16 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, command, inboxes, rows_i
     assert spark.read.parquet(str(tmp_path / "target" / rows_in)).count() == row_count
 
 
+def test_syncing_polls_fails_until_the_latest_is_in(spark, tmp_path):
+    def status_with(*ids):
+        polls = [{"id": n, "created_at": ago(days=1), "polled_at": ago()} for n in ids]
+        folder = write_source(tmp_path / "source", request_polls=polls)
+        return main(["sync-polls", f"--source={folder}", f"--target={tmp_path / 'target'}"])
+
+    assert status_with(1, None) == 1
+    assert status_with(1, 2) == 0
+
+
 def test_a_missing_option_stops_the_command(capsys):
     with pytest.raises(SystemExit):
         main(["sync", "--source=tables"])

@@ -187,6 +187,10 @@ def test_canonical_json(text, expected):
     assert canonical_json(text) == expected
 
 
+def test_deeply_nested_json_is_still_json():
+    assert canonical_json('{"a": [' * 1500 + "]}" * 1500) == '{"a":[' * 1500 + "]}" * 1500
+
+
 @settings(database=None, deadline=None)
 @given(JSON_VALUES)
 def test_canonical_json_keeps_the_value_and_forgets_the_spelling(value):
