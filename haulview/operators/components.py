@@ -69,7 +69,7 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Per ``node``: its ``representatives`` in all tasks, and the least as ``component``."""
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     # Ranges over both columns keep an ordinary node's edges together and split those of a hub.
-    blocks = both_ways.repartitionByRange(tasks, "a", "b")
+    blocks = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
     merged = blocks.mapInArrow(partial(_merge_block, seed), "node long, representative long")
     seen = merged.groupBy("node").agg(F.collect_set("representative").alias("representatives"))
     return seen.withColumn("component", F.array_min("representatives"))

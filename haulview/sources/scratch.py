@@ -7,24 +7,26 @@ any executor, and later steps read only the columns they need from it.
 from __future__ import annotations
 
 import itertools
-import re
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulview.session import session_settings
 from haulview.sources.files import OwnFolder
 
+# Once rows are stored, the shuffles that led to them are of no more use. Without this setting
+# their files would fill the executors' disks until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder, or else a folder in its warehouse if that is shared."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulview-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/haulview-scratch"
 
 
 def output_folder(spark: SparkSession, path: str | None, label: str) -> str:
@@ -34,7 +36,7 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and return them as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    _write(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,12 +60,21 @@ class Workspace:
     def __exit__(self, *exception: object) -> None:
         self._folder.remove()
 
+    def new_path(self) -> str:
+        """A path that does not exist yet, and is removed with the workspace."""
+        return self._folder.child(f"table-{next(self._numbers)}")
+
     def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once. The result is valid inside the ``with`` block only.
 
         It belongs to the workspace's session even if ``rows`` is a batch of a streaming query,
         whose own session may have adaptive execution turned off.
         """
-        path = self._folder.child(f"table-{next(self._numbers)}")
-        rows.write.partitionBy(*partition_by).parquet(path)
+        path = self.new_path()
+        _write(rows, path, *partition_by)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
+
+
+def _write(rows: DataFrame, path: str, *partition_by: str) -> None:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path)

@@ -1,14 +1,14 @@
 """Starting streaming queries."""
 
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from haulview.session import session_settings
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
@@ -44,20 +44,5 @@ class StreamSettings:
             if self.state_partitions:
                 wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
             # A query copies the session's settings when it starts, and keeps that copy.
-            with _session_settings(spark, wanted):
+            with session_settings(spark, wanted):
                 return writer.option("checkpointLocation", self.checkpoint_dir).start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

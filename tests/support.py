@@ -110,8 +110,8 @@ def shuffle_partition_rows(result: DataFrame) -> list[int]:
 def run_sql(folder: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in (*FACT_SCHEMAS, *STACKS):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         cursor = connection.execute(statement)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row, strict=True)) for row in cursor.fetchall()]
