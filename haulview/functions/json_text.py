@@ -2,9 +2,9 @@
 
 import decimal
 import json
-from typing import NoReturn
+import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -21,6 +21,22 @@ LOSSLESS_JSON = {
 # Numbers with more digits than this before or after the point are written with an exponent.
 _PLAIN_DIGITS = 40
 
+_TOKEN = re.compile(
+    r'''(?P<string>"(?:[^"\\]++|\\.)*+")
+    | (?P<minus>-?) (?P<whole>0|[1-9][0-9]*) (?:\.(?P<fraction>[0-9]+))?
+      (?:[eE](?P<exponent>[+-]?[0-9]+))?
+    | true | false | null
+    | (?P<sign>[][{}:,])
+    | (?P<stray>[^ \t\r\n])''',
+    re.VERBOSE,
+)
+
+# What a container may hold, with "s" for a string and "v" for any other value.
+_CONTAINER = re.compile(r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}")
+
+# Finished text, or a list of pieces that are still to be joined.
+_Piece = str | list
+
 
 def json_text(value: ColumnOrName) -> Column:
     """A struct or an array as compact JSON, with null members and microseconds kept."""
@@ -42,64 +58,75 @@ def normalize_json(text: ColumnOrName) -> Column:
 
     Members are sorted, the last of a repeated name counts, and numbers compare by value. Spark's
     own ``parse_json`` cannot do this: it accepts trailing text, rejects repeated names and spells
-    ``1`` and ``1e0`` differently. Values nested many thousands of levels deep give null.
+    ``1`` and ``1e0`` differently. Neither the depth of a value nor the size of a number is limited.
     """
-    return F.pandas_udf(_normalize_batch, StringType())(text)
+    return F.arrow_udf(_normalize_batch, StringType())(text)
 
 
 @shipped_with_tasks
-def _normalize_batch(texts: pd.Series) -> pd.Series:
-    spellings = {text: canonical_json(text) for text in texts.dropna().unique()}
-    return texts.map(spellings.get)
+def _normalize_batch(batch: pa.Array) -> pa.Array:
+    texts = batch.to_pylist()
+    spellings = {text: canonical_json(text) for text in set(texts) - {None}}
+    return pa.array(map(spellings.get, texts), pa.string())
 
 
 def canonical_json(text: str) -> str | None:
     """The spelling that ``normalize_json`` gives to one text."""
     try:
-        value = json.loads(
-            text, parse_int=decimal.Decimal, parse_float=decimal.Decimal, parse_constant=_refuse
-        )
-        # Half of a surrogate pair has no UTF-8 form, so it stays an escape.
-        return _spell(value).encode("utf-8", "backslashreplace").decode("utf-8")
-    except (ValueError, ArithmeticError, RecursionError):
+        pending = [_parse(text)]
+    except json.JSONDecodeError:
         return None
-
-
-def _refuse(word: str) -> NoReturn:
-    raise ValueError(f"{word} is not JSON")
-
-
-def _spell(value: object) -> str:
-    """A parsed value as text. A stack stands in for recursion, which deep nesting would exhaust."""
-    pieces, pending = [], [_token(value)]
+    finished = []
     while pending:
-        item = pending.pop()
-        if isinstance(item, str):
-            pieces.append(item)
+        if isinstance(piece := pending.pop(), str):
+            finished.append(piece)
         else:
-            pending.extend(reversed(_unfolded(item)))
-    return "".join(pieces)
-
-
-def _unfolded(container: dict | list) -> list[str | dict | list]:
-    """One level of a container: finished text, and the inner containers still to be spelled."""
-    if isinstance(container, dict):
-        brackets, members = "{}", [(f"{_token(n)}:", container[n]) for n in sorted(container)]
-    else:
-        brackets, members = "[]", [("", item) for item in container]
-    tokens = [token for label, member in members for token in (",", label, _token(member))]
-    return [brackets[0], *tokens[1:], brackets[1]]
-
-
-def _token(value: object) -> str | dict | list:
-    if isinstance(value, decimal.Decimal):
-        return _spell_number(value)
-    return value if isinstance(value, dict | list) else json.dumps(value, ensure_ascii=False)
-
-
-def _spell_number(number: decimal.Decimal) -> str:
-    if number.is_zero():
+            pending.extend(reversed(piece))
+    # Half of a surrogate pair has no UTF-8 form, so it stays an escape.
+    return "".join(finished).encode("utf-8", "backslashreplace").decode("utf-8")
+
+
+def _parse(text: str) -> _Piece:
+    """The pieces of the one value in a text. A stack of open containers stands in for recursion."""
+    containers: list[list[tuple[str, _Piece]]] = [[]]
+    for token in _TOKEN.finditer(text):
+        if token["sign"] in ("[", "{"):
+            containers.append([])
+        containers[-1].append(_spelled(token))
+        if token["sign"] in ("]", "}"):
+            kinds, pieces = zip(*containers.pop(), strict=True)
+            if not _CONTAINER.fullmatch("".join(kinds)):
+                raise json.JSONDecodeError("malformed array or object", text, token.start())
+            containers[-1].append(("v", _sorted_members(pieces) if kinds[0] == "{" else [*pieces]))
+    match containers:
+        case [[("s" | "v", value)]]:
+            return value
+    raise json.JSONDecodeError("expected exactly one value", text, len(text))
+
+
+def _spelled(token: re.Match) -> tuple[str, str]:
+    """A token's kind and its one spelling."""
+    if token["stray"]:
+        raise json.JSONDecodeError("unexpected character", token.string, token.start())
+    if token["string"]:
+        return "s", json.dumps(json.loads(token[0]), ensure_ascii=False)
+    if token["whole"]:
+        return "v", _spell_number(*token.group("minus", "whole", "fraction", "exponent"))
+    return token["sign"] or "v", token[0]
+
+
+def _sorted_members(pieces: tuple[_Piece, ...]) -> _Piece:
+    members = dict(zip(pieces[1:-1:4], pieces[3::4], strict=True))
+    listed = [piece for name in sorted(members) for piece in (",", name, ":", members[name])]
+    return ["{", *listed[1:], "}"]
+
+
+def _spell_number(minus: str, whole: str, fraction: str | None, exponent: str | None) -> str:
+    digits = (whole + (fraction or "")).lstrip("0")
+    if not digits:
         return "0"
-    exact = decimal.Context(prec=decimal.MAX_PREC, Emin=decimal.MIN_EMIN, Emax=decimal.MAX_EMAX)
-    number = number.normalize(exact)
-    return format(number, "f" if abs(number.adjusted()) < _PLAIN_DIGITS else "e")
+    # Unlike int(), a decimal reads an exponent of any length.
+    exact = decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX)
+    power = exact.add(decimal.Decimal(exponent or 0), len(digits) - len(fraction or "") - 1)
+    spelled = minus + f"{digits[0]}.{digits[1:]}".rstrip("0").rstrip(".") + f"e{power:+f}"
+    return f"{decimal.Decimal(spelled):f}" if -_PLAIN_DIGITS < power < _PLAIN_DIGITS else spelled

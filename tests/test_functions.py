@@ -15,6 +15,7 @@ from haulview.functions.columns import classify, compose_name
 from haulview.functions.fingerprint import row_hash
 from haulview.functions.json_text import canonical_json
 from haulview.functions.times import TimeWindow, local_time
+from haulview.plans.event_log import normalize_json_comments
 from haulview.plans.schema import SNAPSHOT
 from haulview.sources.schemas import DATE, FLAG, INT, LONG, MONEY, TEXT, TIME
 from tests import support
@@ -197,3 +198,39 @@ def test_canonical_json_keeps_the_value_and_forgets_the_spelling(value):
     spelled = canonical_json(json.dumps(value, ensure_ascii=False))
     assert json.loads(spelled) == value
     assert canonical_json(json.dumps(value, indent=2, sort_keys=True)) == spelled
+
+
+@settings(database=None, deadline=None, max_examples=2000)
+@given(st.lists(st.sampled_from([*'[]{}:, -.e01\\"', '"a"', '"a":', "null"]), max_size=9))
+def test_exactly_the_valid_texts_are_json(parts):
+    text = "".join(parts)
+    try:
+        value = json.loads(text, parse_float=Decimal)
+    except json.JSONDecodeError:
+        assert canonical_json(text) is None
+    else:
+        assert json.loads(canonical_json(text), parse_float=Decimal) == value
+
+
+def test_no_valid_object_is_lost_to_its_depth_its_numbers_or_its_neighbour(spark, tmp_path):
+    deep, nines = '{"a":' * 30_000 + "1" + "}" * 30_000, "9" * 5000
+    comments = [
+        deep,
+        '{"b":1e9999999999999999999}',
+        '{"b":10.0E+9999999999999999998}',
+        f'{{"b":-0.50e-{nines}}}',
+        '{"a":1}\0x',
+        '{"a":1}',
+        '{"a":2}',
+        '{"a":2}\0x',
+    ]
+    events = [{"id": n, "comment": comment} for n, comment in enumerate(comments)]
+    found = normalize_json_comments(spark, support.write_source(tmp_path, status_events=events))
+    assert sorted(found.collect()) == [
+        (0, deep, 0, 1),
+        (1, '{"b":1e+9999999999999999999}', 1, 2),
+        (2, '{"b":1e+9999999999999999999}', 1, 2),
+        (3, f'{{"b":-5e-1{"0" * 5000}}}', 3, 1),
+        (5, '{"a":1}', 5, 1),
+        (6, '{"a":2}', 6, 1),
+    ]
