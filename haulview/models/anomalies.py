@@ -15,8 +15,8 @@ from haulview.reports.lanes import requests_on_lanes
 from haulview.sources.scratch import materialize
 from haulview.sources.tables import Source, open_source
 
-# A lane needs this many trips before its own median and spread are trusted.
-MIN_LANE_TRIPS = 5
+# The quartiles of the whole network count as this many trips on each lane.
+NETWORK_TRIPS = 2
 
 # Transition frequencies of the whole network count as this many observations on each lane.
 NETWORK_WEIGHT = 20
@@ -78,27 +78,35 @@ def unusual_trip_detection(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.drop("_order")
 
 
-def _with_deviations(trips: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Add ``<amount>_deviation``: its logarithm's distance from the lane's median, in robust units.
+def lane_norms(trips: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per ``lane``: ``<amount>_quartiles``, the quartiles of each amount's logarithm.
 
-    A lane with too few trips is measured against the whole network.
+    They are the lane's own, drawn towards those of the whole network: the further, the fewer trips
+    the lane has.
     """
     quartiles = {name: F.percentile_approx(F.log(name), [0.25, 0.5, 0.75]) for name in amounts}
     of_network = trips.agg(*(column.alias(name) for name, column in quartiles.items())).first()
-    norms = trips.groupBy("lane").agg(
-        *(
-            F.when(F.count(F.log(name)) >= MIN_LANE_TRIPS, of_lane)
-            .otherwise(F.lit(of_network[name]))
-            .alias(f"{name}_quartiles")
-            for name, of_lane in quartiles.items()
+
+    def blended(name: str) -> Column:
+        own_trips = F.count(F.log(name))
+        parts = (
+            (own_trips * quartiles[name][index] + NETWORK_TRIPS * network)
+            / (own_trips + NETWORK_TRIPS)
+            for index, network in enumerate(of_network[name] or [0.0] * 3)
         )
-    )
+        return F.array(*parts).alias(f"{name}_quartiles")
+
+    return trips.groupBy("lane").agg(*map(blended, amounts))
+
+
+def _with_deviations(trips: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_deviation``: its logarithm's distance from the norm, in robust units."""
 
     def deviation(name: str) -> Column:
         low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
         return (F.log(name) - median) / F.greatest((high - low) / _NORMAL_IQR, F.lit(MIN_SPREAD))
 
-    compared = join_many_to_one(trips, norms, "lane", row_id="request_id")
+    compared = join_many_to_one(trips, lane_norms(trips, amounts), "lane", row_id="request_id")
     return compared.withColumns({f"{name}_deviation": deviation(name) for name in amounts})
 
 

@@ -8,7 +8,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from haulview.models.anomalies import unusual_trip_detection
+from haulview.models.anomalies import NETWORK_TRIPS, lane_norms, unusual_trip_detection
 from haulview.models.predictions import (
     estimate_freight_price,
     predict_cancellation,
@@ -178,3 +178,12 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark, tmp_path):
     reasons = {row.request_id: row.reason for row in flagged}
     assert reasons == {1: "timing", 2: "path", 3: "settlement", 4: "settlement"}
     assert {row.trip_rank for row in flagged} == {1, 2, 3, 4}
+
+
+def test_one_formula_gives_the_norm_of_a_lane_of_any_size(spark):
+    sizes = {"one": 1, "four": 4, "five": 5}
+    small = [(lane, math.exp(7)) for lane, trips in sizes.items() for _ in range(trips)]
+    trips = spark.createDataFrame(small + [("main", math.exp(1))] * 90, "lane string, hours double")
+    norms = dict(lane_norms(trips, ["hours"]).collect())
+    for lane, own in sizes.items():
+        assert norms[lane] == pytest.approx([(7 * own + NETWORK_TRIPS) / (own + NETWORK_TRIPS)] * 3)
