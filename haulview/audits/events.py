@@ -17,6 +17,7 @@ from haulview.operators.preference import best_per_key
 from haulview.operators.projection import project_columns, stack
 from haulview.plans.rollups import decode_events, event_record
 from haulview.plans.statuses import EVENT_ORDER, OLD_STATUS, STATUS
+from haulview.sources.scratch import materialize
 from haulview.sources.tables import Source, open_source
 
 CANDIDATE_WINDOW_DAYS = (1, 3, 7, 14, 30)
@@ -53,10 +54,11 @@ def event_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     late if one with a later time had arrived before it.
     """
     events = open_source(spark, source)["status_events"].where(F.isnotnull("request_id"))
+    narrow = materialize(events.drop("comment"))
 
-    by_time = scan_groups(events, ["request_id"], EVENT_ORDER, before=previous(F.struct(STATUS)))
+    by_time = scan_groups(narrow, ["request_id"], EVENT_ORDER, before=previous(F.struct(STATUS)))
     breaks_chain = F.isnotnull("before") & differs(OLD_STATUS, f"before.{STATUS}")
-    by_arrival = scan_groups(events, ["request_id"], ["id"], newest=earlier_max("created_at"))
+    by_arrival = scan_groups(narrow, ["request_id"], ["id"], newest=earlier_max("created_at"))
     is_late = F.col("created_at") < F.col("newest")
     equal_events = events.groupBy(*events.drop("id").columns).count()
 

@@ -7,18 +7,17 @@ from haulview import defaults
 from haulview.functions.aggregates import conditional_counts, total
 from haulview.functions.times import TimeWindow
 from haulview.operators.joins import attach_rollups
-from haulview.operators.profiling import children_per_parent, frequent_values, join_loss
+from haulview.operators.profiling import (
+    children_per_parent,
+    frequent_values,
+    join_loss,
+    stack_labelled,
+)
 from haulview.operators.projection import stack
 from haulview.operators.scoping import KeyScope
 from haulview.plans.statuses import OLD_STATUS
-from haulview.sources.tables import Source, open_source, source_column
-
-REQUEST_CHILDREN = (
-    "status_events",
-    "consecutive_ministries",
-    "comply_destinations",
-    "liquidations",
-)
+from haulview.sources.schemas import REQUEST_CHILDREN
+from haulview.sources.tables import Source, open_source, requests_in, source_column
 
 # Columns that hold ids, and the table that each points to.
 LINKS = {
@@ -82,7 +81,8 @@ def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.00
     With the default, every id with 1 percent of the rows is reported and none below 0.5 percent.
     """
     tables = open_source(spark, source)
-    return frequent_values({link: source_column(tables, link) for link in SKEW_PRONE}, min_share)
+    columns = {link: source_column(tables, link) for link in SKEW_PRONE}
+    return frequent_values(stack_labelled(columns, "link", "value"), min_share)
 
 
 def source_viability_gate(
@@ -90,7 +90,7 @@ def source_viability_gate(
 ) -> DataFrame:
     """One row on the window's child counts and gaps, to review before publishing a dataset."""
     tables = open_source(spark, source)
-    requests = window.filter(tables["requests"], "created_at")
+    requests = requests_in(tables, window)
     request_scope, booking_scope = KeyScope.measure(requests, "id", "booking_id")
 
     events = request_scope.prefilter(tables["status_events"], "request_id").groupBy("request_id")

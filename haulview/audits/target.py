@@ -1,7 +1,6 @@
 """Audits of a sync target against its source: counts, freshness and drift."""
 
 import logging
-from collections import ChainMap
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from haulview.operators.profiling import with_every_label
 from haulview.operators.projection import stack
 from haulview.sources.schemas import REQUESTS
 from haulview.sources.scratch import output_folder, write_table
-from haulview.sources.tables import Source, Tables, open_source
+from haulview.sources.tables import Overlay, Source, Tables, open_source, requests_in
 from haulview.sync.polls import successive_polls
 from haulview.sync.targets import Target
 
@@ -35,7 +34,7 @@ def with_target(tables: Tables, target: Target) -> Tables:
     layout = target.layout
     roles = {layout.key: "id", layout.created_at: "created_at", layout.synced_at: "synced_at"}
     stored = target.read().drop(layout.surrogate_id).withColumnsRenamed(roles)
-    return ChainMap({"stored_requests": stored, "sync_runs": target.run_log.read()}, tables)
+    return Overlay(tables, stored_requests=stored, sync_runs=target.run_log.read())
 
 
 def release_verification(
@@ -52,12 +51,12 @@ def release_verification(
     It passes if the window's counts agree, no key is stored twice and the target is fresh.
     """
     tables = open_source(spark, source)
-    in_window = TimeWindow.trailing(clock, window_days).contains("created_at")
+    window = TimeWindow.trailing(clock, window_days)
     marks = stack(
         [
-            tables["requests"].where(in_window).selectExpr("id", "true AS in_source"),
+            requests_in(tables, window).selectExpr("id", "true AS in_source"),
             tables["stored_requests"]
-            .withColumn("in_target", in_window & is_live())
+            .withColumn("in_target", window.contains("created_at") & is_live())
             .selectExpr("id", "in_target", "true AS stored", "synced_at"),
         ]
     )

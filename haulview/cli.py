@@ -16,33 +16,45 @@ from haulview.functions.json_text import LOSSLESS_JSON
 from haulview.functions.times import TimeWindow
 from haulview.plans.snapshot import write_report
 from haulview.session import build_session
+from haulview.sources.jdbc import Database, JdbcTables
 from haulview.sources.schemas import DELIVERIES, REQUEST_POLLS, REQUESTS, STATUS_EVENTS
-from haulview.sources.tables import open_source
+from haulview.sources.tables import Tables, open_source
 from haulview.streaming import feeds, matching, traffic
 from haulview.streaming.queries import StreamSettings
 from haulview.streaming.refresh import start_refresh
 from haulview.streaming.replay import Inbox
 from haulview.sync.backfill import SLICE_LENGTH, backfill
-from haulview.sync.database import copy_requests, publish_wide_rows
-from haulview.sync.layouts import POLLED_ROWS, REQUEST_ROWS
+from haulview.sync.database import (
+    SOURCE_SETTINGS,
+    TARGET_SETTINGS,
+    WIDE_TABLE,
+    DatabaseTarget,
+    copy_requests,
+    publish_wide_rows,
+)
+from haulview.sync.layouts import POLLED_ROWS, REQUEST_ROWS, WIDE_ROWS
 from haulview.sync.polls import poll_times, quarantine_invalid_rows
 from haulview.sync.schedule import due_turns, sync_polls
-from haulview.sync.targets import ParquetTarget
-from haulview.sync.wide import LIVE_VIEW, SyncSettings, sync_requests, wide_target
+from haulview.sync.targets import ParquetTarget, Target
+from haulview.sync.wide import LIVE_VIEW, sync_wide_rows, wide_target
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], StreamingQuery | int | None]
 
+# In place of a folder, this stands for the database named by SOURCE_DB_* or TARGET_DB_*.
+DATABASE = "database"
+
 _OPTIONS = {
-    "source": {"required": True, "help": "folder with the source tables"},
-    "target": {"required": True, "help": "folder of the table to keep current"},
+    "source": {"required": True, "help": f"folder with the source tables, or '{DATABASE}'"},
+    "target": {"required": True, "help": f"folder to keep current, or a wide '{DATABASE}'"},
+    "history": {"help": "source tables to find the busiest requests in (default: the inboxes)"},
     "output": {"required": True, "help": "folder to write; it must not exist"},
     "events": {"required": True, "help": "folder in which event files arrive"},
     "polls": {"required": True, "help": "folder in which polls arrive"},
     "deliveries": {"required": True, "help": "folder in which delivery confirmations arrive"},
-    "view": {"default": LIVE_VIEW, "help": "SCHEMA.NAME of a lasting view of the live rows"},
+    "view": {"default": LIVE_VIEW, "help": "[SCHEMA.]NAME of the view of a folder's live rows"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
-    "run-log": {"required": True, "help": "folder of the run log"},
+    "run-log": {"help": "folder of the run log; required if the target is a database"},
     "start": {"required": True, "type": datetime.fromisoformat, "help": "first time included"},
     "end": {"required": True, "type": datetime.fromisoformat, "help": "first time excluded"},
     "clock": {"type": datetime.fromisoformat, "help": "local time to work with (default: now)"},
@@ -68,30 +80,47 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return outcome or 0
 
 
+def _source(spark: SparkSession, source: str) -> Tables:
+    if source == DATABASE:
+        return JdbcTables(spark, Database.from_settings(os.environ, SOURCE_SETTINGS))
+    return open_source(spark, source)
+
+
+def _wide_target(spark: SparkSession, options: Options) -> Target:
+    if options.target == DATABASE:
+        destination = Database.from_settings(os.environ, TARGET_SETTINGS)
+        return DatabaseTarget(spark, destination, WIDE_TABLE, WIDE_ROWS, _run_log(options))
+    return wide_target(spark, options.target, options.view)
+
+
+def _run_log(options: Options) -> str:
+    if not options.run_log:
+        raise ValueError("missing option: a database target needs --run-log")
+    return options.run_log
+
+
 def _sync(spark: SparkSession, options: Options) -> None:
     """Run one cycle into the wide target."""
-    settings = SyncSettings(
-        options.source, options.target, options.clock, options.window_days, options.view
-    )
-    sync_requests(spark, settings)
+    source, target = _source(spark, options.source), _wide_target(spark, options)
+    sync_wide_rows(source, target, options.clock, options.window_days)
 
 
 def _sync_database(spark: SparkSession, options: Options) -> None:
     """Run one cycle between the databases named by SOURCE_DB_* and TARGET_DB_*."""
     cycle = copy_requests if options.plain else publish_wide_rows
-    cycle(spark, os.environ, options.clock, options.window_days, options.run_log)
+    cycle(spark, os.environ, options.clock, options.window_days, _run_log(options))
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load past requests into the wide target, resuming after the finished slices."""
     span, length = TimeWindow(options.start, options.end), timedelta(days=options.slice_days)
-    target = wide_target(spark, options.target)
-    backfill(options.source, target, span, length, options.clock, redo=options.redo)
+    source, target = _source(spark, options.source), _wide_target(spark, options)
+    backfill(source, target, span, length, options.clock, redo=options.redo)
 
 
 def _sync_polls(spark: SparkSession, options: Options) -> int:
     """Run one cycle per unseen poll, and exit with status 1 if the latest is still not in."""
-    polls = open_source(spark, options.source)["request_polls"]
+    polls = _source(spark, options.source)["request_polls"]
     target = ParquetTarget(spark, options.target, REQUEST_ROWS)
     sync_polls(polls, target, options.window_days)
     return 1 if due_turns(target, poll_times(polls)) else 0
@@ -99,8 +128,9 @@ def _sync_polls(spark: SparkSession, options: Options) -> int:
 
 def _stream_refresh(spark: SparkSession, options: Options) -> StreamingQuery:
     """Rebuild the wide rows of requests as their events arrive."""
-    events, target = Inbox(spark, options.events, STATUS_EVENTS), wide_target(spark, options.target)
-    return start_refresh(events, options.source, target, _progress(options), options.window_days)
+    source, target = _source(spark, options.source), _wide_target(spark, options)
+    events = Inbox(spark, options.events, STATUS_EVENTS)
+    return start_refresh(events, source, target, _progress(options), options.window_days)
 
 
 def _stream_upsert(spark: SparkSession, options: Options) -> StreamingQuery:
@@ -134,7 +164,9 @@ def _stream_pairs(spark: SparkSession, options: Options) -> StreamingQuery:
     """Append each finished loading with each of its deliveries once."""
     events = Inbox(spark, options.events, STATUS_EVENTS)
     deliveries = Inbox(spark, options.deliveries, DELIVERIES)
-    hot = matching.find_hot_requests(events.received(), deliveries.received())
+    known = {"status_events": events.received(), "comply_destinations": deliveries.received()}
+    history = _source(spark, options.history) if options.history else known
+    hot = matching.find_hot_requests(history["status_events"], history["comply_destinations"])
     streams = (events.stream(), deliveries.stream())
     return matching.start_delivery_matching(*streams, options.target, _progress(options), hot)
 
@@ -146,27 +178,27 @@ def _progress(options: Options) -> StreamSettings:
 
 def _verify(spark: SparkSession, options: Options) -> int:
     """Check the wide target against the source, and exit with status 1 if it fails."""
-    tables = with_target(open_source(spark, options.source), wide_target(spark, options.target))
+    tables = with_target(_source(spark, options.source), _wide_target(spark, options))
     result = release_verification(spark, tables, options.output, options.clock, options.window_days)
     return 0 if result.first().passed else 1
 
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Write the analysts' report: recent and future-dated wide rows, newest first."""
-    write_report(spark, options.source, options.output, options.clock, options.window_days)
+    source = _source(spark, options.source)
+    write_report(spark, source, options.output, options.clock, options.window_days)
 
 
 def _quarantine(spark: SparkSession, options: Options) -> None:
     """Sort polled rows into accepted and quarantined ones."""
-    quarantine_invalid_rows(spark, options.source, options.output)
+    quarantine_invalid_rows(spark, _source(spark, options.source), options.output)
 
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the result of an extract, audit, report or model."""
     start = options.clock - timedelta(days=options.history_days)
-    result = compute_export(
-        spark, options.job, options.source, options.clock, options.window_days, start
-    )
+    source = _source(spark, options.source)
+    result = compute_export(spark, options.job, source, options.clock, options.window_days, start)
     result.write.format(options.format).options(**LOSSLESS_JSON).save(options.output)
 
 
@@ -182,18 +214,20 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     times = ("clock", "window-days")
-    add("sync", _sync, "source", "target", "view", *times)
+    wide = ("source", "target", "view", "run-log")
+    add("sync", _sync, *wide, *times)
     add("sync-database", _sync_database, "run-log", "plain", *times)
-    add("backfill", _backfill, "source", "target", "start", "end", "slice-days", "redo", "clock")
+    add("backfill", _backfill, *wide, "start", "end", "slice-days", "redo", "clock")
     add("sync-polls", _sync_polls, "source", "target", "window-days")
-    stream = ("target", "checkpoint", "every-seconds")
-    add("stream-refresh", _stream_refresh, "events", "source", *stream, "window-days")
+    progress = ("checkpoint", "every-seconds")
+    stream = ("target", *progress)
+    add("stream-refresh", _stream_refresh, "events", *wide, *progress, "window-days")
     add("stream-upsert", _stream_upsert, "polls", *stream)
     add("stream-changes", _stream_changes, "polls", *stream)
     add("stream-counts", _stream_counts, "events", *stream)
     add("stream-open", _stream_open, "events", *stream)
-    add("stream-pairs", _stream_pairs, "events", "deliveries", *stream)
-    add("verify", _verify, "source", "target", "output", *times)
+    add("stream-pairs", _stream_pairs, "events", "deliveries", "history", *stream)
+    add("verify", _verify, "source", "target", "run-log", "output", *times).set_defaults(view=None)
     add("report", _report, "source", "output", *times)
     add("quarantine", _quarantine, "source", "output")
     export = add("export", _export, "source", "output", "format", "history-days", *times)

@@ -50,7 +50,8 @@ class TargetLayout:
 
     ``key`` identifies a row and ``created_at`` places it in sync windows. A row whose ``version``
     is older than the stored one is never written. Breaking one of the ``rules`` is reported but
-    does not stop a sync. ``sort_by`` and ``point_lookups`` name what readers filter on.
+    does not stop a sync. ``sort_by`` and ``point_lookups`` name what readers filter on, and
+    ``json_columns`` hold JSON text.
     """
 
     columns: T.StructType
@@ -62,6 +63,7 @@ class TargetLayout:
     rules: Mapping[str, MaxLength | NotNull] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     point_lookups: tuple[str, ...] = ()
+    json_columns: tuple[str, ...] = ()
 
     @property
     def constraints(self) -> Constraints:

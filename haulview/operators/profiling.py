@@ -74,13 +74,13 @@ def join_loss(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     )
 
 
-def frequent_values(columns: Mapping[str, DataFrame], min_share: float) -> DataFrame:
-    """Per single-column table, the non-null values estimated to hold ``min_share`` of its rows.
+def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
+    """Per ``link``, each non-null ``value`` that is estimated to hold ``min_share`` of its rows.
 
     Returns ``link, key_value, estimated_rows, filled_rows``. Each task sends on one sketch of fixed
     size, and sketches are merged in two steps so that no task has to merge them all.
     """
-    values = stack_labelled(columns, "link", "value").where(F.isnotnull("value"))
+    values = values.where(F.isnotnull("value"))
     merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
     partial = values.groupBy("link", merger).agg(
         F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch"),

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from haulview.operators.profiling import frequent_values
 
-# A value is hot from this share of the rows on, so a column has at most 50 hot values.
-HOT_SHARE = 0.02
+# A value is hot if it has this many times the rows of an average partition.
+HOT_LOAD = 0.25
+
+# Whatever the partitions, the share from which a value is hot lies between these. The first is
+# what a sketch can tell, and keeps a column to about a thousand hot values.
+MIN_HOT_SHARE = 0.001
+MAX_HOT_SHARE = 0.02
+
 SALTS = 256
 
+# The most copies of one row that one task makes.
+COPIES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -41,14 +50,34 @@ class HotKeys:
         return F.when(_hash_of(key).isin(*self.hashes), self.salts).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, *keys: str, salts: int = SALTS) -> dict[str, HotKeys]:
-    """The hot values of each key column, found by sketches in one job."""
-    hashes = {key: rows.select(_hash_of(key)) for key in keys}
-    found = frequent_values(hashes, HOT_SHARE).groupBy("link").agg(F.collect_list("key_value"))
-    by_key = dict(found.collect())
+def find_hot_keys(
+    rows: DataFrame, *keys: str, salts: int = SALTS, max_share: float = MAX_HOT_SHARE
+) -> dict[str, HotKeys]:
+    """The hot values of each key column, found by sketches in one scan."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(min(HOT_LOAD / partitions, max_share), MIN_HOT_SHARE)
+    hashes = rows.select(*(_hash_of(key).alias(key) for key in keys))
+    found = frequent_values(hashes.unpivot([], list(keys), "link", "value"), share)
+    by_key = dict(found.groupBy("link").agg(F.collect_list("key_value")).collect())
     return {key: HotKeys(sorted(by_key.get(key, ())), salts) for key in keys}
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Very many copies are made by many tasks."""
+    count, many = F.col(times), F.col(times) > COPIES_PER_TASK
+    made_before = F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = (
+        rows.where(many)
+        .withColumn("_made_before", made_before)
+        .repartition(partitions)
+        .withColumn(times, F.least(count - F.col("_made_before"), F.lit(COPIES_PER_TASK)))
+        .drop("_made_before")
+    )
+    copies = F.explode(F.array_repeat(F.lit(0), count.cast("int")))
+    return rows.where(~many).union(shares).withColumn(times, copies).drop(times)
+
+
 def _hash_of(key: str) -> Column:
     # Going through text makes an int and a bigint key agree, as they do in the join itself.
     return F.xxhash64(F.col(key).cast("string"))

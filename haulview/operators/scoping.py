@@ -7,8 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulview.operators.broadcasting import fits_broadcast
+from haulview.operators.broadcasting import fits_broadcast, may_need_shuffle
 from haulview.operators.joins import join_many_to_one, own_id
+from haulview.operators.projection import stack
+from haulview.sources.scratch import Store
+from haulview.sources.tables import Span
+
+# Up to this many ids are broadcast to filter a wide table as it is scanned.
+MAX_IDS_IN_USE = 2_000_000
 
 _KEY_BYTES = 8
 
@@ -32,6 +38,10 @@ class KeyScope:
         extents = parents.agg(*(F.struct(F.count(c), F.min(c), F.max(c)) for c in columns)).first()
         return [cls(parents.select(c), *extent) for c, extent in zip(columns, extents, strict=True)]
 
+    def span(self, on: str) -> Span:
+        """Where a table's children of these parents lie."""
+        return Span(on, self.low, self.high)
+
     def in_range(self, children: DataFrame, on: str) -> DataFrame:
         """The children within the range of the ids. This filter is applied by the scan itself."""
         return children.where(F.col(on).between(self.low, self.high))
@@ -59,6 +69,19 @@ class KeyScope:
         return fits_broadcast(self.keys.sparkSession, self.count * _KEY_BYTES)
 
 
+def rows_in_use(table: DataFrame, store: Store, *referring: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in any column of ``referring``, stored to serve in several roles.
+
+    A table that Spark will broadcast anyway is not worth cutting, and is returned as it is.
+    """
+    if not may_need_shuffle(table):
+        return table
+    ids = stack(rows.select(F.explode(F.array("*")).alias("id")) for rows in referring).distinct()
+    (scope,) = KeyScope.measure(ids, "id")
+    wanted = F.broadcast(ids) if scope.count <= MAX_IDS_IN_USE else ids
+    return store(scope.in_range(table, "id").join(wanted, "id", "left_semi"))
+
+
 def scope_children(children: DataFrame, on: str, parents: DataFrame, key: str = "id") -> DataFrame:
     """The children whose ``on`` column holds the ``key`` of one of the parents."""
     (scope,) = KeyScope.measure(parents, key)

@@ -25,6 +25,9 @@ from haulview.plans.statuses import DELIVERED, EVENT_ORDER, LOADING_FINISHED, OL
 TRAIL_SEPARATOR = " -> "
 LIST_SEPARATOR = ", "
 
+# Spark cannot hold a longer text in one value.
+MAX_HISTORY_BYTES = 2**31 - 2**10
+
 # The order of events, under the names that ``decode_events`` gives their time and id.
 DECODED_ORDER = ("fecha_hora", "evento_id")
 
@@ -93,10 +96,18 @@ def event_summaries(events: DataFrame, statuses: DataFrame, requests: KeyScope)
         latest_value("ultimo_estado_novedad", [SEGMENT], any_known).alias("ultimo_estado_novedad"),
         last_activity("fecha_novedad").alias("fecha_novedad"),
         last_activity("fecha_fin_cargue").alias("fecha_fin_cargue"),
-        joined_histories("eventos_detalle", [SEGMENT]).alias("eventos_detalle"),
+        _whole_history().alias("eventos_detalle"),
     )
 
 
+def _whole_history() -> Column:
+    """Aggregate of a request's pieces of history. One that no cell can hold fails, by name."""
+    too_long = F.sum(F.octet_length("eventos_detalle")) > MAX_HISTORY_BYTES
+    message = "the history of request %d does not fit in one cell; export it in pages"
+    failure = F.raise_error(F.format_string(message, "request_id"))
+    return F.when(too_long, failure).otherwise(joined_histories("eventos_detalle", [SEGMENT]))
+
+
 def loading_milestones(events: DataFrame) -> DataFrame:
     """Per ``request_id`` that reported it: ``loaded_at``, the last time loading finished."""
     loadings = events.where(F.col(STATUS) == LOADING_FINISHED)

@@ -10,20 +10,28 @@ from haulview.functions.times import TimeWindow
 from haulview.operators.joins import Decode, Lookup, Packed, attach_rollups, enrich, keep
 from haulview.operators.ordered import newest_first, rank_newest_first
 from haulview.operators.projection import conform_schema
-from haulview.operators.scoping import KeyScope
+from haulview.operators.scoping import KeyScope, rows_in_use
 from haulview.plans import dimensions, rollups
 from haulview.plans.schema import CREATED_AT, KEY, SNAPSHOT
-from haulview.sources.scratch import Workspace, output_folder, write_table
-from haulview.sources.tables import Source, Tables, open_source
+from haulview.sources.schemas import REQUEST_CHILDREN
+from haulview.sources.scratch import Store, Workspace, materialize, output_folder, write_table
+from haulview.sources.tables import Overlay, Source, Tables, open_source, requests_in, table_around
 
 
-def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
-    """One wide row for each of the given requests, whatever its status.
+def build_snapshot(tables: Tables, requests: DataFrame, store: Store = materialize) -> DataFrame:
+    """One wide row for each of the given requests, which must be stored rows that stay as they are.
 
-    Every child table is cut down to these requests and reduced to one row per request before it is
-    joined, so the work follows the number of requests asked for and not the size of the history.
+    Every growing table is cut down to what these requests use, and every child table is reduced to
+    one row per request, before it is joined. So the work follows the number of requests asked for
+    and not the size of the history.
     """
     request_scope, booking_scope = KeyScope.measure(requests, "id", "booking_id")
+    spans = dict.fromkeys(REQUEST_CHILDREN, request_scope.span("request_id")) | {
+        "bookings": booking_scope.span("id"),
+        "booking_addresses": booking_scope.span("booking_id"),
+    }
+    tables = Overlay(tables, **{name: table_around(tables, name, s) for name, s in spans.items()})
+    tables = _with_registry_in_use(tables, requests, booking_scope, store)
 
     def children(name: str) -> DataFrame:
         return request_scope.prefilter(tables[name], "request_id")
@@ -48,11 +56,17 @@ def build_snapshot(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def request_snapshot(
-    spark: SparkSession, source: Source, window: TimeWindow = defaults.WINDOW
+    spark: SparkSession,
+    source: Source,
+    window: TimeWindow = defaults.WINDOW,
+    store: Store = materialize,
 ) -> DataFrame:
-    """The wide row of every request created in the window."""
+    """The wide row of every request created in the window.
+
+    The requests are read once, so one that reaches a live source meanwhile is not half included.
+    """
     tables = open_source(spark, source)
-    return build_snapshot(tables, window.filter(tables["requests"], "created_at"))
+    return build_snapshot(tables, store(requests_in(tables, window)), store)
 
 
 def write_report(
@@ -65,7 +79,7 @@ def write_report(
     window = TimeWindow.trailing(clock, window_days, bounded=False)
     with Workspace(spark) as workspace:
         # A sort reads its input twice, the first time to choose the ranges of its tasks.
-        rows = workspace.materialize(request_snapshot(spark, source, window))
+        rows = workspace.materialize(request_snapshot(spark, source, window, workspace.materialize))
         return write_table(newest_first(rows, CREATED_AT, KEY), output_dir)
 
 
@@ -84,6 +98,23 @@ def analyst_report(
     return ranked.select("report_rank", KEY, CREATED_AT, *headline)
 
 
+def _with_registry_in_use(
+    tables: Tables, requests: DataFrame, booking_scope: KeyScope, store: Store
+) -> Tables:
+    """The source with each registry table cut, once for all its roles, to the rows in use."""
+    vehicles = rows_in_use(tables["vehicles"], store, requests.select("vehicle_id"))
+    trailers = rows_in_use(tables["trailers"], store, requests.select("trailer_id"))
+    keepers = (units.select("owner_id", "holder_id") for units in (vehicles, trailers))
+    people = rows_in_use(tables["people"], store, requests.select("driver_id"), *keepers)
+    payers = booking_scope.prefilter(tables["bookings"], "id").select("paga_id")
+    shippers = rows_in_use(
+        tables["loadgenerators"], store, requests.select("loadgenerator_id"), payers
+    )
+    return Overlay(
+        tables, vehicles=vehicles, trailers=trailers, people=people, loadgenerators=shippers
+    )
+
+
 def _growing_dimensions(tables: Tables, booking_scope: KeyScope) -> dict[str, Lookup]:
     """The five joins that may need a shuffle, narrowest first, with their catalogs decoded."""
     return {

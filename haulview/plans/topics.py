@@ -13,7 +13,7 @@ from haulview.operators.projection import project_columns
 from haulview.operators.scoping import KeyScope, scope_through
 from haulview.plans import dimensions, rollups
 from haulview.plans.schema import KEY, SNAPSHOT
-from haulview.sources.tables import Source, Tables, open_source
+from haulview.sources.tables import Source, Tables, open_source, requests_in
 
 
 def request_own_fields(
@@ -21,7 +21,7 @@ def request_own_fields(
 ) -> DataFrame:
     """The window's requests under the published names and types, with status and carrier named."""
     tables = open_source(spark, source)
-    requests = window.filter(tables["requests"], "created_at")
+    requests = requests_in(tables, window)
     own = enrich(requests, {KEY: "id"}, *dimensions.request_fields(tables))
     return own.withColumn("valor_pago", F.col("valor_pago").cast(SNAPSHOT["valor_pago"].dataType))
 
@@ -102,7 +102,7 @@ def products_in_demand(
 ) -> DataFrame:
     """The active products of just those businesses that had a request in the window."""
     tables = open_source(spark, source)
-    requests = window.filter(tables["requests"], "created_at")
+    requests = requests_in(tables, window)
     products = scope_through(
         tables["businessproducts"], "business_id", tables["bookings"], requests, "booking_id"
     )
@@ -167,7 +167,7 @@ def _with_rollup(requests: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def _window_event_summaries(tables: Tables, window: TimeWindow) -> DataFrame:
-    requests = window.filter(tables["requests"], "created_at")
+    requests = requests_in(tables, window)
     (scope,) = KeyScope.measure(requests, "id")
     summaries = rollups.event_summaries(tables["status_events"], tables["requeststatuses"], scope)
     return _with_rollup(requests, summaries)

@@ -1,8 +1,8 @@
 """A Parquet table with one partition per day, updated by replacing whole days.
 
 The folder holds ``rows/``, an ordinary partitioned Parquet table that any engine can read, and
-``staged/``. Spark cannot replace several partitions in one step, so their new content is staged
-first. A replacement that stops halfway is then finished from that copy, and no row is lost.
+``staged/``. Spark cannot write several partitions in one step, so their new content is staged
+first. A change that stops halfway is then finished from that copy, and no row is lost.
 
 There must be one writer at a time. A reader that runs during a replacement may see old and new
 days side by side.
@@ -11,8 +11,10 @@ days side by side.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,13 @@ from haulview.operators.projection import conform_schema
 from haulview.sources.files import Folder, OwnFolder
 from haulview.sources.schemas import DATE, table_schema
 
+log = logging.getLogger(__name__)
+
 Day = date | None
+OnApplied = Callable[[dict], object] | None
 
-# In a staged folder, the first file says that the copy is complete, the second that it is applied.
+# A staged batch holds a copy, and a mark that says that the copy is complete or that it is applied.
+_COPY = "rows"
 _READY = "ready.json"
 _APPLIED = "applied"
 
@@ -56,11 +62,12 @@ class DayTable:
         self._point_lookups = point_lookups
         self._rows = Folder(spark, f"{path}/rows")
         self._staged = Folder(spark, f"{path}/staged")
+        self._own_batches: dict[str, OwnFolder] = {}
 
     @property
     def sql_name(self) -> str:
         """How Spark SQL refers to the table's files."""
-        return f"parquet.{quoted(self._rows.path)}"
+        return self._rows.parquet_name
 
     def create(self) -> None:
         """Create the table unless it exists."""
@@ -79,7 +86,7 @@ class DayTable:
 
     def has_rows(self) -> bool:
         """Whether any day has a partition."""
-        return any(name.startswith(f"{self.day_column}=") for name in self._rows.names())
+        return any(map(self._is_partition, self._rows.names()))
 
     def has_any(self, days: Collection[Day]) -> bool:
         """Whether one of the days has a partition already."""
@@ -88,63 +95,98 @@ class DayTable:
 
     def load(self, rows: DataFrame) -> None:
         """Create the table from existing rows. Fails if it exists."""
-        self._write(rows, "errorifexists")
+        self._write(rows, "errorifexists", self._rows.path)
 
-    def add_days(self, rows: DataFrame) -> None:
-        """Write days that have no partition yet. Nothing can be lost, so nothing is staged."""
-        # An append would also commit the task files that a killed append left behind.
-        self._write(rows, "overwrite")
+    def add_days(
+        self, rows: DataFrame, note: dict | None = None, on_applied: OnApplied = None
+    ) -> None:
+        """Write days that have no partition yet. They are staged in their final form, then moved.
+
+        ``on_applied`` is called with ``note`` once all days are in place.
+        """
+        batch = self._stage(partial(self._write, rows, "errorifexists"), add=True, note=note)
+        self._finish(batch, on_applied)
 
     def replace_days(
         self,
         rows: DataFrame,
         vacated: Collection[Day] = (),
         note: dict | None = None,
-        on_applied: Callable[[dict], object] | None = None,
+        on_applied: OnApplied = None,
     ) -> None:
         """Make ``rows`` the whole content of the days they fall on. Other days are not touched.
 
         ``rows`` may read this table. Those of the ``vacated`` days that get no rows are emptied.
-        ``on_applied`` is called with ``note`` once all days are in place, here or in ``recover``.
+        ``on_applied`` is called with ``note`` once all days are in place.
+        """
+        days = [day and day.isoformat() for day in vacated]
+        write = conform_schema(rows, self.schema).write.parquet
+        self._finish(self._stage(write, vacated=days, note=note), on_applied)
+
+    def recover(self, on_applied: OnApplied = None) -> None:
+        """Finish a change that was interrupted, and pass its note to ``on_applied``.
+
+        Call this before reading in order to write. A copy that this object staged is removed. One
+        that an earlier process left is not this one's to remove, and is reported instead.
         """
-        batch = OwnFolder(self.spark, self._staged.path, "batch")
-        copy = OwnFolder(self.spark, batch.path, "rows")
-        try:
-            conform_schema(rows, self.schema).write.mode("append").parquet(copy.path)
-        except Exception:
-            batch.remove()
-            raise
-        plan = {"rows": copy.name, "vacated": [d and d.isoformat() for d in vacated], "note": note}
-        batch.write_text(_READY, json.dumps(plan))
-        self._apply(batch, on_applied)
-        copy.remove()
-        batch.remove()
-
-    def recover(self, on_applied: Callable[[dict], object] | None = None) -> None:
-        """Finish a replacement that was interrupted. Call this before reading in order to write."""
         for name in self._staged.names():
-            batch = Folder(self.spark, self._staged.child(name))
-            if batch.has(_READY) and not batch.has(_APPLIED):
-                self._apply(batch, on_applied)
+            self._finish(name, on_applied)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Overwrite the days that ``rows`` fall on, without the safety of a staged copy."""
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", self._rows.path)
 
-    def _apply(self, batch: Folder, on_applied: Callable[[dict], object] | None) -> None:
-        plan = json.loads(batch.read_text(_READY))
-        if not batch.has(plan["rows"]):
-            # The copy goes only after it was applied, so just the clean-up was interrupted.
+    def move_day(self, copy: Folder, name: str) -> None:
+        """Move a staged partition into the table, or what an interrupted move has left of it."""
+        if not self._rows.has(name):
+            copy.move(name, self._rows.child(name))
+            return
+        for file in Folder(self.spark, copy.child(name)).names():
+            if not self._rows.has(f"{name}/{file}"):
+                copy.move(f"{name}/{file}", self._rows.child(f"{name}/{file}"))
+
+    def _stage(self, write: Callable[[str], None], **plan: object) -> str:
+        """Have ``write`` make the copy in a new batch, and return that batch's name."""
+        batch = OwnFolder(self.spark, self._staged.path, "batch")
+        try:
+            write(batch.child(_COPY))
+        except Exception:
+            batch.remove()
+            raise
+        self._own_batches[batch.name] = batch
+        batch.write_text(_READY, json.dumps({"rows": _COPY, **plan}))
+        return batch.name
+
+    def _finish(self, name: str, on_applied: OnApplied) -> None:
+        batch = Folder(self.spark, self._staged.child(name))
+        if batch.has(_READY) and not batch.has(_APPLIED):
+            plan = json.loads(batch.read_text(_READY))
+            self._apply(Folder(self.spark, batch.child(plan["rows"])), plan)
+            if on_applied and plan["note"]:
+                on_applied(plan["note"])
+            # Without the first mark, not even a half-removed batch can be applied again.
+            batch.move(_READY, batch.child(_APPLIED))
+        if name in self._own_batches:
+            self._own_batches[name].remove()
+            del self._own_batches[name]
+        else:
+            log.warning("%s was left by an earlier job and can now be removed", batch.path)
+
+    def _apply(self, copy: Folder, plan: dict) -> None:
+        if plan.get("add"):
+            self.create()
+            for name in filter(self._is_partition, copy.names()):
+                self.move_day(copy, name)
             return
-        rows = self.spark.read.schema(self.schema).parquet(batch.child(plan["rows"]))
+        rows = self.spark.read.schema(self.schema).parquet(copy.path)
         self.overwrite_days(rows)
         if vacated := {day and date.fromisoformat(day) for day in plan["vacated"]}:
             refilled = rows.select(day_of(self.time_column)).distinct().collect()
             for day in vacated - {day for (day,) in refilled}:
                 self._empty_day(day)
-        if on_applied:
-            on_applied(plan["note"])
-        batch.write_text(_APPLIED, "")
+
+    def _is_partition(self, name: str) -> bool:
+        return name.startswith(f"{self.day_column}=")
 
     def _empty_day(self, day: Day) -> None:
         # A dynamic overwrite only reaches days that receive rows.
@@ -156,7 +198,7 @@ class DayTable:
                 nothing=self.spark.createDataFrame([], self.schema).limit(0),
             )
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, path: str) -> None:
         # Rebalancing gathers each day's rows, and splits a large day over many tasks and files.
         laid_out = (
             conform_schema(rows, self.schema)
@@ -167,7 +209,7 @@ class DayTable:
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self._point_lookups}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         writer = laid_out.write.options(partitionOverwriteMode="dynamic", **options)
-        writer.mode(mode).partitionBy(self.day_column).parquet(self._rows.path)
+        writer.mode(mode).partitionBy(self.day_column).parquet(path)
 
 
 def _date_literal(day: Day) -> str:

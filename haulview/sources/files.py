@@ -1,9 +1,12 @@
 """Small files and folders on whatever file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+from haulview.functions.columns import quoted
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -15,6 +18,11 @@ class Folder:
         self._location = self._path_class(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def parquet_name(self) -> str:
+        """How Spark SQL refers to the Parquet files here, from any working directory."""
+        return f"parquet.{quoted(self._file_system.makeQualified(self._location).toString())}"
+
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
@@ -34,6 +42,11 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the entries that match a glob pattern."""
+        entries = self._file_system.globStatus(self._path_class(_escaped(self.path), pattern))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._path_class(self.child(name)))
@@ -50,14 +63,18 @@ class Folder:
         """Add a small file that readers see whole or not at all. It must not exist yet."""
         if self.has(name):
             raise FileExistsError(self.child(name))
-        draft = self._path_class(self.child(f"_draft-{uuid.uuid4().hex}"))
-        stream = self._file_system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._path_class(self.child(draft)), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path_class(self.child(name))):
-            raise OSError(f"could not write {self.child(name)}")
+        self.move(draft, self.child(name))
+
+    def move(self, name: str, path: str) -> None:
+        """Give an entry a new path on the same file system. That path must not exist yet."""
+        if not self._file_system.rename(*map(self._path_class, (self.child(name), path))):
+            raise OSError(f"could not write {path}")
 
 
 class OwnFolder(Folder):
@@ -75,3 +92,8 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._file_system.deleteOnExit(self._location)
+
+
+def _escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -122,6 +122,14 @@ FACT_SCHEMAS = {
     "sync_runs": SYNC_RUNS,
 }
 
+# The tables that have any number of rows per ``request_id``.
+REQUEST_CHILDREN = (
+    "status_events",
+    "consecutive_ministries",
+    "comply_destinations",
+    "liquidations",
+)
+
 _PARTY = table_schema(
     id=LONG,
     doctype_id=LONG,
@@ -196,3 +204,10 @@ CATALOG_SCHEMAS = {
 }
 
 SCHEMAS = FACT_SCHEMAS | REGISTRY_SCHEMAS | CATALOG_SCHEMAS
+
+# In a folder, each group of dimensions is stacked in one table, whose ``kind`` tells them apart.
+STACKS = {"registry": REGISTRY_SCHEMAS, "lookups": CATALOG_SCHEMAS}
+STACK_SCHEMAS = {
+    name: table_schema(kind=TEXT, **{c.name: c.dataType for kind in kinds.values() for c in kind})
+    for name, kinds in STACKS.items()
+}

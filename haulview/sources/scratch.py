@@ -7,12 +7,16 @@ any executor, and later steps read only the columns they need from it.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulview.session import session_settings
 from haulview.sources.files import OwnFolder
 
+# Computes rows once and returns them as stored: ``materialize``, or that of a workspace.
+Store = Callable[[DataFrame], DataFrame]
+
 # Once rows are stored, the shuffles that led to them are of no more use. Without this setting
 # their files would fill the executors' disks until the next garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -1,14 +1,18 @@
 """Read-only access to the source tables by name."""
 
 import os
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulview.functions.times import TimeWindow
 from haulview.operators.projection import conform_schema
-from haulview.sources.schemas import CATALOG_SCHEMAS, REGISTRY_SCHEMAS, SCHEMAS
+from haulview.sources.files import Folder
+from haulview.sources.schemas import SCHEMAS, STACK_SCHEMAS, STACKS
 
-_STACKS = dict.fromkeys(REGISTRY_SCHEMAS, "registry") | dict.fromkeys(CATALOG_SCHEMAS, "lookups")
+_STACK_OF = {kind: stack for stack, kinds in STACKS.items() for kind in kinds}
 
 
 class Tables(Protocol):
@@ -20,6 +24,33 @@ class Tables(Protocol):
 Source = str | os.PathLike | Tables
 
 
+@dataclass(frozen=True)
+class Span:
+    """The rows whose ``column`` lies between two values. A missing value leaves that side open."""
+
+    column: str
+    low: int | datetime | None
+    high: int | datetime | None
+
+
+class Overlay:
+    """A source in which some tables are replaced."""
+
+    def __init__(self, tables: Tables, **replaced: DataFrame):
+        self._tables = tables
+        self._replaced = replaced
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._holder(name)[name]
+
+    def around(self, name: str, span: Span) -> DataFrame:
+        """See ``table_around``."""
+        return table_around(self._holder(name), name, span)
+
+    def _holder(self, name: str) -> Tables:
+        return self._replaced if name in self._replaced else self._tables
+
+
 class ParquetTables:
     """A folder with one ``<name>.parquet`` per table.
 
@@ -37,12 +68,20 @@ class ParquetTables:
         if name not in self._tables:
             # Handing the schema to the reader would turn a missing column into nulls. Conforming
             # to it after the read makes that an error.
-            schema = SCHEMAS[name]
+            schema = (SCHEMAS | STACK_SCHEMAS)[name]
             self._tables[name] = conform_schema(self._stored_rows(name), schema)
         return self._tables[name]
 
+    def reopened(self) -> "ParquetTables":
+        """See ``reopen_source``."""
+        return ParquetTables(self._spark, self._folder)
+
+    def sql_name(self, file: str) -> str:
+        """How Spark SQL refers to one of the folder's Parquet tables."""
+        return Folder(self._spark, f"{self._folder}/{file}.parquet").parquet_name
+
     def _stored_rows(self, name: str) -> DataFrame:
-        file = _STACKS.get(name, name)
+        file = _STACK_OF.get(name, name)
         if file not in self._files:
             self._files[file] = self._spark.read.parquet(f"{self._folder}/{file}.parquet")
         rows = self._files[file]
@@ -56,6 +95,25 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     return source
 
 
+def reopen_source(spark: SparkSession, source: Source) -> Tables:
+    """The tables as they are now. Once opened, they keep their file lists and their catalogs."""
+    return source.reopened() if hasattr(source, "reopened") else open_source(spark, source)
+
+
+def table_around(tables: Tables, name: str, span: Span) -> DataFrame:
+    """A whole table, divided into tasks such that the rows in ``span`` are spread over them.
+
+    Files are divided by size whatever is read from them. A database has to be told.
+    """
+    return tables.around(name, span) if hasattr(tables, "around") else tables[name]
+
+
+def requests_in(tables: Tables, window: TimeWindow) -> DataFrame:
+    """The requests created in a window."""
+    requests = table_around(tables, "requests", Span("created_at", window.start, window.end))
+    return window.filter(requests, "created_at")
+
+
 def source_column(tables: Tables, name: str) -> DataFrame:
     """The single column named ``<table>.<column>``."""
     table, column = name.split(".")

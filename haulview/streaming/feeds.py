@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulview.functions.fingerprint import encoded_row
 from haulview.operators.preference import best_per_key
+from haulview.operators.thinning import thin_out
 from haulview.sources.schemas import REQUEST_POLLS, REQUESTS
 from haulview.sources.tables import Source, open_source
 from haulview.streaming.queries import StreamSettings
 from haulview.streaming.replay import Replay
+from haulview.streaming.sinks import start_syncing
 from haulview.sync.cycle import upsert
 from haulview.sync.layouts import POLLED_ROWS
 from haulview.sync.targets import ParquetTarget, Target
@@ -33,19 +35,20 @@ def start_upsert(
     if layout.version is None:
         raise ValueError("a streamed target needs a version column to tell old rows from new")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(target, best_per_key(batch, layout.key, layout.version), clock())
+    def merge(batch: DataFrame, name: str) -> None:
+        upsert(target, best_per_key(batch, layout.key, layout.version), clock(), name)
 
-    return settings.start(rows.sparkSession, rows.writeStream.foreachBatch(merge))
+    return start_syncing(rows, target, settings, merge)
 
 
 def start_change_feed(rows: DataFrame, feed_dir: str, settings: StreamSettings) -> StreamingQuery:
     """Append each distinct row to a folder the first time it is seen, and never again.
 
-    The state holds a 32-byte digest of each row and not the row itself.
+    The state holds a 32-byte digest of each row and not the row itself. Copies that arrive together
+    are dropped before the shuffle, so a row that is repeated very often crowds no task.
     """
     digested = rows.withColumn("_digest", F.unhex(F.sha2(encoded_row(rows.schema), 256)))
-    first_sightings = digested.dropDuplicates(["_digest"]).drop("_digest")
+    first_sightings = thin_out(digested, "_digest").dropDuplicates(["_digest"]).drop("_digest")
     writer = first_sightings.writeStream.format("parquet").option("path", feed_dir)
     return settings.start(rows.sparkSession, writer)
 

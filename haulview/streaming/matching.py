@@ -3,6 +3,7 @@
 import json
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,13 @@ MAX_TRANSIT = timedelta(days=7)
 # A request that is hot on both sides has each of its rows kept this many times in the state.
 SALTS = 16
 
+# Adaptive execution cannot split a stream's state, so salting starts at a smaller share than usual.
+MAX_HOT_SHARE = 0.005
+
 DELIVERY_PAIRS = table_schema(
     event_id=LONG, delivery_id=LONG, request_id=LONG, loaded_at=TIME, delivered_at=TIME
 )
 
-_HOT_REQUESTS_FILE = "hot_requests.json"
-
 
 @dataclass(frozen=True)
 class HotRequests:
@@ -41,8 +43,8 @@ class HotRequests:
 def find_hot_requests(events: DataFrame, deliveries: DataFrame) -> HotRequests:
     """The hot requests in stored history."""
     sides = (_loadings(events), _arrivals(deliveries))
-    found = (find_hot_keys(rows, "request_id", salts=SALTS) for rows in sides)
-    return HotRequests(*(hot["request_id"] for hot in found))
+    find = partial(find_hot_keys, salts=SALTS, max_share=MAX_HOT_SHARE)
+    return HotRequests(*(find(rows, "request_id")["request_id"] for rows in sides))
 
 
 def match_deliveries(events: DataFrame, deliveries: DataFrame, hot: HotRequests) -> DataFrame:
@@ -79,13 +81,10 @@ def start_delivery_matching(
 ) -> StreamingQuery:
     """Append each pair of ``match_deliveries`` to a folder once, whichever side arrives first.
 
-    The state is keyed by salts, so the hot requests of the first start hold for every restart.
+    The state is keyed by salts, so the hot requests that the first batch runs with hold for every
+    restart. A stream that starts without a backlog should be given those of stored history.
     """
-    checkpoint = Folder(events.sparkSession, settings.checkpoint_dir)
-    if not checkpoint.has(_HOT_REQUESTS_FILE):
-        checkpoint.write_text(_HOT_REQUESTS_FILE, json.dumps(asdict(hot or HotRequests())))
-    saved = json.loads(checkpoint.read_text(_HOT_REQUESTS_FILE))
-    hot = HotRequests(**{side: HotKeys(**keys) for side, keys in saved.items()})
+    hot = _settled(Folder(events.sparkSession, settings.checkpoint_dir), hot)
     writer = match_deliveries(events, deliveries, hot).writeStream.format("parquet")
     return settings.start(events.sparkSession, writer.option("path", pairs_dir))
 
@@ -106,6 +105,16 @@ def stream_loading_to_delivery(
     return spark.read.schema(DELIVERY_PAIRS).parquet(replay.output_dir)
 
 
+def _settled(checkpoint: Folder, proposed: HotRequests | None) -> HotRequests:
+    """The hot requests saved with the checkpoint. They can be replaced until a batch has run."""
+    if proposed and not Folder(checkpoint.spark, checkpoint.child("offsets")).names():
+        name = f"hot_requests_{len(checkpoint.names()):06d}.json"
+        checkpoint.write_text(name, json.dumps(asdict(proposed)))
+    name = checkpoint.last_name("hot_requests*.json")
+    saved = json.loads(checkpoint.read_text(name)) if name else {}
+    return HotRequests(**{side: HotKeys(**keys) for side, keys in saved.items()})
+
+
 def _loadings(events: DataFrame) -> DataFrame:
     finished = events.where(F.col(STATUS) == LOADING_FINISHED)
     return finished.selectExpr("id AS event_id", "request_id", "created_at AS loaded_at")

@@ -1,6 +1,5 @@
 """Refreshing wide rows as their events arrive, instead of waiting for the next cycle."""
 
-from collections import ChainMap
 from collections.abc import Callable
 from datetime import datetime
 
@@ -10,12 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow
+from haulview.operators.preference import best_per_key
+from haulview.operators.projection import stack
+from haulview.operators.scoping import KeyScope
 from haulview.plans.schema import KEY
 from haulview.plans.snapshot import build_snapshot
 from haulview.sources.scratch import Workspace
-from haulview.sources.tables import Source, open_source
+from haulview.sources.tables import (
+    Overlay,
+    Source,
+    Tables,
+    open_source,
+    reopen_source,
+    requests_in,
+    table_around,
+)
 from haulview.streaming.queries import StreamSettings
 from haulview.streaming.replay import Inbox, Replay
+from haulview.streaming.sinks import start_syncing
 from haulview.sync.cycle import upsert
 from haulview.sync.targets import Target
 from haulview.sync.wide import wide_target
@@ -31,21 +42,38 @@ def start_refresh(
 ) -> StreamingQuery:
     """Rebuild the wide row of each request that a batch of events touches, and of no other.
 
-    A row is built from all of its request's events in the inbox, so their order of arrival does not
-    matter. The window limits the age of the request, never that of the event.
+    A row is built from its request's whole history: the events at the source, and those in the
+    inbox that the source does not have yet. Their order of arrival therefore does not matter. The
+    window limits the age of the request, never that of the event.
     """
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        now = clock()
-        tables = ChainMap({"status_events": events.received()}, open_source(target.spark, source))
-        recent = TimeWindow.trailing(now, window_days).filter(tables["requests"], "created_at")
+    def refresh(batch: DataFrame, name: str) -> None:
+        now, tables = clock(), reopen_source(target.spark, source)
+        recent = requests_in(tables, TimeWindow.trailing(now, window_days))
         touched_ids = batch.selectExpr("request_id AS id").distinct()
         with Workspace(target.spark) as workspace:
-            touched = workspace.materialize(recent.join(touched_ids, "id", "left_semi"))
+            store = workspace.materialize
+            touched = store(recent.join(touched_ids, "id", "left_semi"))
+
+            def extract() -> DataFrame:
+                history = store(_whole_histories(tables, events.received(), touched))
+                return build_snapshot(Overlay(tables, status_events=history), touched, store)
+
             if not touched.isEmpty():
-                upsert(target, lambda: build_snapshot(tables, touched), now)
+                upsert(target, extract, now, name)
+
+    return start_syncing(events.stream(), target, settings, refresh)
 
-    return settings.start(target.spark, events.stream().writeStream.foreachBatch(refresh))
+
+def _whole_histories(tables: Tables, received: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each event of the requests once. Where both have it, the source's version counts."""
+    (scope,) = KeyScope.measure(requests, "id")
+    logged = table_around(tables, "status_events", scope.span("request_id"))
+    versions = stack(
+        scope.prefilter(events, "request_id").withColumn("at_source", F.lit(at_source))
+        for events, at_source in ((logged, True), (received, False))
+    )
+    return best_per_key(versions, "id", "at_source").drop("at_source")
 
 
 def stream_refresh_requests(
@@ -56,10 +84,12 @@ def stream_refresh_requests(
     window_days: int = defaults.WINDOW_DAYS,
 ) -> DataFrame:
     """Stream the event log into a wide target, and return that target's event columns."""
-    tables = open_source(spark, source)
+    stored = open_source(spark, source)
     replay = Replay(spark, work_dir)
-    events = replay.inbox("events", tables["status_events"], "id")
-    target = wide_target(spark, replay.output_dir)
+    events = replay.inbox("events", stored["status_events"], "id")
+    # In a replay, an event is known only once it has arrived.
+    tables = Overlay(stored, status_events=stored["status_events"].where("false"))
+    target = wide_target(spark, replay.output_dir, view_name=None)
     target.prepare()
     replay.run(
         lambda: start_refresh(events, tables, target, replay.settings, window_days, lambda: clock)

@@ -1,14 +1,44 @@
-"""Keeping a stored table equal to the result of a streaming aggregate."""
+"""Storing the batches of a stream, such that a replayed batch leaves no trace."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from haulview.functions.times import day_of
 from haulview.operators.projection import stack
-from haulview.sources.day_table import DayTable
+from haulview.sources.day_table import Day, DayTable
+from haulview.sources.files import Folder
 from haulview.sources.scratch import Workspace
+from haulview.streaming.queries import StreamSettings
+from haulview.sync.targets import Target
+
+
+def start_syncing(
+    rows: DataFrame,
+    target: Target,
+    settings: StreamSettings,
+    sync: Callable[[DataFrame, str], object],
+) -> StreamingQuery:
+    """Call ``sync`` with each batch and its name, unless the run log has a success of that name.
+
+    Spark repeats a batch only right after a start, so only the first one is looked up.
+    """
+    checkpoint, may_be_repeated = Folder(target.spark, settings.checkpoint_dir), True
+
+    def sync_once(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_repeated
+        name = f"{json.loads(checkpoint.read_text('metadata'))['id']}/{batch_id}"
+        if may_be_repeated:
+            may_be_repeated = False
+            target.prepare()
+            if not target.run_log.successes().where(F.col("batch") == name).isEmpty():
+                return
+        sync(batch, name)
+
+    return settings.start(target.spark, rows.writeStream.foreachBatch(sync_once))
 
 
 def store_updates(
@@ -26,12 +56,19 @@ def store_updates(
         fresh = updates if keep is None else updates.where(keep)
         updated_keys = updates.select(F.struct(*keys).alias("_key"))
         stored = table.read().withColumn("_key", F.struct(*keys))
+        if table.time_column in keys:
+            # A key cannot move to another day, so only the days of the updates need be read.
+            stored = stored.where(table.is_on(_days_of(table, updates)))
 
         outdated = stored.join(updated_keys, "_key", "left_semi")
-        involved = stack(rows.select(day_of(table.time_column)) for rows in (outdated, fresh))
-        days = {day for (day,) in involved.distinct().collect()}
+        days = _days_of(table, outdated, fresh)
         if table.has_any(days):
             unchanged = stored.where(table.is_on(days)).join(updated_keys, "_key", "left_anti")
             table.replace_days(stack([unchanged, fresh]), vacated=days)
         elif days:
             table.add_days(fresh)
+
+
+def _days_of(table: DayTable, *parts: DataFrame) -> set[Day]:
+    days = stack(rows.select(day_of(table.time_column)) for rows in parts)
+    return {day for (day,) in days.distinct().collect()}

@@ -44,7 +44,8 @@ def backfill(
     for group in _neighbours(slices, slices_per_extract):
         covered = TimeWindow(group[0].start, group[-1].end)
         with Workspace(target.spark) as workspace:
-            wide = fingerprinted(request_snapshot(target.spark, tables, covered), target.layout)
+            snapshot = request_snapshot(target.spark, tables, covered, workspace.materialize)
+            wide = fingerprinted(snapshot, target.layout)
             numbered = wide.withColumn("slice", _slice_number(covered, slice_length))
             by_slice = workspace.materialize(numbered, "slice")
             for number, window in enumerate(group):
@@ -71,10 +72,11 @@ def backfill_history(
     end: datetime = defaults.CLOCK,
     slice_length: timedelta = SLICE_LENGTH,
     clock: datetime = defaults.CLOCK,
+    view_name: str | None = None,
 ) -> DataFrame:
     """Backfill the requests created in ``[start, end)`` and list them, each with its slice."""
     span = TimeWindow(start, end)
-    target = wide_target(spark, output_folder(spark, target_dir, "target"))
+    target = wide_target(spark, output_folder(spark, target_dir, "target"), view_name)
     backfill(source, target, span, slice_length, clock)
     return created_in(target.read(), target.layout, span).select(
         KEY,

@@ -6,15 +6,25 @@ from pyspark.sql import functions as F
 from haulview.functions.columns import classify
 from haulview.operators.changes import DELETED_AT, is_live, live_rows
 from haulview.operators.joins import lookup_keys
-from haulview.sources.tables import Source, open_source
+from haulview.sources.tables import ParquetTables, Source, open_source
+from haulview.sources.views import publish_view
 
 
 def current_view(
     spark: SparkSession, source: Source, view_name: str = "current_requests"
 ) -> DataFrame:
-    """Publish the stored requests without tombstones as a SQL view, and return that view."""
-    stored = open_source(spark, source)["stored_requests"]
-    live_rows(stored).drop(DELETED_AT).createOrReplaceTempView(view_name)
+    """Publish the stored requests without tombstones as a SQL view, and return that view.
+
+    For a folder it is a lasting view in the catalog. Other sources exist only in this session, and
+    so does their view.
+    """
+    tables = open_source(spark, source)
+    live = live_rows(tables["stored_requests"]).drop(DELETED_AT)
+    if isinstance(tables, ParquetTables):
+        spark.catalog.dropTempView(view_name)
+        table = tables.sql_name("stored_requests")
+        return publish_view(spark, view_name, live.schema, table, where=f"{DELETED_AT} IS NULL")
+    live.createOrReplaceTempView(view_name)
     return spark.table(view_name)
 
 

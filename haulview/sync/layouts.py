@@ -20,6 +20,7 @@ WIDE_ROWS = TargetLayout(
     rules={"undated": NotNull(CREATED_AT), **PLATE_RULES},
     sort_by=("estado_solicitud", "cliente", "placa_vehiculo"),
     point_lookups=(KEY, "placa_vehiculo"),
+    json_columns=("eventos_detalle",),
 )
 
 # A plain copy of the requests table.

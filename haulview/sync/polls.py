@@ -18,6 +18,7 @@ from haulview.functions.times import local_time
 from haulview.operators.changes import ROW_HASH
 from haulview.operators.constraints import Constraints
 from haulview.operators.joins import Lookup, enrich, join_many_to_one, keep
+from haulview.operators.salting import repeat_rows
 from haulview.sources.schemas import REQUESTS
 from haulview.sources.scratch import materialize, output_folder, write_table
 from haulview.sources.tables import Source, open_source
@@ -81,24 +82,28 @@ def quarantine_invalid_rows(
     tables = open_source(spark, source)
     output_dir = output_folder(spark, output_dir, "quarantine")
 
-    polls = tables["request_polls"].withColumn("poll_key", F.struct(*POLL_KEY))
-    copies = polls.groupBy("poll_key").agg(F.count("*").alias("copies"))
+    # Each distinct row is judged once, so that copies cannot crowd any join.
+    columns = tables["request_polls"].columns
+    distinct = tables["request_polls"].groupBy(*columns).agg(F.count("*").alias("deliveries"))
+    polls = materialize(distinct).withColumn("poll_key", F.struct(*POLL_KEY))
+    copies = polls.groupBy("poll_key").agg(F.sum("deliveries").alias("copies"))
     # Repeats are usually few. Stored, their size is known and can spare the polls a shuffle.
     repeats = materialize(copies.where("copies > 1"))
     with_plates = enrich(
         join_many_to_one(polls, repeats, "poll_key").fillna(1, "copies"),
-        keep(*tables["request_polls"].columns, "copies"),
+        keep(*columns, "deliveries", "copies"),
         Lookup(tables["vehicles"], "vehicle_id", placa_vehiculo="placa"),
         Lookup(tables["trailers"], "trailer_id", placa_trailer="placa"),
     )
+    judged = materialize(with_plates.withColumn("reasons", POLL_CONSTRAINTS.reasons("copies")))
     verdict = F.when(F.isnull("reasons"), "accepted").otherwise("quarantined")
-    judged = with_plates.withColumn("reasons", POLL_CONSTRAINTS.reasons("copies"))
-    stored = write_table(judged.withColumn("verdict", verdict), f"{output_dir}/rows", "verdict")
+    delivered = repeat_rows(judged.withColumn("verdict", verdict), "deliveries")
+    stored = write_table(delivered, f"{output_dir}/rows", "verdict")
     _report_violations(stored, f"{output_dir}/violations")
 
     accepted = F.isnull("reasons").alias("accepted")
     plates = ("placa_vehiculo", "placa_trailer")
-    return stored.select(*POLL_KEY, "copies", *plates, "reasons", accepted).distinct()
+    return judged.select(*POLL_KEY, "copies", *plates, "reasons", accepted).distinct()
 
 
 def _fingerprints(polls: DataFrame, *columns: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The main job: keep the wide table of requests current."""
 
-from collections import ChainMap
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from haulview.operators.changes import DELETED_AT, ROW_HASH, UNTOUCHED
 from haulview.operators.constraints import check_constraints
 from haulview.plans.schema import CREATED_AT, KEY
 from haulview.plans.snapshot import request_snapshot
-from haulview.sources.scratch import output_folder
-from haulview.sources.tables import Source, Tables, open_source
+from haulview.sources.scratch import Workspace, output_folder
+from haulview.sources.tables import Overlay, Source, Tables, open_source
 from haulview.sync.cycle import run_cycle
 from haulview.sync.layouts import WIDE_ROWS
 from haulview.sync.polls import poll_at
@@ -41,8 +41,10 @@ class SyncSettings:
             raise ValueError(f"missing settings: {', '.join(missing)}")
 
 
-def wide_target(spark: SparkSession, target_dir: str, view_name: str = LIVE_VIEW) -> ParquetTarget:
-    """The 123-column target in a folder, with a view of its live rows."""
+def wide_target(
+    spark: SparkSession, target_dir: str, view_name: str | None = LIVE_VIEW
+) -> ParquetTarget:
+    """The 123-column target in a folder, with lasting views of its live rows."""
     return ParquetTarget(spark, target_dir, WIDE_ROWS, view_name)
 
 
@@ -55,9 +57,9 @@ def sync_wide_rows(
 ) -> Run:
     """Run one cycle over the wide rows of the last days' requests, into any kind of target."""
     window = TimeWindow.trailing(clock, window_days)
-    return run_cycle(
-        target, lambda: request_snapshot(target.spark, source, window), clock, window, outcomes_dir
-    )
+    with Workspace(target.spark) as workspace:
+        extract = partial(request_snapshot, target.spark, source, window, workspace.materialize)
+        return run_cycle(target, extract, clock, window, outcomes_dir)
 
 
 def sync_requests(
@@ -116,7 +118,7 @@ def source_as_polled(tables: Tables, polled_at: datetime) -> Tables:
     """The source as an archived poll saw it: that poll's requests and the events before it."""
     events = tables["status_events"].where(F.col("created_at") < local_time(polled_at))
     requests = poll_at(tables["request_polls"], polled_at)
-    return ChainMap({"requests": requests, "status_events": events}, tables)
+    return Overlay(tables, requests=requests, status_events=events)
 
 
 def check_snapshot(

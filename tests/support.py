@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -19,17 +20,10 @@ from pyspark.sql.types import StructType
 
 from haulview.defaults import CLOCK
 from haulview.plain_sql import statement_of
+from haulview.sources import scratch
 from haulview.sources.jdbc import Database
-from haulview.sources.schemas import (
-    CATALOG_SCHEMAS,
-    FACT_SCHEMAS,
-    REGISTRY_SCHEMAS,
-    SCHEMAS,
-    TEXT,
-    table_schema,
-)
-
-STACKS = {"registry": REGISTRY_SCHEMAS, "lookups": CATALOG_SCHEMAS}
+from haulview.sources.schemas import FACT_SCHEMAS, SCHEMAS, STACK_SCHEMAS, STACKS
+
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -55,10 +49,8 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     for name, schema in FACT_SCHEMAS.items():
         pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     for name, kinds in STACKS.items():
-        columns = {field.name: field.dataType for schema in kinds.values() for field in schema}
         rows = [{"kind": kind, **row} for kind in kinds for row in tables.get(kind, [])]
-        stacked = _arrow_table(table_schema(kind=TEXT, **columns), rows)
-        pq.write_table(stacked, folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(STACK_SCHEMAS[name], rows), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -94,6 +86,19 @@ def planned(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The physical plans of all tables that are stored inside a ``with`` block."""
+    plans, write = [], scratch._write
+
+    def recording(rows: DataFrame, *place: str) -> None:
+        plans.append(planned(rows))
+        write(rows, *place)
+
+    with mock.patch.object(scratch, "_write", recording):
+        yield plans
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()

@@ -19,10 +19,12 @@ def source(spark, tmp_path):
 
 def test_sync_backfill_and_verify(spark, source, tmp_path):
     target = f"--target={tmp_path / 'target'}"
-    assert main(["sync", source, target, CLOCK, "--window-days=2", "--view=default.wide"]) == 0
+    assert main(["sync", source, target, CLOCK, "--window-days=2"]) == 0
     other_session = spark.newSession()
-    assert other_session.table("default.wide").count() == 2
-    assert main(["backfill", source, target, CLOCK, "--start=2026-01-10", "--end=2026-01-13"]) == 0
+    assert other_session.table("live_requests").count() == 2
+    span = ["--start=2026-01-10", "--end=2026-01-13"]
+    assert main(["backfill", source, target, CLOCK, *span, "--view=default.wide"]) == 0
+    assert other_session.table("live_requests").count() == 4
     assert other_session.table("default.wide").count() == 4
 
     assert main(["verify", source, target, CLOCK, f"--output={tmp_path / 'fresh'}"]) == 0

@@ -1,15 +1,18 @@
 """Joins, scoping, preferences, constraints and surrogate ids."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from haulview.operators import broadcasting
+from haulview.operators import broadcasting, salting, surrogate_ids
 from haulview.operators.constraints import Constraints, MaxLength, NotNull, check_constraints
 from haulview.operators.joins import Decode, Lookup, enrich, join_many_to_one, keep, required_lookup
 from haulview.operators.preference import prefer_active, prefer_complete
 from haulview.operators.projection import conform_schema
 from haulview.operators.scoping import scope_children
 from haulview.operators.surrogate_ids import fill_surrogate_ids
+from haulview.operators.thinning import thin_out
 from haulview.sources.schemas import LONG, TEXT, table_schema
 from tests.support import NO_AUTO_BROADCAST, final_plan, settings, shuffle_partition_rows, values_of
 
@@ -122,10 +125,36 @@ def test_violations_are_counted_per_rule(spark):
     assert counts == {"null_key": 2, "repeated_key": 2, "long": 2, "blank": 1}
 
 
-def test_new_surrogate_ids_are_unique_repeatable_and_nearly_dense(spark):
+def test_new_surrogate_ids_are_repeatable_and_dense_over_many_lanes(spark, monkeypatch):
+    monkeypatch.setattr(surrogate_ids, "ROWS_PER_LANE", 400)
     rows = spark.range(5000).selectExpr("id AS key", "if(id < 100, id + 1, NULL) AS number")
-    numbers = dict(fill_surrogate_ids(rows, "key", "number", after=100).collect())
+    numbered = fill_surrogate_ids(rows, "key", "number", after=100)
+    numbers = dict(numbered.collect())
     assert all(numbers[key] == key + 1 for key in range(100))
-    assert len(set(numbers.values())) == 5000
-    assert max(numbers.values()) < 5600
+    assert sorted(numbers.values()) == list(range(1, 5001))
+    assert max(shuffle_partition_rows(numbered)) < 450
     assert dict(fill_surrogate_ids(rows.repartition(3), "key", "number", 100).collect()) == numbers
+    without_new = fill_surrogate_ids(rows.where("key < 9"), "key", "number", after=9)
+    assert "Exchange" not in final_plan(without_new)
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(salting, "COPIES_PER_TASK", 100)
+    rows = spark.createDataFrame([("hot", 8001), ("full", 100), ("one", 1)], "name string, n long")
+    repeated = salting.repeat_rows(rows, "n")
+    assert Counter(values_of(repeated)) == {"hot": 8001, "full": 100, "one": 1}
+    assert max(shuffle_partition_rows(repeated)) < 0.2 * 8001
+
+
+def test_thinning_leaves_a_few_copies_of_each_row_without_a_shuffle(spark):
+    thinned = thin_out(spark.range(0, 9000, 1, 2).selectExpr("least(id, 5) AS key"), "key")
+    assert sorted(values_of(thinned)) == [0, 1, 2, 3, 4, 5, 5]
+    assert "Exchange" not in final_plan(thinned)
+
+
+def test_the_more_partitions_there_are_the_sooner_a_key_is_hot(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 100 = 0, 0, id) AS key", "0 AS constant")
+    for partitions, expected in ((8, 0), (50, 1)):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            hot = salting.find_hot_keys(rows, "key", "constant")
+        assert (len(hot["key"].hashes), len(hot["constant"].hashes)) == (expected, 1)

@@ -4,11 +4,21 @@ import re
 
 import pytest
 
-from haulview.audits.relations import REQUEST_CHILDREN
 from haulview.exports import EXPORTS
 from haulview.plans.snapshot import request_snapshot
 from haulview.plans.topics import request_status_trail
-from tests.support import NO_AUTO_BROADCAST, planned, settings
+from haulview.sources.schemas import REGISTRY_SCHEMAS, REQUEST_CHILDREN
+from haulview.sync.targets import ParquetTarget
+from tests.notes import NOTES, cycle, note
+from tests.support import (
+    NO_AUTO_BROADCAST,
+    ago,
+    assert_same_rows,
+    planned,
+    plans_written,
+    rows_of,
+    settings,
+)
 
 FULL_PLAN_TEXT = {
     "spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"
@@ -23,7 +33,10 @@ def scans_of(plan, table):
 
 @pytest.mark.parametrize("name", EXPORTS)
 def test_no_job_pairs_all_rows_sorts_them_in_one_task_or_loops_in_python(spark, given_folder, name):
-    plan = planned(EXPORTS[name](spark, given_folder))
+    with plans_written() as plans:
+        result = EXPORTS[name](spark, given_folder)
+    plan = "\n".join([*plans, planned(result)])
+    assert given_folder in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -43,3 +56,29 @@ def test_a_topic_reads_only_the_columns_it_needs(spark, given_folder):
     with settings(spark, FULL_PLAN_TEXT):
         (scan,) = scans_of(planned(request_status_trail(spark, given_folder)), "status_events")
     assert "comment" not in scan
+
+
+def test_the_snapshot_reads_requests_once_and_cuts_the_registry_before_any_shuffle(
+    spark, given_folder
+):
+    with settings(spark, NO_AUTO_BROADCAST | FULL_PLAN_TEXT), plans_written() as plans:
+        snapshot = request_snapshot(spark, given_folder)
+        final, rows = planned(snapshot), rows_of(snapshot)
+    assert len(scans_of("\n".join([*plans, final]), "requests")) == 1
+    assert not scans_of(final, "registry")
+    for kind in REGISTRY_SCHEMAS:
+        (cut,) = [plan for plan in plans if f"EqualTo(kind,{kind})" in plan]
+        (scan,) = scans_of(cut, "registry")
+        above_scan = cut[: cut.index(scan)]
+        assert "LeftSemi" in above_scan
+        assert "Exchange" not in above_scan
+    assert_same_rows(rows, rows_of(request_snapshot(spark, given_folder)))
+
+
+def test_another_session_reads_one_day_of_the_view_by_its_partition(spark, tmp_path):
+    target = ParquetTarget(spark, tmp_path, NOTES, view_name="dated_notes")
+    cycle(target, [note(1), note(2, created_at=ago(days=2))])
+    query = "SELECT id FROM dated_notes_by_day WHERE created_day = DATE '2026-01-14'"
+    one_day = spark.newSession().sql(query)
+    assert re.search(r"PartitionFilters: \[[^]]*created_day#\d+ = 2026-01-14", planned(one_day))
+    assert one_day.collect() == [(1,)]

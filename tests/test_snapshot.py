@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from haulview.functions.times import TimeWindow
 from haulview.plain_sql import statement_of
-from haulview.plans import topics
+from haulview.plans import rollups, topics
 from haulview.plans.event_log import normalize_json_comments
 from haulview.plans.schema import KEY, SNAPSHOT
 from haulview.plans.snapshot import analyst_report, request_snapshot
@@ -157,6 +157,16 @@ def test_a_history_built_in_segments_equals_the_statements(spark, tmp_path):
     assert_same_rows(rows_of(request_snapshot(spark, folder)), assembled_from_topics(folder))
 
 
+def test_a_history_too_long_for_a_cell_fails_with_its_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "MAX_HISTORY_BYTES", 10_000)
+    tables = four_requests()
+    tables["status_events"] += [
+        {"id": n, "request_id": 2003, "created_at": ago()} for n in range(100, 400)
+    ]
+    with pytest.raises(Exception, match="history of request 2003 does not fit"):
+        topics.request_event_history(spark, write_source(tmp_path, **tables)).collect()
+
+
 def test_a_source_that_lost_a_column_fails_the_job(spark, tmp_path):
     path = f"{write_source(tmp_path, **four_requests())}/requests.parquet"
     pq.write_table(pq.read_table(path).drop_columns("freight"), path)

@@ -7,12 +7,13 @@ import pytest
 
 from haulview.defaults import CLOCK
 from haulview.sources.day_table import DayTable
-from haulview.sources.files import OwnFolder
+from haulview.sources.files import Folder, OwnFolder
 from haulview.sources.scratch import scratch_root, write_table
-from haulview.sync.runs import RunLog
+from haulview.sync.runs import COUNTS, RunLog
+from haulview.sync.schedule import run_due_cycles
 from haulview.sync.targets import ParquetTarget
 from tests.notes import LATER, LATEST, NOTES, cycle, note, state
-from tests.support import ago, files_in
+from tests.support import ago, files_in, frame
 
 
 class Crash(BaseException):
@@ -84,6 +85,83 @@ def test_a_restart_finishes_an_interrupted_commit(
     assert state(restarted)[1] == ("newer", LATEST, None)
 
 
+@pytest.mark.parametrize(
+    ("second_days", "owner", "step", "completes"),
+    [
+        ((3, 4), DayTable, "_stage", False),
+        ((3, 4), DayTable, "move_day", True),
+        ((3, 4), RunLog, "record_success", False),
+        ((3, 4), RunLog, "record_success", True),
+        ((1, 4), DayTable, "_stage", False),
+        ((1, 4), DayTable, "overwrite_days", False),
+        ((1, 4), RunLog, "record_success", False),
+        ((1, 4), RunLog, "record_success", True),
+    ],
+    ids=[
+        f"{moment} {path} days"
+        for path in ("adding", "replacing")
+        for moment in ("before", "while", "after", "after logging")
+    ],
+)
+def test_the_log_adds_up_wherever_a_cycle_fails(
+    spark, tmp_path, monkeypatch, second_days, owner, step, completes
+):
+    def extract(window):
+        new = [note(day + 1, created_at=ago(days=day)) for day in second_days]
+        return frame(spark, NOTES.columns, [note(1), *(new if window.end > CLOCK else [])])
+
+    def failing(*arguments, run_step=getattr(owner, step), **named):
+        if completes:
+            run_step(*arguments, **named)
+        raise OSError
+
+    target = ParquetTarget(spark, tmp_path, NOTES)
+    run_due_cycles(target, [CLOCK], extract, 7)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(owner, step, failing)
+        run_due_cycles(target, [LATER], extract, 7, stop_on_error=True)
+    run_due_cycles(target, [CLOCK, LATER], extract, 7, stop_on_error=True)
+
+    runs = target.run_log.read().collect()
+    assert [sum(run[count] or 0 for run in runs) for count in COUNTS] == [4, 3, 0, 1, 0]
+    assert len({run.run_id for run in runs}) == len({run.started_at for run in runs}) == len(runs)
+    assert sorted(row.surrogate_id for row in target.read().collect()) == [1, 2, 3]
+    assert target.extent() == (3, 3)
+    assert not list((tmp_path / "staged").iterdir())
+
+
+def test_a_killed_first_load_is_finished_even_from_half_a_moved_day(
+    spark, tmp_path, monkeypatch, caplog
+):
+    def create_the_day_only(table, copy, name):
+        Folder(spark, f"{tmp_path}/rows/{name}").create()
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(DayTable, "move_day", create_the_day_only)
+        cycle(ParquetTarget(spark, tmp_path, NOTES), [note(1), note(2, created_at=ago(days=2))])
+
+    restarted = ParquetTarget(spark, tmp_path, NOTES)
+    for _ in range(2):
+        restarted.prepare()
+    (run,) = restarted.run_log.read().collect()
+    assert (run.success, run.inserted, len(state(restarted))) == (True, 2, 2)
+    assert run.resumes not in (None, run.run_id)
+    assert not files_in(tmp_path / "staged")
+    assert "left by an earlier job" in caplog.text
+
+
+def test_the_extent_is_measured_once_after_adoption_and_then_carried(spark, tmp_path, monkeypatch):
+    target = ParquetTarget(spark, tmp_path, NOTES)
+    stored = [note(1) | {"surrogate_id": 7}, note(2) | {"surrogate_id": 40, "deleted_at": CLOCK}]
+    target.adopt(frame(spark, NOTES.stored_schema, stored))
+    assert target.extent() == (40, 1)
+    assert cycle(target, [note(1), note(2), note(3)]) == {"inserted": 1, "updated": 1, "skipped": 1}
+    assert max(row.surrogate_id for row in target.read().collect()) == 41
+    monkeypatch.setattr(DayTable, "read", crash)
+    assert ParquetTarget(spark, tmp_path, NOTES).extent() == (41, 3)
+
+
 def test_cycles_leave_no_scratch_files_behind(spark, tmp_path):
     scratch = Path(scratch_root(spark))
     before = set(scratch.iterdir())
@@ -102,6 +180,12 @@ def test_existing_output_is_never_replaced(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def root(master, warehouse):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": warehouse}
+        return scratch_root(SimpleNamespace(conf=conf, sparkContext=context))
+
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+        root("yarn", "file:/home/warehouse")
+    assert root("yarn", "hdfs:///warehouse").startswith("hdfs:///warehouse/")
+    assert root("local[2]", "file:/home/warehouse").startswith("file:/home/warehouse/")

@@ -1,5 +1,6 @@
 """Streams give the same result for any order of arrival, after restarts and after replays."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -7,13 +8,15 @@ import pytest
 from haulview.defaults import CLOCK
 from haulview.plans.schema import KEY, SNAPSHOT
 from haulview.plans.snapshot import request_snapshot
+from haulview.sources.files import Folder
 from haulview.sources.schemas import DELIVERIES, REQUEST_POLLS, STATUS_EVENTS
 from haulview.streaming import feeds, matching, refresh, traffic
 from haulview.streaming.queries import StreamSettings
 from haulview.streaming.replay import Inbox, Replay
+from haulview.streaming.sinks import store_updates
 from haulview.sync.layouts import POLLED_ROWS
 from haulview.sync.targets import ParquetTarget
-from haulview.sync.wide import wide_target
+from haulview.sync.wide import sync_wide_rows, wide_target
 from tests.notes import LATER, NOTES, note
 from tests.scenario import four_requests
 from tests.support import ago, assert_same_rows, by_key, files_in, frame, rows_of, write_source
@@ -72,7 +75,7 @@ def test_an_older_poll_loses_even_to_a_newer_one_without_new_values(
     before = files_in(tmp_path / "target" / "rows")
     forget_last_commit(tmp_path)
     feeds.start_upsert(inbox.stream(), target, settings).awaitTermination()
-    assert target.run_log.successes().count() == 4
+    assert target.run_log.read().count() == 3
     assert files_in(tmp_path / "target" / "rows") == before
 
 
@@ -92,7 +95,7 @@ def test_a_late_event_rebuilds_only_its_request_from_its_whole_history(
     spark, tmp_path, settings, inbox_for
 ):
     tables = four_requests()
-    folder = write_source(tmp_path / "source", **tables)
+    folder = write_source(tmp_path / "source", **tables | {"status_events": []})
     inbox, deliver = inbox_for(STATUS_EVENTS)
     target = wide_target(spark, tmp_path / "target")
     genesis, *others = tables["status_events"]
@@ -105,9 +108,29 @@ def test_a_late_event_rebuilds_only_its_request_from_its_whole_history(
     assert [run.rows_read for run in target.run_log.read().orderBy("clock").collect()] == [4, 1]
     stored = by_key(target.live(), KEY)
     assert [key for key, row in stored.items() if row["sincronizado_at"] == LATER] == [2001]
-    assert_same_rows(
-        rows_of(target.live().select(*SNAPSHOT.names)), rows_of(request_snapshot(spark, folder))
-    )
+    expected = request_snapshot(spark, write_source(tmp_path / "complete", **tables))
+    assert_same_rows(rows_of(target.live().select(*SNAPSHOT.names)), rows_of(expected))
+
+
+def test_a_streamed_event_joins_the_history_that_the_source_holds(
+    spark, tmp_path, settings, inbox_for
+):
+    tables = four_requests()
+    folder = write_source(tmp_path / "source", **tables)
+    target = wide_target(spark, tmp_path / "target", "refreshed")
+    sync_wide_rows(folder, target, CLOCK, 7)
+
+    inbox, deliver = inbox_for(STATUS_EVENTS)
+    deliver(tables["status_events"][2], *[event(8, 2001, 15, ago(hours=1))] * 2)
+    for _ in range(2):
+        refresh.start_refresh(inbox, folder, target, settings, 7, lambda: LATER).awaitTermination()
+        forget_last_commit(tmp_path)
+
+    row = by_key(spark.newSession().table("refreshed"), KEY)[2001]
+    assert [entry["evento_id"] for entry in json.loads(row["eventos_detalle"])] == [1, 2, 3, 8]
+    assert row["novedad"] == "Creado -> Fin de Cargue -> En transito -> Anulado"
+    assert (row["reporto_fin_cargue"], row["fecha_fin_cargue"]) == (True, ago(hours=20))
+    assert [run.rows_read for run in target.run_log.read().orderBy("clock").collect()] == [4, 1]
 
 
 def test_counts_take_in_late_events_and_ignore_a_replay(spark, tmp_path, settings, inbox_for):
@@ -159,6 +182,7 @@ def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path, settings, i
         streams = (events.stream(), deliveries.stream())
         matching.start_delivery_matching(*streams, pairs, settings, hot).awaitTermination()
 
+    catch_up(matching.HotRequests())
     deliver_events(event(1, 1, 7, ago(days=7)))
     deliver_deliveries(delivery(1, 2, ago()))
     hot = matching.find_hot_requests(events.received(), deliveries.received())
@@ -171,6 +195,35 @@ def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path, settings, i
     catch_up()
     found = spark.read.parquet(pairs).select("event_id", "delivery_id")
     assert sorted(found.collect()) == [(1, 2), (2, 1)]
+    assert matching._settled(Folder(spark, settings.checkpoint_dir), matching.HotRequests()) == hot
+
+
+def test_a_request_with_a_hundredth_of_the_deliveries_is_salted(spark):
+    deliveries = spark.range(20_000).selectExpr(
+        "id",
+        "if(id % 100 = 0, -1, id) AS request_id",
+        "true AS accomplished",
+        "false AS annulled",
+        "TIMESTAMP_NTZ '2026-01-15' AS date_comply",
+    )
+    hot = matching.find_hot_requests(frame(spark, STATUS_EVENTS, []), deliveries).deliveries
+    salted = deliveries.select("request_id", hot.one_salt("request_id", "id")).distinct()
+    spread = salted.groupBy("request_id").count().where("count > 1")
+    assert spread.collect() == [(-1, matching.SALTS)]
+
+
+def test_storing_counts_reads_only_the_days_of_the_updates(spark, tmp_path):
+    table, keys = traffic.status_counts_table(spark, tmp_path), ["period_start", "requeststatus_id"]
+
+    def store(count, *days):
+        rows = [{"period_start": ago(days=day), "event_count": count} for day in days]
+        store_updates(table, frame(spark, traffic.STATUS_COUNTS, rows), keys)
+
+    store(1, 1, 2)
+    for file in tmp_path.glob("rows/day=2026-01-13/*.parquet"):
+        file.write_text("made unreadable for this test")
+    store(2, 1)
+    assert table.read().where("day = '2026-01-14'").select("event_count").collect() == [(2,)]
 
 
 def test_a_replay_refuses_a_used_folder(spark, tmp_path):

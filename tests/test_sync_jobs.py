@@ -14,6 +14,7 @@ from haulview.plans.schema import CREATED_AT, KEY, SNAPSHOT
 from haulview.plans.snapshot import request_snapshot
 from haulview.sources.tables import open_source
 from haulview.sync.backfill import backfill
+from haulview.sync.consumers import current_view
 from haulview.sync.layouts import REQUEST_ROWS
 from haulview.sync.maintenance import assign_surrogate_ids, stored_state
 from haulview.sync.polls import quarantine_invalid_rows
@@ -43,6 +44,11 @@ def test_the_first_sync_publishes_123_columns(spark, folder):
     ]
 
 
+def test_the_current_view_serves_other_sessions(spark, awkward_folder):
+    own = rows_of(current_view(spark, awkward_folder, "published"))
+    assert_same_rows(rows_of(spark.newSession().table("published")), own)
+
+
 def test_catching_up_equals_comparing_two_snapshots(spark, tmp_path):
     now, polled_at = awkward_tables(seed=2), ago(hours=1)
     unchanged = {"id": 998, "created_at": ago(days=1)}
