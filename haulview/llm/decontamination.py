@@ -48,7 +48,8 @@ def find_contamination(
     - ``hits``: those words as maximal spans of word positions.
     - ``items``: the distinct ids, as sorted texts, of the items whose windows occur.
 
-    An item without words, or null, matches nothing. One with a null id hits words but is not listed.
+    An item without words, or null, matches nothing. One with a null id hits words but is not
+    listed.
     """
     marked, findings = _with_findings(docs, benchmark, window_words, portion_bytes)
     return with_fields(marked, F.col(findings)).drop(findings)

@@ -59,8 +59,8 @@ def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
     """Where two texts differ, judged by their trees alone. A null tree counts as an empty text's.
 
     ``removed`` holds the spans of the old text, in code points, whose sentences the new one lacks,
-    and ``added`` the reverse. ``likeness`` is the share of both texts outside these spans, and 1 for
-    two empty texts. A part that only moved is no edit, though it changes the root.
+    and ``added`` the reverse. ``likeness`` is the share of both texts outside these spans, and 1
+    for two empty texts. A part that only moved is no edit, though it changes the root.
     """
     pair = F.struct(as_column(old).alias("old"), as_column(new).alias("new"))
     return per_batch(_compare, _COMPARISON, pair)

@@ -134,7 +134,7 @@ def bands_needed(similarity: float, band_size: int, agreeing: int, max_miss: flo
     equal = similarity**band_size
 
     def miss(bands: int) -> float:
-        chances = (math.comb(bands, k) * equal**k * (1 - equal) ** (bands - k) for k in range(agreeing))
-        return sum(chances)
+        too_few = range(agreeing)
+        return sum(math.comb(bands, k) * equal**k * (1 - equal) ** (bands - k) for k in too_few)
 
     return next(bands for bands in itertools.count(agreeing) if miss(bands) <= max_miss)

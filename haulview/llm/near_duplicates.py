@@ -63,7 +63,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
 
     ``component_id`` is the least id that can be reached over links, and ``kept`` marks the document
     that has it. A text without words, or null, has no shingles and is linked with nothing. A row
-    with a null id is linked by its text like any other, and kept only if its group has no id at all.
+    with a null id is linked by its text like any other, and kept only if its group has no id at
+    all.
     """
     return _groups(docs, similarity or Similarity()).select(
         "key.doc_id", "n_shingles", "component_id", "kept"

@@ -19,7 +19,7 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 
 @dataclass(frozen=True)
 class Lengths:
-    """The words in the shortest repeat that counts, and in a seed. The latter only affects speed."""
+    """The words in the shortest repeat that counts, and in a seed, which only affects speed."""
 
     window: int
     seed: int
