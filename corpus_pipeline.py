@@ -57,9 +57,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to it.
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trip``.
 
-    A null text has no tokens. Every row stays, and a column of one of these names is replaced.
+    The last says whether the ids decode to the text. A null text has no tokens. Every row stays,
+    and a column of one of these names is replaced.
     """
     tokenizer, ids = BytePairTokenizer(read_ranks()), unused_name(docs, "_ids")
     encoded = docs.withColumn(ids, tokenizer.encode("text"))
