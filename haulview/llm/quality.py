@@ -28,7 +28,7 @@ LEARNING_RATE = 0.003
 
 # The weight of the squared weights against the summed loss. It matters less the more examples
 # there are.
-WEIGHT_PENALTY = 30.0
+WEIGHT_PENALTY = 10.0
 
 # One example in this many is kept from the network, to choose the temperature.
 CALIBRATION_EVERY = 5
@@ -120,7 +120,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
     weights = random.normal(0, 0.1, weight_count(_LAYOUT))
     network = Network(features.mean(0), features.std(0) + 1e-3, weights)
     optimizer = Adam(weights, LEARNING_RATE)
-    penalty = WEIGHT_PENALTY / (len(labels) + weight_count(_LAYOUT) / 10)
+    penalty = WEIGHT_PENALTY / len(labels)
     for _ in range(STEPS):
         drawn = random.integers(len(labels), size=EXAMPLES_PER_STEP)
         optimizer.step(network.gradient(features[drawn], labels[drawn], penalty))

@@ -7,7 +7,6 @@ like vectors. Sums need no iteration: each partition adds up its own, and the to
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from string import punctuation
 from typing import Self
 
@@ -22,7 +21,12 @@ from haulview.llm.words import Words, byte_kinds
 # Words are hashed to this many rows, so the table has the same size for any corpus.
 ROWS = 2**14
 DIMENSIONS = 64
-POOLED_SIZE = 2 * DIMENSIONS + 2
+
+# Vectors this many words apart are multiplied, within steps that bound the memory for a long text.
+_DISTANCES = (1, 2)
+_WORDS_PER_STEP = 2**14
+
+POOLED_SIZE = 2 * (DIMENSIONS + 2) + len(_DISTANCES)
 
 # The non-zero entries of an index vector.
 _SIGNS = (1, -1, 1, -1)
@@ -41,27 +45,39 @@ class WordVectors:
     def learn(cls, docs: DataFrame) -> Self:
         """Vectors from all words of all texts. They do not depend on order or partitioning.
 
-        A word's vector is its context vector plus its own index vector, both of unit length.
+        A word's vector is its context vector plus its own index vector, all of unit length.
         """
         sums = sum_over_partitions(docs.select(whole_text()), _context_sums, ROWS * DIMENSIONS)
         index = np.zeros((ROWS, DIMENSIONS))
         np.put_along_axis(index, _index_places().T, _SIGNS, axis=1)
-        return cls((_unit_rows(sums.reshape(index.shape)) + _unit_rows(index)).astype(np.float32))
+        vectors = _unit_rows(sums.reshape(index.shape)) + _unit_rows(index)
+        return cls(_unit_rows(vectors).astype(np.float32))
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean vector of its words, that of its distinct words, and their lengths.
+        """One row of ``POOLED_SIZE`` numbers per text. A text without words gets zeros."""
+        words, rows = _rows_of_words(texts)
+        pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
+        for text in np.flatnonzero(words.counts):
+            pooled[text] = self._pool(rows[words.offsets[text] : words.offsets[text + 1]])
+        return pooled
 
-        The two means differ where a text repeats itself. A text without words gets zeros.
+    def _pool(self, rows: np.ndarray) -> np.ndarray:
+        """The mean vectors of all words and of the distinct ones, with their lengths and counts.
+
+        The two differ where a text repeats itself. So does the mean product of nearby vectors,
+        which comes last.
         """
-        words, rows = _rows_of_words(texts)
-        means = np.zeros((len(texts), 2, DIMENSIONS), np.float32)
-        for mean, (start, stop) in zip(means, pairwise(words.offsets), strict=True):
-            if stop > start:
-                distinct, uses = np.unique(rows[start:stop], return_counts=True)
-                shares = np.full((2, len(distinct)), 1 / len(distinct), np.float32)
-                shares[0] = uses / (stop - start)
-                mean[:] = shares @ self.table.take(distinct, axis=0)
-        return np.hstack([means.reshape(len(texts), 2 * DIMENSIONS), np.linalg.norm(means, axis=2)])
+        distinct, uses = np.unique(rows, return_counts=True)
+        shares = np.full((2, len(distinct)), 1 / len(distinct), np.float32)
+        shares[0] = uses / len(rows)
+        means = shares @ self.table.take(distinct, axis=0)
+        sizes = np.log([*np.linalg.norm(means, axis=1) + 1e-6, len(rows), len(distinct)])
+
+        products = np.zeros(len(_DISTANCES))
+        for start in range(0, len(rows), _WORDS_PER_STEP):
+            vectors = self.table.take(rows[start : start + _WORDS_PER_STEP], axis=0)
+            products += [np.vdot(vectors[apart:], vectors[:-apart]) for apart in _DISTANCES]
+        return np.concatenate([*means, sizes, products / len(rows)])
 
 
 def _rows_of_words(texts: pa.Array) -> tuple[Words, np.ndarray]:

@@ -16,7 +16,7 @@ def test_words_with_like_neighbours_get_like_vectors_under_any_partitioning(docu
     docs = documents(enumerate(texts))
     vectors = WordVectors.learn(docs)
     cat, dog, run = vectors.pooled(pa.array(["cat", "dog", "run"]))[:, :DIMENSIONS]
-    assert cat @ dog > 0.5 + cat @ run
+    assert cat @ dog - cat @ run > cat @ cat / 4
     assert np.array_equal(vectors.table, WordVectors.learn(docs.coalesce(1)).table)
 
 
