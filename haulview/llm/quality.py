@@ -30,7 +30,7 @@ LEARNING_RATE = 0.003
 # there are.
 WEIGHT_PENALTY = 10.0
 
-# One example in this many is kept from the network, to choose the temperature.
+# Of each label, one example in this many is kept from the network, to choose the temperature.
 CALIBRATION_EVERY = 5
 
 _LAYOUT = {
@@ -106,7 +106,8 @@ def train_quality_classifier(
     """
     vectors = WordVectors.learn(docs)
     features, answers = _examples(docs, labels, label, vectors, max_examples)
-    calibrating = np.arange(1, len(answers) + 1) % CALIBRATION_EVERY == 0
+    calibrating = np.zeros(len(answers), bool)
+    calibrating[np.argsort(answers, kind="stable")[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = 1
     network = fit_network(features[~calibrating], answers[~calibrating])
     temperature = fit_temperature(network.logits(features[calibrating]), answers[calibrating])
     return QualityClassifier(vectors, network, temperature)
