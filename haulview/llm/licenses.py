@@ -160,8 +160,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     usable = digests.where(F.isnotnull("license") & (F.col("digest") != hashlib.sha256().digest()))
     known = materialize(usable.distinct())
 
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text())
-    passages = numbered.select("doc_id", "row", _passages().alias("passages"))
+    # Rows are numbered as they are stored, so a task that is run again cannot renumber them.
+    digested = docs.select("doc_id", _passages().alias("passages"))
+    passages = materialize(digested.withColumn("row", F.monotonically_increasing_id()))
     matched = join_many_to_one(
         passages.select("doc_id", "row", F.inline("passages")),
         broadcast_if_few(known, known.count(), row_bytes=64),
