@@ -1,6 +1,6 @@
 """Audits of how the source tables relate: what a join would multiply, hide or overload."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulview import defaults
@@ -12,11 +12,12 @@ from haulview.operators.profiling import (
     frequent_values,
     join_loss,
     stack_labelled,
+    value_overlaps,
 )
 from haulview.operators.projection import stack
 from haulview.operators.scoping import KeyScope
 from haulview.plans.statuses import OLD_STATUS
-from haulview.sources.schemas import REQUEST_CHILDREN
+from haulview.sources.schemas import REQUEST_CHILDREN, STACKS
 from haulview.sources.tables import Source, open_source, requests_in, source_column
 
 # Columns that hold ids, and the table that each points to.
@@ -75,6 +76,28 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def foreign_key_discovery(spark: SparkSession, source: Source) -> DataFrame:
+    """For every column named ``*_id``, the tables that it may point to, ranked by shared values.
+
+    Neither names nor known links have a say, so the ranking is evidence for or against a join.
+    """
+    tables = open_source(spark, source)
+
+    def uses(name: str) -> DataFrame:
+        columns = [column for column in tables[name].columns if column.endswith("_id")]
+        values = tables[name].unpivot([], columns, "link", "value")
+        return values.withColumn("link", F.concat(F.lit(f"{name}."), "link"))
+
+    def ids(name: str) -> DataFrame:
+        candidate = F.concat(F.lit(f"{name}."), "kind") if name in STACKS else F.lit(name)
+        return tables[name].select(candidate.alias("candidate"), F.col("id").alias("value"))
+
+    names = ("requests", *REQUEST_CHILDREN, "bookings", "booking_addresses", *STACKS)
+    overlaps = value_overlaps(stack(map(uses, names)), stack(map(ids, names)))
+    by_similarity = Window.partitionBy("link").orderBy(F.desc("similarity"))
+    return overlaps.withColumn("candidate_rank", F.rank().over(by_similarity).cast("long"))
+
+
 def approx_hot_keys(spark: SparkSession, source: Source, min_share: float = 0.0075) -> DataFrame:
     """The ids that hold a large share of a table, found in one pass without shuffling its rows.
 

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.aggregates import last_activity, latest_value, total
-from haulview.functions.columns import is_true
-from haulview.functions.times import HOUR, elapsed, local_time, period_start
+from haulview.functions.columns import classify, is_true
+from haulview.functions.times import (
+    HOUR,
+    MICROSECOND,
+    elapsed,
+    local_time,
+    period_number,
+    period_start,
+)
 from haulview.operators.ordered import previous, scan_groups
 from haulview.sources.scratch import materialize
 from haulview.sources.tables import Source, open_source
@@ -100,3 +107,40 @@ def sync_outages(
         F.isnull("next_success").alias("ongoing"),
         "failed_attempts",
     )
+
+
+def sync_failure_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """Unsuccessful runs by how they ended, how far they got and their error, with their recovery.
+
+    The counts that a run logged tell how far it got. It has recovered once a later run of its
+    target succeeds.
+    """
+    ending = classify({"killed": F.isnull("success"), "failed": ~F.col("success")})
+    stages = {"extract": F.isnull("rows_read"), "upsert": F.isnull("inserted")}
+    runs = open_source(spark, source)["sync_runs"].select(
+        *RUN_KEY,
+        ending.alias("ending"),
+        classify(stages, default="soft_delete").alias("stage"),
+        "error_text",
+    )
+    runs = materialize(runs.distinct()).withColumn("age", -period_number("started_at", MICROSECOND))
+
+    # Going from the newest run to the oldest, what comes "before" a run is what followed it.
+    success_start = F.when(F.isnull("ending"), F.col("started_at"))
+    followed = scan_groups(
+        runs,
+        ["target_name"],
+        ["age"],
+        next_at=previous("started_at"),
+        recovered_at=previous(success_start),
+    )
+    causes = followed.where(F.isnotnull("ending")).groupBy("ending", "stage", "error_text")
+    return causes.agg(
+        F.count("*").alias("runs"),
+        F.count_distinct("target_name").alias("targets"),
+        F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"),
+        F.count_if(F.col("next_at") == F.col("recovered_at")).alias("recovered_next_run"),
+        F.count_if(F.isnull("recovered_at")).alias("unrecovered"),
+        F.avg(elapsed("started_at", "recovered_at")).alias("mean_recovery_seconds"),
+    )

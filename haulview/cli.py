@@ -14,6 +14,7 @@ from haulview.audits.target import release_verification, with_target
 from haulview.exports import EXPORTS, compute_export
 from haulview.functions.json_text import LOSSLESS_JSON
 from haulview.functions.times import TimeWindow
+from haulview.plans.privacy import ExportSettings, write_pseudonymized
 from haulview.plans.snapshot import write_report
 from haulview.session import build_session
 from haulview.sources.jdbc import Database, JdbcTables
@@ -33,6 +34,7 @@ from haulview.sync.database import (
     publish_wide_rows,
 )
 from haulview.sync.layouts import POLLED_ROWS, REQUEST_ROWS, WIDE_ROWS
+from haulview.sync.migrations import MIGRATED_VIEW, sync_migrated_requests
 from haulview.sync.polls import poll_times, quarantine_invalid_rows
 from haulview.sync.schedule import due_turns, sync_polls
 from haulview.sync.targets import ParquetTarget, Target
@@ -44,6 +46,8 @@ Command = Callable[[SparkSession, Options], StreamingQuery | int | None]
 # In place of a folder, this stands for the database named by SOURCE_DB_* or TARGET_DB_*.
 DATABASE = "database"
 
+SECRET = "EXPORT_SECRET"
+
 _OPTIONS = {
     "source": {"required": True, "help": f"folder with the source tables, or '{DATABASE}'"},
     "target": {"required": True, "help": f"folder to keep current, or a wide '{DATABASE}'"},
@@ -111,6 +115,14 @@ def _sync_database(spark: SparkSession, options: Options) -> None:
     cycle(spark, os.environ, options.clock, options.window_days, _run_log(options))
 
 
+def _sync_copy(spark: SparkSession, options: Options) -> None:
+    """Migrate a plain copy of the requests to its latest version, and run one cycle into it."""
+    source = _source(spark, options.source)
+    sync_migrated_requests(
+        spark, source, options.target, options.clock, options.window_days, options.view
+    )
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load past requests into the wide target, resuming after the finished slices."""
     span, length = TimeWindow(options.start, options.end), timedelta(days=options.slice_days)
@@ -189,6 +201,13 @@ def _report(spark: SparkSession, options: Options) -> None:
     write_report(spark, source, options.output, options.clock, options.window_days)
 
 
+def _pseudonymize(spark: SparkSession, options: Options) -> None:
+    """Write the window's wide rows without personal data, under the secret in EXPORT_SECRET."""
+    window, secret = TimeWindow.trailing(options.clock, options.window_days), os.getenv(SECRET)
+    source = _source(spark, options.source)
+    write_pseudonymized(spark, ExportSettings(source, options.output, window, secret))
+
+
 def _quarantine(spark: SparkSession, options: Options) -> None:
     """Sort polled rows into accepted and quarantined ones."""
     quarantine_invalid_rows(spark, _source(spark, options.source), options.output)
@@ -217,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     wide = ("source", "target", "view", "run-log")
     add("sync", _sync, *wide, *times)
     add("sync-database", _sync_database, "run-log", "plain", *times)
+    copy = add("sync-copy", _sync_copy, "source", "target", "view", *times)
+    copy.set_defaults(view=MIGRATED_VIEW)
     add("backfill", _backfill, *wide, "start", "end", "slice-days", "redo", "clock")
     add("sync-polls", _sync_polls, "source", "target", "window-days")
     progress = ("checkpoint", "every-seconds")
@@ -229,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stream-pairs", _stream_pairs, "events", "deliveries", "history", *stream)
     add("verify", _verify, "source", "target", "run-log", "output", *times).set_defaults(view=None)
     add("report", _report, "source", "output", *times)
+    add("pseudonymize", _pseudonymize, "source", "output", *times)
     add("quarantine", _quarantine, "source", "output")
     export = add("export", _export, "source", "output", "format", "history-days", *times)
     export.add_argument("job", choices=EXPORTS, metavar="JOB", help=", ".join(EXPORTS))

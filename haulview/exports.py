@@ -47,6 +47,7 @@ EXPORTS: dict[str, Callable[..., DataFrame]] = {
         polls.request_version_history,
         relations.fanout_profile,
         relations.join_loss_audit,
+        relations.foreign_key_discovery,
         relations.approx_hot_keys,
         relations.source_viability_gate,
         contents.table_activity,
@@ -64,6 +65,7 @@ EXPORTS: dict[str, Callable[..., DataFrame]] = {
         run_log.outcome_totals,
         run_log.run_health_alerts,
         run_log.sync_outages,
+        run_log.sync_failure_causes,
         operations.customer_status_board,
         operations.site_loading_punctuality,
         operations.trip_exceptions,

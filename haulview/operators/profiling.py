@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulview.functions.aggregates import conditional_counts, total
 from haulview.operators.projection import stack
+from haulview.sources.scratch import materialize
 
 # A sketch of this many values is off by less than 0.1 percent of the rows it has seen.
 TRACKED_VALUES = 3000
@@ -74,6 +75,44 @@ def join_loss(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     )
 
 
+def value_overlaps(uses: DataFrame, ids: DataFrame) -> DataFrame:
+    """How the values in ``link, value`` overlap the sets of ids in ``candidate, value``.
+
+    One row per link and candidate that share a value. Rows are grouped by value once, and values
+    that lie in the same candidates are counted together before links and candidates are paired.
+    """
+    marks = stack([uses, ids]).where(F.isnotnull("value"))
+    counted = marks.groupBy("value", "link", "candidate").count()
+    per_value = counted.groupBy("value").agg(
+        F.collect_list(F.when(F.isnotnull("link"), F.struct("link", "count"))).alias("links"),
+        F.sort_array(F.collect_list("candidate")).alias("candidates"),
+    )
+    # A null link stands for every value, which gives each candidate's size.
+    entries = "inline(array_append(links, named_struct('link', string(NULL), 'count', 0L)))"
+    classes = materialize(
+        per_value.selectExpr("candidates", entries)
+        .groupBy("link", "candidates")
+        .agg(F.count("*").alias("size"), F.sum("count").alias("uses"))
+    )
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).sum("size", "uses")
+
+    links = summed(classes, "link").toDF("link", "link_values", "filled_rows")
+    pairs = summed(classes.withColumn("candidate", F.explode("candidates")), "link", "candidate")
+    pairs = pairs.toDF("link", "candidate", "shared_values", "matched_rows")
+    sizes = pairs.where("link IS NULL").selectExpr("candidate", "shared_values AS candidate_ids")
+    return pairs.join(links, "link").join(sizes, "candidate").selectExpr(
+        "link",
+        "candidate",
+        "link_values",
+        "candidate_ids",
+        "shared_values",
+        "matched_rows / filled_rows AS matched_share",
+        "shared_values / (link_values + candidate_ids - shared_values) AS similarity",
+    )
+
+
 def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     """Per ``link``, each non-null ``value`` that is estimated to hold ``min_share`` of its rows.
 
