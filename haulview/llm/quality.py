@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from haulview.llm.arrays import list_array, struct_array
 from haulview.llm.documents import row_key, whole_text, with_fields
 from haulview.llm.learning import Adam, named, weight_count
-from haulview.llm.random_indexing import POOLED_SIZE, WordVectors
+from haulview.llm.random_indexing import POOLED_SIZE, VECTOR_COLUMNS, WordVectors
 from haulview.llm.tasks import per_batch
 from haulview.sources.scratch import Workspace
 
@@ -119,7 +119,10 @@ def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
         return Network(np.zeros(POOLED_SIZE), np.ones(POOLED_SIZE), np.zeros(weight_count(_LAYOUT)))
     random = np.random.default_rng(0)
     weights = random.normal(0, 0.1, weight_count(_LAYOUT))
-    network = Network(features.mean(0), features.std(0) + 1e-3, weights)
+    # Vector coordinates share one scale. Scaled singly, noise would be as loud as the signal.
+    variances = features.var(0)
+    variances[:VECTOR_COLUMNS] = variances[:VECTOR_COLUMNS].mean()
+    network = Network(features.mean(0), np.sqrt(variances) + 1e-3, weights)
     optimizer = Adam(weights, LEARNING_RATE)
     penalty = WEIGHT_PENALTY / len(labels)
     for _ in range(STEPS):

@@ -26,7 +26,9 @@ DIMENSIONS = 64
 _DISTANCES = (1, 2)
 _WORDS_PER_STEP = 2**14
 
-POOLED_SIZE = 2 * (DIMENSIONS + 2) + len(_DISTANCES)
+# A pooled row has two mean vectors, then their lengths and counts, then the products.
+VECTOR_COLUMNS = 2 * DIMENSIONS
+POOLED_SIZE = VECTOR_COLUMNS + 4 + len(_DISTANCES)
 
 # The non-zero entries of an index vector.
 _SIGNS = (1, -1, 1, -1)
