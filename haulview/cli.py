@@ -58,7 +58,7 @@ _OPTIONS = {
     "deliveries": {"required": True, "help": "folder in which delivery confirmations arrive"},
     "view": {"default": LIVE_VIEW, "help": "[SCHEMA.]NAME of the view of a folder's live rows"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
-    "run-log": {"help": "folder of the run log; required if the target is a database"},
+    "run-log": {"help": "a folder for this target's run log; required if it is a database"},
     "start": {"required": True, "type": datetime.fromisoformat, "help": "first time included"},
     "end": {"required": True, "type": datetime.fromisoformat, "help": "first time excluded"},
     "clock": {"type": datetime.fromisoformat, "help": "local time to work with (default: now)"},

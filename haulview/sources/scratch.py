@@ -24,18 +24,25 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else a folder in its warehouse if that is shared."""
-    context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if root := _checkpoint_folder(spark):
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"{warehouse.rstrip('/')}/haulview-scratch"
 
 
 def output_folder(spark: SparkSession, path: str | None, label: str) -> str:
-    """``path``, or a new folder in the scratch space if the caller named none."""
-    return str(path) if path else OwnFolder(spark, scratch_root(spark), label).child("output")
+    """``path``, or a new folder in the scratch space if the caller named none.
+
+    If the session names no checkpoint folder either, the new one goes when the application ends.
+    """
+    if path:
+        return str(path)
+    folder = OwnFolder(spark, scratch_root(spark), label)
+    if not _checkpoint_folder(spark):
+        folder.remove_at_exit()
+    return folder.child("output")
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -79,6 +86,10 @@ class Workspace:
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
 
+def _checkpoint_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _write(rows: DataFrame, path: str, *partition_by: str) -> None:
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.partitionBy(*partition_by).parquet(path)
