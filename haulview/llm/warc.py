@@ -27,6 +27,7 @@ MIN_REVISIT_BYTES = 1000
 # An archive is read by one task, so this bounds that task's memory.
 RECORDS_PER_ARCHIVE = 20_000
 
+_RESPONSE_TYPES = ("response", "revisit", "resource")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _RECORD_END = "\r\n\r\n"
@@ -104,10 +105,10 @@ def write_archives(
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives at a path: plain ones, or gzipped whole or record by record.
 
-    The columns are the main header fields, ``other_fields`` by lower-case name, the ``http_head`` of
-    an HTTP message, and the rest of the block as ``payload``, with its size and its SHA-1 in hex.
-    A task holds one archive as it is stored, and unpacks it a few records at a time. An archive
-    that is damaged or cut off fails the job.
+    The columns are the main header fields, ``other_fields`` by lower-case name, the ``http_head``
+    of an HTTP message, and the rest of the block as ``payload``, with its size and its SHA-1 in
+    hex. A task holds one archive as it is stored, and unpacks it a few records at a time. An
+    archive that is damaged or cut off fails the job.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return map_batches(files, _parse_archives, from_arrow_schema(_RECORDS)).withColumns(
@@ -115,6 +116,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def without_contents(records: DataFrame) -> DataFrame:
+    """The records without the payloads of responses, for jobs that need just their size and digest.
+
+    Assembling these shuffles headers instead of whole pages.
+    """
+    is_content = F.col("record_type").isin(*_RESPONSE_TYPES)
+    return records.withColumn("payload", F.when(~is_content, F.col("payload")))
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, its ``response``, its ``requests`` and its ``metadata``.
 
@@ -126,7 +136,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     records = materialize(records)
     kind = F.col("record_type")
-    responses = records.where(kind.isin("response", "revisit", "resource"))
+    responses = records.where(kind.isin(*_RESPONSE_TYPES))
     companions = records.where(kind.isin("request", "metadata")).dropDuplicates(["record_id"])
 
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
@@ -157,8 +167,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def page_index(captures: DataFrame, *fields: str) -> DataFrame:
     """For each capture that ``write_archives`` wrote: ``page_id, url, record_type, refers_to``.
 
-    ``refers_to`` is the id of the page that a revisit refers to. The named ``fields`` of the response
-    follow, such as ``payload``; a revisit gets those of the response that it refers to.
+    ``refers_to`` is the id of the page that a revisit refers to. The named ``fields`` of the
+    response follow, such as ``payload``; a revisit gets those of the response that it refers to.
     """
     notes = F.get("metadata", 0).payload.cast("string")
     page_id = F.regexp_extract(notes, r"page-id: (-?\d+)", 1).try_cast("long").alias("page_id")
@@ -195,7 +205,7 @@ def _transaction(date: str) -> Column:
     """A row's request, its response or revisit, and its metadata, as records without their ends."""
 
     def record(kind: str, block: Column, content_type: str, **fields: Column) -> Column:
-        is_main = kind in ("response", "revisit")
+        is_main = kind in _RESPONSE_TYPES
         header = {
             "WARC-Type": F.lit(kind),
             "WARC-Record-ID": F.col("own_id") if is_main else _record_id("own_id", F.lit(kind)),
@@ -212,7 +222,8 @@ def _transaction(date: str) -> Column:
 
     http, head = "application/http; msgtype=", F.lit(_HTTP_HEAD.encode())
     digest = F.concat(F.lit("sha1:"), "digest")
-    response = record("response", F.concat(head, "payload"), f"{http}response", Payload_Digest=digest)
+    message = F.concat(head, "payload")
+    response = record("response", message, f"{http}response", Payload_Digest=digest)
     revisit = record(
         "revisit",
         head,

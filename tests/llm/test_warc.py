@@ -88,7 +88,8 @@ def test_records_are_joined_across_archives_whichever_names_the_other(spark, tmp
     (tmp_path / "one.warc").write_bytes(b"".join(plain))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
 
-    found = warc.assemble_captures(warc.read_records(spark, str(tmp_path))).collect()
+    records = warc.read_records(spark, str(tmp_path))
+    found = warc.assemble_captures(records).collect()
     assert sorted(
         (
             row.capture_id,
@@ -106,6 +107,8 @@ def test_records_are_joined_across_archives_whichever_names_the_other(spark, tmp
     response = min(found, key=lambda row: row.capture_id).response
     assert (response.http_head, response.payload) == ("HTTP/1.1 200 OK", b"\xff\xfe")
     assert response.other_fields == {"note": "folded line"}
+    light = warc.without_contents(records).where("record_id = '<a>'").first()
+    assert (light.payload, light.payload_digest) == (None, response.payload_digest)
 
 
 @pytest.mark.parametrize(
