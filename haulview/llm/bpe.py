@@ -152,10 +152,11 @@ def _chunks(texts: pa.Array) -> pa.ListArray:
     visible = (content > 0x20) & (content < 0x7F)
     letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (content[1:] < 0x80)
-    is_cut[:-2] |= (content[:-1] == ord(" ")) & visible[1:]
-    is_cut[2:-1] |= visible[:-2] & (content[1:-1] == ord("\n")) & visible[2:]
     is_cut[ends] = True
+    # Before a space that leads a word of the same text; after letters; after a lone line break.
+    is_cut[:-2] |= (content[:-1] == ord(" ")) & visible[1:] & ~is_cut[1:-1]
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (content[1:] < 0x80)
+    is_cut[2:-1] |= visible[:-2] & (content[1:-1] == ord("\n")) & visible[2:]
     cuts = np.flatnonzero(is_cut)
     return list_array(np.searchsorted(cuts, ends), binary_array(cuts, content))
 

@@ -36,6 +36,13 @@ def test_ids_match_on_texts_that_try_every_kind_of_cut(documents, ranks, expecte
         assert (ids, decoded) == (expected_ids(texts[number]), texts[number].encode())
 
 
+def test_the_spaces_that_end_a_text_do_not_lead_the_next(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"  ": 256}
+    texts = spark.range(0, 1, 1, 1).select(F.explode(F.lit(["a  ", "b"])).alias("text"))
+    encoded = texts.select(BytePairTokenizer(ranks).encode("text"))
+    assert encoded.collect() == [([97, 256],), ([98],)]
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_digests_cover_whole_texts(spark, tmp_path, expected_ids, rows):
     def digests(doc_id, text):
