@@ -36,7 +36,7 @@ from haulview.plain_sql import statement_in
 # Contractions, letters, digits, other signs and white space; one leading space joins the next word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# One pair per round takes quadratic time, so longer words contract repeats of a pair together.
+# One pair per step takes quadratic time, so longer words contract repeats of a pair together.
 LONG_WORD_BYTES = 128
 
 # These bound a task's memory: the text encoded at a time, and the bytes that one query contracts.

@@ -5,8 +5,8 @@ Attention predicts the class of the next subword, and the corpus counts give the
 its class. The product is a proper distribution over the whole vocabulary, at the price of a small
 softmax.
 
-Training sees every training text. It goes in rounds: each partition takes gradient steps through
-its part of the round's texts, starting from the same weights, and the results are averaged.
+Training sees every training text. It goes in phases: each partition takes gradient steps through
+its part of the phase's texts, starting from the same weights, and the results are averaged.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -31,9 +31,9 @@ from haulview.llm.word_counts import MAX_COMMON_WORDS, CommonWords, WordCounts
 from haulview.llm.words import Words, utf8
 from haulview.sources.scratch import materialize
 
-# Where each round ends, as a share of the texts. Averaging works once a short first round has
+# Where each phase ends, as a share of the texts. Averaging works once a short first phase has
 # brought the weights near a solution.
-ROUNDS = (0.125, 1.0)
+PHASES = (0.125, 1.0)
 LEARNING_RATE = 0.01
 
 # A word with its leading space. Very long ones go in pieces, as encoding them is quadratic.
@@ -136,7 +136,7 @@ def train_language_model(
     ranks: Mapping[bytes, int],
     shape: Shape | None = None,
     epochs: int = 1,
-    rounds: Sequence[float] = ROUNDS,
+    phases: Sequence[float] = PHASES,
     max_common_words: int = MAX_COMMON_WORDS,
 ) -> LanguageModel:
     """Learn from all texts, each once per epoch. A repeated row counts each time.
@@ -156,7 +156,7 @@ def train_language_model(
     class_shares = np.bincount(tokens.classes, frequencies, shape.classes) / frequencies.sum()
     weights = Attention.untrained(shape, class_shares).weights
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
-    for start, stop in list(pairwise([0, *rounds])) * epochs:
+    for start, stop in list(pairwise([0, *phases])) * epochs:
         drawn = texts.where((lot >= start) & (lot < stop)).select("text")
         descend = partial(_descend, tokens, shape, weights)
         weighted = sum_over_partitions(drawn, descend, len(weights) + 1)

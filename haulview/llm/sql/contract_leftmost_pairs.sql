@@ -1,10 +1,10 @@
 -- Byte-pair encoding of many words at once. A row is one token of a word, with the token that
--- follows it. Each round contracts the leftmost pair of least rank in every word; a word in which
+-- follows it. Each step contracts the leftmost pair of least rank in every word; a word in which
 -- no pair is in the merge table is done. A merged token's id is its rank.
-WITH RECURSIVE rounds(word, place, token, follower, done) AS (
+WITH RECURSIVE steps(word, place, token, follower, done) AS (
     SELECT word, place, token, follower, false FROM single_bytes
     UNION ALL (
-        WITH pending AS (SELECT * FROM rounds WHERE NOT done),
+        WITH pending AS (SELECT * FROM steps WHERE NOT done),
         least_pairs AS (
             SELECT word, min((merged::BIGINT << 32) | place) AS pair
             FROM pending JOIN merges USING (token, follower)
@@ -24,4 +24,4 @@ WITH RECURSIVE rounds(word, place, token, follower, done) AS (
         WHERE place IS DISTINCT FROM joint
     )
 )
-SELECT word, token FROM rounds WHERE done ORDER BY word, place
+SELECT word, token FROM steps WHERE done ORDER BY word, place

@@ -1,10 +1,10 @@
 -- Byte-pair encoding of very long words. A merge only makes pairs of higher rank, so after the
 -- leftmost pair of least rank, its other occurrences are next, from left to right. Taking them all
--- in one round makes the number of rounds depend on the vocabulary and not on the word's length.
-WITH RECURSIVE rounds(word, place, token, follower, done) AS (
+-- in one step makes the number of steps depend on the vocabulary and not on the word's length.
+WITH RECURSIVE steps(word, place, token, follower, done) AS (
     SELECT word, place, token, follower, false FROM single_bytes
     UNION ALL (
-        WITH pending AS (SELECT * FROM rounds WHERE NOT done),
+        WITH pending AS (SELECT * FROM steps WHERE NOT done),
         pairs AS (SELECT word, place, merged FROM pending JOIN merges USING (token, follower)),
         least_ranks AS (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
         occurrences AS (
@@ -32,4 +32,4 @@ WITH RECURSIVE rounds(word, place, token, follower, done) AS (
         WINDOW along AS (PARTITION BY word ORDER BY place)
     )
 )
-SELECT word, token FROM rounds WHERE done ORDER BY word, place
+SELECT word, token FROM steps WHERE done ORDER BY word, place
