@@ -5,6 +5,8 @@ documents. Every stage's result is written to the shared checkpoint folder and r
 the loss of an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from haulview.llm.documents import read_table, unused_name, whole_text
 from haulview.llm.near_duplicates import drop_near_duplicates
 from haulview.llm.substrings import remove_repeats
 from haulview.llm.vocabulary import read_ranks
-from haulview.sources.scratch import Workspace, materialize
+from haulview.session import build_session
+from haulview.sources.scratch import Workspace, materialize, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,11 +84,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a corpus folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a corpus folder.
+
+    The result is kept in ``output_dir``, which must be new, or else until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Workspace(spark) as workspace:
         for _, stage in cleaning:
             docs = workspace.materialize(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        result = last(spark, docs, sf_dir)
+        return write_table(result, output_dir) if output_dir else materialize(result)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write; it must not exist")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.output)
