@@ -92,6 +92,7 @@ def sync_cycle(
     target_dir: str | None = None,
     clock: datetime = defaults.CLOCK,
     window_days: int = defaults.WINDOW_DAYS,
+    view_name: str = "caught_up_requests",
 ) -> DataFrame:
     """Build the target as of the last archived poll, then catch up with the source as it is now.
 
@@ -104,8 +105,9 @@ def sync_cycle(
 
     if polled_at := tables["request_polls"].agg(F.max("polled_at")).first()[0]:
         as_polled = source_as_polled(tables, polled_at)
-        sync_requests(spark, SyncSettings(as_polled, target_dir, polled_at, window_days))
-    sync_requests(spark, SyncSettings(tables, target_dir, clock, window_days), outcomes_dir)
+        sync_requests(spark, SyncSettings(as_polled, target_dir, polled_at, window_days, view_name))
+    settings = SyncSettings(tables, target_dir, clock, window_days, view_name)
+    sync_requests(spark, settings, outcomes_dir)
 
     outcomes = spark.read.parquet(outcomes_dir).select(KEY, "outcome")
     rows = wide_target(spark, target_dir).read().join(outcomes, KEY, "left")
