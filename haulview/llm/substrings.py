@@ -5,8 +5,9 @@
 3. The excerpts of a seed are extended both ways, word by word, and long enough matches are kept.
 4. A text's matches are merged into maximal repeats, which are cut out.
 
-No pairs of occurrences are ever formed. A seed that is too frequent for one task is extended
-before the shuffle instead: to each whole window around it, and those windows are counted.
+No pairs of occurrences are ever formed. Excerpts that are equal within a batch are matches already,
+and only one of them is sent. A seed that is too frequent for one task is extended before the
+shuffle instead: to each whole window around it, and those windows are counted.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulview.llm.arrays import (
     combined,
@@ -34,18 +36,20 @@ from haulview.llm.spans import SPANS_TYPE, Spans
 from haulview.llm.tasks import map_batches, per_batch
 from haulview.llm.words import Words, window_hashes
 from haulview.operators.joins import join_many_to_one
-from haulview.sources.scratch import Workspace, materialize
+from haulview.sources.scratch import Store, Workspace, materialize
 
 MIN_REPEAT_WORDS = 50
 
 # The most occurrences of one seed that are sent to one task.
 MAX_SEED_GROUP = 2000
 
-# A seed that a single text has this often comes from a stretch that keeps repeating itself.
-_PERIODIC_USES = 8
-
-_EXCERPTS = (
-    "text_number long, start long, seed long, before long, excerpt binary, windows array<long>"
+# A row is either a finished match, with a ``stop``, or an excerpt, as text or as hashed windows.
+_EXCERPTS = pa.schema(
+    {
+        **dict.fromkeys(["text_number", "start", "stop", "seed", "before"], pa.int64()),
+        "excerpt": pa.binary(),
+        "windows": pa.list_(pa.int64()),
+    }
 )
 _CUT = f"text string, n_words long, n_removed long, repeats {SPANS_TYPE}"
 
@@ -91,12 +95,14 @@ def _matches(docs: DataFrame, lengths: Lengths, max_seed_group: int) -> DataFram
         wanted = store(_shared_seeds(texts, max_seed_group))
         keyed = docs.select(row_key(), whole_text()).dropDuplicates(["key"])
         suspects = keyed.join(wanted, "key").drop("key")
-        excerpts = store(map_batches(suspects, partial(_excerpts, lengths), _EXCERPTS))
+        schema = from_arrow_schema(_EXCERPTS)
+        excerpts = store(map_batches(suspects, partial(_excerpts, lengths), schema))
 
         copied = texts.where((F.col("copies") > 1) & (F.col("n_words") >= lengths.window))
         spans = (
             _extended_in_groups(excerpts, lengths)
-            .union(_extended_to_windows(excerpts, lengths))
+            .union(_extended_to_windows(excerpts, lengths, store))
+            .union(excerpts.where("stop IS NOT NULL").select("text_number", "start", "stop"))
             .union(copied.select("text_number", F.lit(0), "n_words"))
             .groupBy("text_number")
             .agg(_list_of("spans", "start", "stop"))
@@ -110,9 +116,8 @@ def _matches(docs: DataFrame, lengths: Lengths, max_seed_group: int) -> DataFram
 def _shared_seeds(texts: DataFrame, max_seed_group: int) -> DataFrame:
     """``key, text_number, seeds``: each text's seeds that occur again, and which are crowded."""
     uses = texts.select("text_number", F.inline("seeds"))
-    totals = uses.groupBy("seed").agg(F.sum("uses").alias("total"), F.max("uses").alias("most"))
-    crowded = (F.col("total") > max_seed_group) | (F.col("most") >= _PERIODIC_USES)
-    shared = totals.where("total > 1").select("seed", crowded.alias("crowded"))
+    totals = uses.groupBy("seed").agg(F.sum("uses").alias("total")).where("total > 1")
+    shared = totals.select("seed", (F.col("total") > max_seed_group).alias("crowded"))
     return (
         join_many_to_one(uses, shared, "seed", "inner")
         .groupBy("text_number")
@@ -130,12 +135,21 @@ def _extended_in_groups(excerpts: DataFrame, lengths: Lengths) -> DataFrame:
     return map_batches(groups, partial(_extend, lengths), "text_number long, start long, stop long")
 
 
-def _extended_to_windows(excerpts: DataFrame, lengths: Lengths) -> DataFrame:
-    windows = excerpts.selectExpr("text_number", "start", "posexplode(windows) AS (shift, window)")
+def _extended_to_windows(excerpts: DataFrame, lengths: Lengths, store: Store) -> DataFrame:
+    """An excerpt that occurs twice matches whole. Only the others are judged window by window."""
+    crowded = excerpts.where("size(windows) > 0").select("text_number", "start", "windows")
+    place = F.any_value(F.struct("text_number", "start")).alias("place")
+    distinct = store(crowded.groupBy("windows").agg(F.count("*").alias("uses"), place))
+    again = distinct.where("uses > 1").select("windows")
+    whole = join_many_to_one(crowded, again, "windows", "left_semi", row_id="text_number")
+
+    windows = distinct.selectExpr("place.*", "uses", "posexplode(windows) AS (shift, window)")
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    single = join_many_to_one(windows.where("uses = 1"), repeated, "window", "left_semi")
     start = F.col("start") + F.col("shift")
-    found = join_many_to_one(windows, repeated, "window", "left_semi", row_id="text_number")
-    return found.select("text_number", start, start + lengths.window)
+    return single.select("text_number", start, start + lengths.window).union(
+        whole.selectExpr("text_number", "start", f"start + size(windows) + {lengths.window - 1}")
+    )
 
 
 def _list_of(name: str, *columns: str) -> Column:
@@ -166,25 +180,38 @@ def _excerpts(lengths: Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         owners = owners_of(anchors.offsets)
         keys = combined(owners, anchors.seed)
         shared = np.flatnonzero(np.isin(keys, wanted_keys))
-        crowded = np.isin(keys[shared], crowded_keys)
 
         owners, first, last = owners[shared], anchors.first[shared], anchors.last[shared]
-        bounds = zip(crowded, words.starts[first], words.stops[last + lengths.window - 1])
-        texts = [None if skip else words.content[start:stop] for skip, start, stop in bounds]
-        counts = (last - first + 1) * crowded
-        windows = window_hashes(hashes, lengths.window)[ranges(first, counts)]
-        yield pa.record_batch(
-            {
-                "text_number": batch["text_number"].take(owners),
-                "start": first - words.offsets[owners],
-                "seed": anchors.seed[shared],
-                "before": anchors.position[shared] - first,
-                "excerpt": pa.array(texts, pa.binary()),
-                "windows": list_array(offsets_of(counts), windows.view(np.int64)),
-            }
+        bounds = zip(words.starts[first], words.stops[last + lengths.window - 1], strict=True)
+        texts = pa.array([words.content[start:stop] for start, stop in bounds], pa.binary())
+        codes = texts.dictionary_encode().indices.to_numpy()
+        _, sent, uses = np.unique(codes, return_index=True, return_counts=True)
+
+        starts, equal = first - words.offsets[owners], uses[codes] > 1
+        stops = starts + last - first + lengths.window
+        matches = Spans(len(batch), owners[equal], starts[equal], stops[equal]).merged()
+        numbers = batch["text_number"].take(matches.owners)
+        yield _excerpt_rows(text_number=numbers, start=matches.starts, stop=matches.stops)
+
+        crowded = np.isin(keys[shared[sent]], crowded_keys)
+        counts = (last - first + 1)[sent] * crowded
+        windows = window_hashes(hashes, lengths.window)[ranges(first[sent], counts)]
+        yield _excerpt_rows(
+            text_number=batch["text_number"].take(owners[sent]),
+            start=starts[sent],
+            seed=anchors.seed[shared[sent]],
+            before=anchors.position[shared[sent]] - first[sent],
+            excerpt=texts.take(pa.array(sent, mask=crowded)),
+            windows=list_array(offsets_of(counts), windows.view(np.int64)),
         )
 
 
+def _excerpt_rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows with these columns, and nulls in the others."""
+    nulls = {field.name: pa.nulls(len(columns["start"]), field.type) for field in _EXCERPTS}
+    return pa.record_batch(nulls | columns, _EXCERPTS)
+
+
 def _extend(lengths: Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups, occurrences = flattened(batch["occurrences"])
