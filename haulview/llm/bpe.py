@@ -27,6 +27,7 @@ from haulview.llm.arrays import (
     owners_of,
     ranges,
     runs,
+    struct_array,
 )
 from haulview.llm.tasks import per_partition
 from haulview.llm.word_cache import Remembering
@@ -50,6 +51,9 @@ _SPELL = statement_in(__package__, "spell_tokens")
 # A task has one core, and must leave nothing on the executor's own disk.
 _DATABASE_SETTINGS = {"threads": 1, "temp_directory": ""}
 
+Database = duckdb.DuckDBPyConnection
+BatchFunction = Callable[[pa.Array], pa.Array]
+
 
 class BytePairTokenizer:
     """Encodes and decodes columns by the ranks of a trained vocabulary, without special tokens."""
@@ -74,30 +78,52 @@ class BytePairTokenizer:
         They are an array, or with ``packed`` the bytes of little-endian 32-bit numbers that
         training loaders read. Bytes that are not UTF-8 are encoded as the replacement character.
         """
-
-        def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_packed(ids) if packed else ids for ids in self._encode(batches))
-
-        result = "binary" if packed else "array<int>"
-        return per_partition(encode_partition, result, as_column(text).cast("string"), BATCH_BYTES)
+        text = as_column(text).cast("string")
+        if packed:
+            return _with_database(self._packing_encoder, "binary", text, BATCH_BYTES)
+        return _with_database(self._encoder, "array<int>", text, BATCH_BYTES)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that token ids stand for, whether packed or not; none for null.
 
         An id that the vocabulary lacks fails the job.
         """
-        return per_partition(self._decode, "binary", ids)
+        return _with_database(self._decoder, "binary", ids, BATCH_BYTES // 4)
 
-    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        with duckdb.connect(config=_DATABASE_SETTINGS) as database:
-            database.register("given", self._merges)
-            database.execute("CREATE TABLE merges AS SELECT * FROM given")
-            encode_words = partial(self._contract, database)
-            encode_chunks = Remembering(partial(_encode_parts, _words, encode_words))
-            for texts in batches:
-                yield _encode_parts(_chunks, encode_chunks, texts)
-
-    def _contract(self, database: duckdb.DuckDBPyConnection, words: pa.Array) -> pa.ListArray:
+    def encode_and_check(self, text: ColumnOrName) -> Column:
+        """A text's ``token_ids``, and ``round_trip``: whether they decode to its bytes again.
+
+        Each task needs one Python process for this, where ``encode`` and ``decode`` would need two.
+        """
+        result, text = "token_ids array<int>, round_trip boolean", as_column(text).cast("string")
+        return _with_database(self._checking_encoder, result, text, BATCH_BYTES // 2)
+
+    def _encoder(self, database: Database) -> BatchFunction:
+        database.register("given", self._merges)
+        database.execute("CREATE TABLE merges AS SELECT * FROM given")
+        encode_words = partial(self._contract, database)
+        encode_chunks = Remembering(partial(_encode_parts, _words, encode_words))
+        return partial(_encode_parts, _chunks, encode_chunks)
+
+    def _decoder(self, database: Database) -> BatchFunction:
+        database.register("given", self._tokens)
+        database.execute("CREATE TABLE spellings AS SELECT token, hex(content) spelling FROM given")
+        return partial(_spell, database)
+
+    def _packing_encoder(self, database: Database) -> BatchFunction:
+        encode = self._encoder(database)
+        return lambda texts: _packed(encode(texts))
+
+    def _checking_encoder(self, database: Database) -> BatchFunction:
+        encode, decode = self._encoder(database), self._decoder(database)
+
+        def encode_and_check(texts: pa.Array) -> pa.StructArray:
+            ids, original = encode(texts), texts.cast(pa.binary()).fill_null(b"")
+            return struct_array(token_ids=ids, round_trip=pc.equal(decode(ids), original))
+
+        return encode_and_check
+
+    def _contract(self, database: Database, words: pa.Array) -> pa.ListArray:
         """The token ids of each word."""
         coded = words.dictionary_encode()
         words, lengths = coded.dictionary, pc.binary_length(coded.dictionary).to_numpy()
@@ -122,24 +148,30 @@ class BytePairTokenizer:
         word, place = owners_of(offsets).astype(np.int32), ranges(0, lengths).astype(np.int32)
         return pa.table({"word": word, "place": place, "token": tokens, "follower": followers})
 
-    def _decode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _with_database(
+    start: Callable[[Database], BatchFunction], result: str, value: ColumnOrName, batch_bytes: int
+) -> Column:
+    """The column computed by the function that ``start`` sets up in each partition's database."""
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with duckdb.connect(config=_DATABASE_SETTINGS) as database:
-            database.register("given", self._tokens)
-            database.execute(
-                "CREATE TABLE spellings AS SELECT token, hex(content) AS spelling FROM given"
-            )
-            for sequences in batches:
-                offsets, ids = _unpacked(sequences)
-                sequence = owners_of(offsets).astype(np.int32)
-                place = np.arange(len(ids), dtype=np.int32)
-                database.register(
-                    "placed_tokens", pa.table({"sequence": sequence, "place": place, "token": ids})
-                )
-                spelled = database.sql(_SPELL).to_arrow_table()
-                if unknown := len(ids) - spelled["known"].to_numpy().sum():
-                    raise ValueError(f"{unknown} token ids are not in the vocabulary")
-                rows = pc.index_in(np.arange(len(sequences), dtype=np.int32), spelled["sequence"])
-                yield spelled["content"].combine_chunks().take(rows).fill_null(b"")
+            yield from map(start(database), batches)
+
+    return per_partition(compute, result, value, batch_bytes)
+
+
+def _spell(database: Database, sequences: pa.Array) -> pa.BinaryArray:
+    """The bytes of each sequence of token ids."""
+    offsets, ids = _unpacked(sequences)
+    sequence, place = owners_of(offsets).astype(np.int32), np.arange(len(ids), dtype=np.int32)
+    placed = pa.table({"sequence": sequence, "place": place, "token": ids})
+    database.register("placed_tokens", placed)
+    spelled = database.sql(_SPELL).to_arrow_table()
+    if unknown := len(ids) - spelled["known"].to_numpy().sum():
+        raise ValueError(f"{unknown} token ids are not in the vocabulary")
+    rows = pc.index_in(np.arange(len(sequences), dtype=np.int32), spelled["sequence"])
+    return spelled["content"].combine_chunks().take(rows).fill_null(b"")
 
 
 def _chunks(texts: pa.Array) -> pa.ListArray:
@@ -168,7 +200,7 @@ def _words(chunks: pa.Array) -> pa.ListArray:
     return pa.array(matches, pa.list_(pa.binary()))
 
 
-def _encode_parts(cut: Callable, encode: Callable, texts: pa.Array) -> pa.ListArray:
+def _encode_parts(cut: BatchFunction, encode: BatchFunction, texts: pa.Array) -> pa.ListArray:
     """For each text, the token ids of its parts one after the other."""
     part_offsets, parts = flattened(cut(texts))
     offsets, ids = flattened(encode(parts))

@@ -44,6 +44,8 @@ def per_partition(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(_pieces(batches, batch_bytes))
+        # The process lives on for other tasks, and should not hold on to what this one kept.
+        pa.default_memory_pool().release_unused()
 
     return _column(run, result, value)
 
