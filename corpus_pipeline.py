@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulview.llm import queries
 from haulview.llm.bpe import BytePairTokenizer
 from haulview.llm.decontamination import drop_contaminated
-from haulview.llm.documents import read_table, unused_name, whole_text
+from haulview.llm.documents import read_table, with_fields
 from haulview.llm.near_duplicates import drop_near_duplicates
 from haulview.llm.substrings import remove_repeats
 from haulview.llm.vocabulary import read_ranks
@@ -65,14 +65,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The last says whether the ids decode to the text. A null text has no tokens. Every row stays,
     and a column of one of these names is replaced.
     """
-    tokenizer, ids = BytePairTokenizer(read_ranks()), unused_name(docs, "_ids")
-    encoded = docs.withColumn(ids, tokenizer.encode("text"))
-    added = {
-        "token_ids": F.col(ids),
-        "n_tokens": F.size(ids).cast("long"),
-        "round_trip": tokenizer.decode(ids) == whole_text().cast("binary"),
-    }
-    return encoded.withColumns(added).drop("text", ids)
+    encoded = with_fields(docs, BytePairTokenizer(read_ranks()).encode_and_check("text"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
