@@ -12,7 +12,7 @@ from haulview.llm.learning import Layout, named, weight_count
 WINDOWS_PER_BATCH = 256
 
 # Exponents are clipped to this, far beyond trained values, so that no softmax can overflow.
-_MAX_EXPONENT = 30.0
+_MAX_EXPONENT = 20.0
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,14 @@ class Shape:
 
     @property
     def layout(self) -> Layout:
-        """The weights. ``distance`` is added to attention scores by how far back a token is."""
+        """The weights. ``distance`` is added to attention scores by how far back a token is.
+
+        With one head, the query and key projections only occur as their product, ``query_key``.
+        """
         return {
             "embedding": (self.inputs, self.width),
-            "projections": (3, self.width, self.width),
+            "query_key": (self.width, self.width),
+            "value": (self.width, self.width),
             "distance": (self.context,),
             "output": (self.width, self.classes),
             "bias": (self.classes,),
@@ -66,6 +70,8 @@ class Attention:
         back = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._causal = (back >= 0).astype(weights.dtype)
         self._distances = np.maximum(back, 0)
+        self._slopes = np.empty_like(weights)
+        self._slope_parts = named(self._slopes, shape.layout)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int = 0) -> Self:
@@ -73,7 +79,7 @@ class Attention:
         weights = np.random.default_rng(seed).normal(0, 0.2, weight_count(shape.layout))
         parts = named(weights, shape.layout)
         parts.distance[:] = -np.log1p(np.arange(shape.context))
-        parts.bias[:] = np.log(np.maximum(class_shares, 1e-9))
+        parts.bias[:] = np.log(np.maximum(class_shares, 1e-8))
         return cls(shape, weights.astype(np.float32))
 
     def log_probabilities(
@@ -81,74 +87,81 @@ class Attention:
     ) -> np.ndarray:
         """The natural logarithm of the probability of every target in the sequences."""
         positions, scored = context_windows(offsets, self.shape.context, self.shape.stride)
-        logs = np.empty(positions.shape, self.weights.dtype)
+        logs = []
         for start in range(0, len(positions), WINDOWS_PER_BATCH):
             cells = positions[start : start + WINDOWS_PER_BATCH]
-            state = self._forward(inputs[cells])
-            chosen = state.odds.take(self._cells_of(targets[cells]))
-            logs[start : start + len(cells)] = np.log(chosen / state.total).reshape(cells.shape)
-        return logs[scored]
+            wanted = np.flatnonzero(scored[start : start + WINDOWS_PER_BATCH])
+            hidden = self._attend(inputs.take(cells)).hidden.take(wanted, axis=0)
+            odds, priors, totals = self._class_odds(hidden)
+            classes = targets.take(cells.take(wanted))
+            logs.append(np.log(odds.take(self._cells_of(classes)) * priors.take(classes) / totals))
+        return np.concatenate(logs)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the scored cells of a batch of windows."""
-        state, parts = self._forward(inputs), self._parts
-        flat = np.empty_like(self.weights)
-        gradient = named(flat, self.shape.layout)
-        queries, keys, values = state.projected
-        width = self.shape.width
-
-        share = (scored.ravel() / scored.sum()).astype(flat.dtype)
-        of_logits = np.multiply(state.odds, (share / state.total)[:, None], out=state.odds)
-        of_logits.reshape(-1)[self._cells_of(targets)] -= share
-        gradient.output[:] = state.hidden.T @ of_logits
-        gradient.bias[:] = _row_sums(of_logits.T)
-
-        of_hidden = (of_logits @ parts.output.T).reshape(values.shape)
-        of_scores = of_hidden @ values.mT
-        of_scores -= _row_sums(of_hidden * state.attended)[..., None]
+        state, parts, slopes = self._attend(inputs), self._parts, self._slope_parts
+        odds, priors, totals = self._class_odds(state.hidden)
+
+        # The slopes of the logits are these odds times a factor per class and one per cell. The
+        # factors are applied to the narrower side of each product.
+        odds.reshape(-1)[self._cells_of(targets)] -= totals / priors.take(targets.ravel())
+        per_cell = scored.ravel() / (totals * int(scored.sum()))
+        slopes.output[:] = (state.hidden * per_cell[:, None]).T @ odds * priors
+        slopes.bias[:] = per_cell @ odds * priors
+        of_hidden = odds @ (parts.output * priors).T * per_cell[:, None]
+
+        of_attended = of_hidden.reshape(state.keys.shape)
+        of_scores = of_attended @ state.values.mT
+        of_scores -= _row_sums(of_attended * state.attended)[..., None]
         of_scores *= state.attention
         by_cell = _row_sums(of_scores.reshape(len(inputs), -1).T)
-        gradient.distance[:] = np.bincount(self._distances.ravel(), by_cell)
-
-        of_projected = np.stack(
-            [of_scores @ keys, of_scores.mT @ queries, state.attention.mT @ of_hidden]
-        ).reshape(3, -1, width)
-        gradient.projections[:] = state.embedded.T @ of_projected
-        of_embedded = of_hidden.reshape(-1, width) + (of_projected @ parts.projections.mT).sum(0)
-        for column, slopes in zip(gradient.embedding.T, of_embedded.T, strict=True):
-            column[:] = np.bincount(inputs.ravel(), slopes, self.shape.inputs)
-        return flat
-
-    def _forward(self, inputs: np.ndarray) -> SimpleNamespace:
+        slopes.distance[:] = np.bincount(self._distances.ravel(), by_cell)
+
+        of_queries = (of_scores @ state.keys).reshape(of_hidden.shape)
+        of_values = (state.attention.mT @ of_attended).reshape(of_hidden.shape)
+        slopes.query_key[:] = state.embedded.T @ of_queries
+        slopes.value[:] = state.embedded.T @ of_values
+        of_embedded = (of_scores.mT @ state.queries).reshape(of_hidden.shape)
+        for path in (of_hidden, of_queries @ parts.query_key.T, of_values @ parts.value.T):
+            of_embedded += path
+        for column, of_column in zip(slopes.embedding.T, of_embedded.T, strict=True):
+            column[:] = np.bincount(inputs.ravel(), of_column, self.shape.inputs)
+        return self._slopes.copy()
+
+    def _attend(self, inputs: np.ndarray) -> SimpleNamespace:
+        """Each cell's embedding plus what it takes from itself and the cells before it."""
         parts = self._parts
-        embedded = parts.embedding.take(inputs.ravel(), axis=0)
-        projected = (embedded @ parts.projections).reshape(3, *inputs.shape, -1)
-        queries, keys, values = projected
+        keys = parts.embedding.take(inputs, axis=0)
+        embedded = keys.reshape(-1, self.shape.width)
+        queries = (embedded @ parts.query_key).reshape(keys.shape)
+        values = (embedded @ parts.value).reshape(keys.shape)
 
-        attention = _exponentials(queries @ keys.mT, parts.distance[self._distances])
-        attention *= self._causal
+        attention = _exponentials(queries @ keys.mT)
+        attention *= self._causal * _exponentials(parts.distance[self._distances])
         attention *= 1 / _row_sums(attention)[..., None]
         attended = attention @ values
-        hidden = embedded + attended.reshape(embedded.shape)
-
-        odds = _exponentials(hidden @ parts.output, parts.bias)
         return SimpleNamespace(
             embedded=embedded,
-            projected=projected,
+            queries=queries,
+            keys=keys,
+            values=values,
             attention=attention,
             attended=attended,
-            hidden=hidden,
-            odds=odds,
-            total=_row_sums(odds),
+            hidden=embedded + attended.reshape(embedded.shape),
         )
 
+    def _class_odds(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The softmax in three parts: a probability is the odds times the prior, by the total."""
+        odds = _exponentials(hidden @ self._parts.output)
+        priors = _exponentials(self._parts.bias.copy())
+        return odds, priors, odds @ priors
+
     def _cells_of(self, targets: np.ndarray) -> np.ndarray:
         """Where the targets' odds are among the flattened odds of all classes."""
-        return np.arange(targets.size) * self.shape.classes + targets.ravel()
+        return np.arange(0, targets.size * self.shape.classes, self.shape.classes) + targets.ravel()
 
 
-def _exponentials(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores += bias
+def _exponentials(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=scores), out=scores)
 
 
