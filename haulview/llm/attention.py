@@ -1,5 +1,7 @@
 """One layer of causal self-attention in NumPy, evaluated on batches of context windows."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Self
@@ -11,8 +13,14 @@ from haulview.llm.learning import Layout, named, weight_count
 
 WINDOWS_PER_BATCH = 256
 
-# Exponents are clipped to this, far beyond trained values, so that no softmax can overflow.
-_MAX_EXPONENT = 20.0
+# A batch is evaluated in slices that fit the processor's cache. Results do not depend on this.
+_WINDOWS_PER_SLICE = 128
+
+# Softmaxes use powers of two, which take half the time, so their exponents are counted in bits.
+_BITS = math.log2(math.e)
+
+# Exponents are clipped to this, so that not even a product of two powers can overflow.
+_MAX_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -34,14 +42,14 @@ class Shape:
         """The weights. ``distance`` is added to attention scores by how far back a token is.
 
         With one head, the query and key projections only occur as their product, ``query_key``.
+        The last row of ``output`` is the bias.
         """
         return {
             "embedding": (self.inputs, self.width),
             "query_key": (self.width, self.width),
             "value": (self.width, self.width),
             "distance": (self.context,),
-            "output": (self.width, self.classes),
-            "bias": (self.classes,),
+            "output": (self.width + 1, self.classes),
         }
 
 
@@ -61,13 +69,19 @@ def context_windows(offsets: np.ndarray, size: int, stride: int) -> tuple[np.nda
 
 
 class Attention:
-    """Predicts a class at each position of a window from the inputs up to that position."""
+    """Predicts a class at each position of a window from the inputs up to that position.
+
+    Activations have a row per feature and a column per cell, which keeps NumPy's inner loops long.
+    Embeddings get a last feature that is always 1. Mixed by attention it gives the total that the
+    softmax divides by, and at the output it adds the bias.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape = shape
         self.weights = weights
         self._parts = named(weights, shape.layout)
-        back = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
+        # Attention within a window has a row per key and a column per query.
+        back = np.arange(shape.context) - np.arange(shape.context)[:, None]
         self._causal = (back >= 0).astype(weights.dtype)
         self._distances = np.maximum(back, 0)
         self._slopes = np.empty_like(weights)
@@ -79,7 +93,7 @@ class Attention:
         weights = np.random.default_rng(seed).normal(0, 0.2, weight_count(shape.layout))
         parts = named(weights, shape.layout)
         parts.distance[:] = -np.log1p(np.arange(shape.context))
-        parts.bias[:] = np.log(np.maximum(class_shares, 1e-8))
+        parts.output[-1] = np.log(np.maximum(class_shares, 1e-8))
         return cls(shape, weights.astype(np.float32))
 
     def log_probabilities(
@@ -87,85 +101,118 @@ class Attention:
     ) -> np.ndarray:
         """The natural logarithm of the probability of every target in the sequences."""
         positions, scored = context_windows(offsets, self.shape.context, self.shape.stride)
-        logs = []
-        for start in range(0, len(positions), WINDOWS_PER_BATCH):
-            cells = positions[start : start + WINDOWS_PER_BATCH]
-            wanted = np.flatnonzero(scored[start : start + WINDOWS_PER_BATCH])
-            hidden = self._attend(inputs.take(cells)).hidden.take(wanted, axis=0)
-            odds, priors, totals = self._class_odds(hidden)
-            classes = targets.take(cells.take(wanted))
-            logs.append(np.log(odds.take(self._cells_of(classes)) * priors.take(classes) / totals))
-        return np.concatenate(logs)
+        tables, logs = self._tables(), []
+        for part in _slices(len(positions)):
+            odds = self._forward(tables, inputs.take(positions[part])).odds
+            chances = odds.take(_places_of(targets.take(positions[part]))) / _column_sums(odds)
+            logs.append(np.log(chances))
+        return np.concatenate(logs)[scored.ravel()]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the scored cells of a batch of windows."""
-        state, parts, slopes = self._attend(inputs), self._parts, self._slope_parts
-        odds, priors, totals = self._class_odds(state.hidden)
-
-        # The slopes of the logits are these odds times a factor per class and one per cell. The
-        # factors are applied to the narrower side of each product.
-        odds.reshape(-1)[self._cells_of(targets)] -= totals / priors.take(targets.ravel())
-        per_cell = scored.ravel() / (totals * int(scored.sum()))
-        slopes.output[:] = (state.hidden * per_cell[:, None]).T @ odds * priors
-        slopes.bias[:] = per_cell @ odds * priors
-        of_hidden = odds @ (parts.output * priors).T * per_cell[:, None]
-
-        of_attended = of_hidden.reshape(state.keys.shape)
-        of_scores = of_attended @ state.values.mT
-        of_scores -= _row_sums(of_attended * state.attended)[..., None]
-        of_scores *= state.attention
-        by_cell = _row_sums(of_scores.reshape(len(inputs), -1).T)
-        slopes.distance[:] = np.bincount(self._distances.ravel(), by_cell)
-
-        of_queries = (of_scores @ state.keys).reshape(of_hidden.shape)
-        of_values = (state.attention.mT @ of_attended).reshape(of_hidden.shape)
-        slopes.query_key[:] = state.embedded.T @ of_queries
-        slopes.value[:] = state.embedded.T @ of_values
-        of_embedded = (of_scores.mT @ state.queries).reshape(of_hidden.shape)
-        for path in (of_hidden, of_queries @ parts.query_key.T, of_values @ parts.value.T):
-            of_embedded += path
-        for column, of_column in zip(slopes.embedding.T, of_embedded.T, strict=True):
-            column[:] = np.bincount(inputs.ravel(), of_column, self.shape.inputs)
-        return self._slopes.copy()
-
-    def _attend(self, inputs: np.ndarray) -> SimpleNamespace:
-        """Each cell's embedding plus what it takes from itself and the cells before it."""
+        tables = self._tables()
+        self._slopes.fill(0)
+        for part in _slices(len(inputs)):
+            state = self._forward(tables, inputs[part])
+            of_hidden = self._back_through_output(state, targets[part], scored[part])
+            of_embedded = self._back_through_attention(state, of_hidden)
+            for slopes, of_feature in zip(self._slope_parts.embedding.T, of_embedded, strict=True):
+                np.add.at(slopes, inputs[part].ravel(), of_feature)
+        return self._slopes / int(np.count_nonzero(scored))
+
+    def _tables(self) -> SimpleNamespace:
+        """The present weights, laid out and scaled for ``_forward``."""
         parts = self._parts
-        keys = parts.embedding.take(inputs, axis=0)
-        embedded = keys.reshape(-1, self.shape.width)
-        queries = (embedded @ parts.query_key).reshape(keys.shape)
-        values = (embedded @ parts.value).reshape(keys.shape)
-
-        attention = _exponentials(queries @ keys.mT)
-        attention *= self._causal * _exponentials(parts.distance[self._distances])
-        attention *= 1 / _row_sums(attention)[..., None]
-        attended = attention @ values
         return SimpleNamespace(
-            embedded=embedded,
-            queries=queries,
+            embedding=np.hstack([parts.embedding, np.ones_like(parts.embedding[:, :1])]),
+            query=_BITS * parts.query_key.T,
+            mask=self._causal * _powers(_BITS * parts.distance).take(self._distances),
+            output=_BITS * parts.output.T,
+        )
+
+    def _forward(self, tables: SimpleNamespace, inputs: np.ndarray) -> SimpleNamespace:
+        """The classes' ``odds`` in each cell, and the activations that led to them."""
+        keys = tables.embedding.take(inputs, axis=0)
+        embedded = keys.reshape(inputs.size, -1).T.copy()
+        attention = _powers(keys[..., :-1] @ self._by_window(tables.query @ embedded[:-1]))
+        attention *= tables.mask
+
+        weighted = self._mix(embedded, attention)
+        scale = 1 / weighted[-1]
+        attended = weighted[:-1] * scale
+        hidden = embedded.copy()
+        hidden[:-1] += self._parts.value.T @ attended
+        return SimpleNamespace(
             keys=keys,
-            values=values,
+            embedded=embedded[:-1],
             attention=attention,
+            scale=scale,
             attended=attended,
-            hidden=embedded + attended.reshape(embedded.shape),
+            hidden=hidden,
+            odds=_powers(tables.output @ hidden),
         )
 
-    def _class_odds(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The softmax in three parts: a probability is the odds times the prior, by the total."""
-        odds = _exponentials(hidden @ self._parts.output)
-        priors = _exponentials(self._parts.bias.copy())
-        return odds, priors, odds @ priors
+    def _back_through_output(
+        self, state: SimpleNamespace, targets: np.ndarray, scored: np.ndarray
+    ) -> np.ndarray:
+        """Add up the slopes of the output layer, and return those of its input."""
+        errors, totals = state.odds, _column_sums(state.odds)
+        np.subtract.at(errors.reshape(-1), _places_of(targets), totals)
+        # Errors still lack this factor. It is applied to the narrower side of each product.
+        per_cell = scored.ravel() / totals
+        self._slope_parts.output += (state.hidden * per_cell) @ errors.T
+        return self._parts.output[:-1] @ errors * per_cell
+
+    def _back_through_attention(self, state: SimpleNamespace, of_hidden: np.ndarray) -> np.ndarray:
+        """Add up the slopes of the attention layer, and return those of the embedded inputs."""
+        parts, slopes = self._parts, self._slope_parts
+        slopes.value += state.attended @ of_hidden.T
+        of_values = of_hidden * state.scale
+        of_weighted = parts.value @ of_values
+        of_total = -_column_sums(of_weighted * state.attended)
+
+        of_scores = state.keys @ self._by_window(np.vstack([of_weighted, of_total]))
+        of_scores *= state.attention
+        by_place = _column_sums(of_scores.reshape(len(of_scores), -1))
+        slopes.distance += np.bincount(self._distances.ravel(), by_place)
+        of_queries = self._mix(state.embedded, of_scores)
+        slopes.query_key += state.embedded @ of_queries.T
+
+        as_key = self._send_back(of_scores, state.embedded.T @ parts.query_key)
+        as_value = self._send_back(state.attention, of_values.T @ parts.value.T.copy())
+        return of_hidden + parts.query_key @ of_queries + (as_key + as_value).T
+
+    def _mix(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each query, the weighted sum of the features of its window's keys."""
+        mixed = np.empty_like(features)
+        np.matmul(self._by_window(features), weights, out=self._by_window(mixed))
+        return mixed
+
+    def _send_back(self, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each key, the weighted sum over its window's queries. Here a cell is a row."""
+        return (weights @ cells.reshape(len(weights), self.shape.context, -1)).reshape(cells.shape)
+
+    def _by_window(self, features: np.ndarray) -> np.ndarray:
+        """A view with one matrix per window."""
+        return features.reshape(len(features), -1, self.shape.context).swapaxes(0, 1)
+
+
+def _slices(windows: int) -> Iterator[slice]:
+    return (slice(at, at + _WINDOWS_PER_SLICE) for at in range(0, windows, _WINDOWS_PER_SLICE))
+
 
-    def _cells_of(self, targets: np.ndarray) -> np.ndarray:
-        """Where the targets' odds are among the flattened odds of all classes."""
-        return np.arange(0, targets.size * self.shape.classes, self.shape.classes) + targets.ravel()
+def _places_of(targets: np.ndarray) -> np.ndarray:
+    """Where the targets' odds are among the flattened odds of all classes."""
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=scores), out=scores)
+def _powers(bits: np.ndarray) -> np.ndarray:
+    """Two to these powers, in place. Looking for an outlier costs less than clipping."""
+    if max(bits.max(), -bits.min()) > _MAX_BITS:
+        bits.clip(-_MAX_BITS, _MAX_BITS, out=bits)
+    return np.exp2(bits, out=bits)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows a product is much faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(values.shape[:-1])
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    """A product is much faster than ``sum``."""
+    return np.ones(len(values), values.dtype) @ values
