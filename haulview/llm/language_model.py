@@ -9,131 +9,63 @@ Training sees every training text. It goes in phases: each partition takes gradi
 its part of the phase's texts, starting from the same weights, and the results are averaged.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulview.llm.arrays import flattened, list_array, list_sums, offsets_of, struct_array
+from haulview.llm.arrays import list_sums
 from haulview.llm.attention import WINDOWS_PER_BATCH, Attention, Shape, context_windows
-from haulview.llm.documents import whole_text
 from haulview.llm.learning import Adam
+from haulview.llm.subwords import EncodedCorpus, Subwords, unpacked
 from haulview.llm.tasks import per_partition, sum_over_partitions
-from haulview.llm.word_cache import Remembering
-from haulview.llm.word_counts import MAX_COMMON_WORDS, CommonWords, WordCounts
-from haulview.llm.words import Words, utf8
-from haulview.sources.scratch import materialize
+from haulview.llm.token_classes import TokenTable
+from haulview.llm.word_counts import MAX_COMMON_WORDS, WordCounts
+from haulview.operators.joins import join_many_to_one
 
 # Where each phase ends, as a share of the texts. Averaging works once a short first phase has
 # brought the weights near a solution.
 PHASES = (0.125, 1.0)
 LEARNING_RATE = 0.01
 
-# A word with its leading space. Very long ones go in pieces, as encoding them is quadratic.
-_WORD_PATTERN = r" ?[^ ]{1,64}"
-
-_TEXT_SCORES = "words long, known long, log_counts double, rare_words array<binary>, score double"
-
-
-class Subwords:
-    """Cuts words into the tokens of a byte-level vocabulary. The first free id is the end token."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = dict(ranks)
-        self.end = max(ranks.values()) + 1
-        self.opens_word = np.zeros(self.end + 1, bool)
-        self.opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
-
-    def encoder(self) -> partial[pa.ListArray]:
-        """A function from words to their ids. It cannot be pickled, so each task makes its own."""
-        encoding = tiktoken.Encoding(
-            "words", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-        )
-        return partial(self._encode, encoding)
-
-    def _encode(self, encoding: tiktoken.Encoding, words: pa.BinaryArray) -> pa.ListArray:
-        text = b" ".join([b"", *utf8(words)]).decode(errors="replace")
-        ids = encoding.encode_to_numpy(text).astype(np.int32)
-        return list_array(np.append(np.flatnonzero(self.opens_word[ids]), len(ids)), ids)
-
-
-@dataclass(frozen=True)
-class TokenTable:
-    """For each subword id: its embedding row, its class, and the log of its share in that class."""
-
-    subwords: Subwords
-    rows: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-    @classmethod
-    def from_counts(cls, subwords: Subwords, counts: np.ndarray, shape: Shape) -> Self:
-        """Class 0 is the end. Other classes hold subwords of like frequency and place in a word.
-
-        Frequent subwords have an embedding of their own, and the others that of their class.
-        """
-        by_count = np.argsort(-counts, kind="stable")
-        classes = np.zeros(len(counts), np.int64)
-        bounds = (1, (shape.classes + 1) // 2, shape.classes)
-        for opens, (first, stop) in zip((True, False), pairwise(bounds), strict=True):
-            ids = by_count[(subwords.opens_word[by_count] == opens) & (by_count != subwords.end)]
-            before = (np.cumsum(counts[ids]) - counts[ids]) / counts[ids].sum()
-            classes[ids] = first + (before * (stop - first)).astype(np.int64)
-        rows, own = classes.copy(), by_count[: shape.inputs - shape.classes]
-        rows[own] = shape.classes + np.arange(len(own))
-        return cls(subwords, rows, classes, np.log(counts / np.bincount(classes, counts)[classes]))
-
-    def sequences(self, words: Words, ids: pa.ListArray) -> tuple[np.ndarray, ...]:
-        """Each text's subwords and end, the embedding rows that come before them, and offsets."""
-        offsets, tokens = flattened(ids)
-        offsets = offsets[words.offsets]
-        tokens = np.insert(tokens.to_numpy().astype(np.int64), offsets[1:], self.subwords.end)
-        return tokens, self.rows[np.roll(tokens, 1)], offsets + np.arange(len(offsets))
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained attention model, and the word counts of its training texts as a baseline."""
 
     counts: WordCounts
+    subwords: Subwords
     tokens: TokenTable
     shape: Shape
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """One row for each row of ``docs``, with none of its columns but ``doc_id``.
+    def score(self, corpus: EncodedCorpus) -> DataFrame:
+        """One row for each document, with none of its columns but ``doc_id``.
 
         - ``score``: the model's log10 probability of the text.
         - ``base_score``: that of the unigram model on words.
         - ``n_tokens``: the words and the end. An empty or null text has just the end.
         - ``n_known``: those of these tokens that occur in the training texts.
         - ``train_tokens``: how many tokens the training texts have.
+
+        A corpus in another vocabulary than the model's is refused.
         """
-        compute = partial(_score_texts, self.tokens, self.shape, self.weights, self.counts.common)
-        found = docs.select("doc_id", per_partition(compute, _TEXT_SCORES, whole_text()).alias("s"))
-        texts = materialize(found.selectExpr("doc_id", "monotonically_increasing_id() row", "s.*"))
-        rare = self.counts.look_up(texts, "row", "rare_words").toDF("row", "rare", "rare_logs")
-        joined = texts.join(rare, "row", "left").fillna(0, ["rare", "rare_logs"])
-        return joined.select(
-            "doc_id",
-            (F.col("words") + 1).alias("n_tokens"),
-            (F.col("known") + F.col("rare") + min(self.counts.texts, 1)).alias("n_known"),
-            F.lit(self.counts.tokens).cast("long").alias("train_tokens"),
-            self.counts.score(F.col("words"), F.expr("log_counts + rare_logs")).alias("base_score"),
-            "score",
-        )
+        if corpus.subwords.ranks != self.subwords.ranks:
+            raise ValueError("the corpus is not encoded in the model's vocabulary")
+        compute = partial(_score, self.subwords.id_type, self.tokens, self.shape, self.weights)
+        scores = corpus.ids.select("key", per_partition(compute, "double", "ids").alias("score"))
+        distinct = scores.groupBy("key").agg(F.max("score").alias("score"))
+        joined = join_many_to_one(self.counts.score(corpus.texts), distinct, "key")
+        return joined.select("key.doc_id", *joined.drop("key").columns)
 
 
 def train_language_model(
-    docs: DataFrame,
-    ranks: Mapping[bytes, int],
+    corpus: EncodedCorpus,
     shape: Shape | None = None,
     epochs: int = 1,
     phases: Sequence[float] = PHASES,
@@ -142,78 +74,53 @@ def train_language_model(
     """Learn from all texts, each once per epoch. A repeated row counts each time.
 
     Without any text the model is untrained, but still a proper distribution. Its weights depend on
-    how the texts are partitioned; the counts and the baseline do not.
+    how the texts are partitioned; the counts, the classes and the baseline do not.
     """
-    shape, subwords = shape or Shape(), Subwords(ranks)
-    texts = docs.select("doc_id", whole_text())
-    counts = WordCounts.of(texts, max_common_words)
-    frequencies = 1 + sum_over_partitions(
-        counts.table, partial(_count_subwords, subwords), subwords.end + 1
-    )
-    frequencies[subwords.end] += counts.texts
-    tokens = TokenTable.from_counts(subwords, frequencies, shape)
-
-    class_shares = np.bincount(tokens.classes, frequencies, shape.classes) / frequencies.sum()
-    weights = Attention.untrained(shape, class_shares).weights
+    shape = shape or Shape()
+    tokens = TokenTable.learn(corpus, shape)
+    weights = Attention.untrained(shape, tokens.class_shares).weights
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
     for start, stop in list(pairwise([0, *phases])) * epochs:
-        drawn = texts.where((lot >= start) & (lot < stop)).select("text")
-        descend = partial(_descend, tokens, shape, weights)
+        drawn = corpus.ids.where((lot >= start) & (lot < stop)).select("ids")
+        descend = partial(_descend, corpus.subwords.id_type, tokens, shape, weights)
         weighted = sum_over_partitions(drawn, descend, len(weights) + 1)
         if seen := weighted[-1]:
             weights = (weighted[:-1] / seen).astype(np.float32)
-    return LanguageModel(counts, tokens, shape, weights)
-
-
-def _count_subwords(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    encode, counts = subwords.encoder(), np.zeros(subwords.end + 1)
-    for batch in batches:
-        offsets, ids = flattened(encode(batch["word"]))
-        uses = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
-        counts += np.bincount(ids.to_numpy(), uses, len(counts))
-    return counts
+    counts = WordCounts.of(corpus.texts, max_common_words)
+    return LanguageModel(counts, corpus.subwords, tokens, shape, weights)
 
 
 def _descend(
-    table: TokenTable, shape: Shape, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+    id_type: np.dtype,
+    table: TokenTable,
+    shape: Shape,
+    weights: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
     """The weights after a pass over a partition times the tokens seen, followed by that number."""
-    model, encode = Attention(shape, weights.copy()), Remembering(table.subwords.encoder())
+    model = Attention(shape, weights.copy())
     optimizer, random, seen = Adam(model.weights, LEARNING_RATE), np.random.default_rng(0), 0
     for batch in batches:
-        words = Words.split(batch["text"], lower=True)
-        tokens, inputs, offsets = table.sequences(words, encode(words.spellings()))
-        targets = table.classes[tokens]
+        offsets, ids = unpacked(batch["ids"], id_type)
+        inputs, targets = table.examples(ids)
         positions, scored = context_windows(offsets, shape.context, shape.context)
         shuffled = random.permutation(len(positions))
         for drawn in np.array_split(shuffled, -(-len(shuffled) // WINDOWS_PER_BATCH)):
-            cells = positions[drawn]
-            optimizer.step(model.gradient(inputs[cells], targets[cells], scored[drawn]))
-        seen += len(tokens)
+            cells, counted = positions.take(drawn, axis=0), scored.take(drawn, axis=0)
+            optimizer.step(model.gradient(inputs.take(cells), targets.take(cells), counted))
+        seen += len(ids)
     return seen * np.append(model.weights.astype(np.float64), 1)
 
 
-def _score_texts(
+def _score(
+    id_type: np.dtype,
     table: TokenTable,
     shape: Shape,
     weights: np.ndarray,
-    common: CommonWords,
-    batches: Iterator[pa.Array],
-) -> Iterator[pa.StructArray]:
-    model, encode = Attention(shape, weights), table.subwords.encoder()
-    look_up = Remembering(lambda new: struct_array(ids=encode(new), count=common.counts(new)))
-    for texts in batches:
-        words = Words.split(texts, lower=True)
-        spellings = words.spellings()
-        found = look_up(spellings)
-        tokens, inputs, offsets = table.sequences(words, found.field("ids"))
-        logs = model.log_probabilities(inputs, table.classes[tokens], offsets)
-        counts = found.field("count").to_numpy()
-        known = list_sums(counts > 0, words.offsets)
-        yield struct_array(
-            words=words.counts,
-            known=known,
-            log_counts=list_sums(np.log10(counts + 1), words.offsets),
-            rare_words=list_array(offsets_of(words.counts - known), spellings.filter(counts == 0)),
-            score=list_sums(logs + table.log_shares[tokens], offsets) / np.log(10),
-        )
+    batches: Iterator[pa.BinaryArray],
+) -> Iterator[pa.Array]:
+    model = Attention(shape, weights)
+    for packed in batches:
+        offsets, ids = unpacked(packed, id_type)
+        logs = model.log_probabilities(*table.examples(ids), offsets) + table.log_shares.take(ids)
+        yield pa.array(list_sums(logs, offsets) / np.log(10))

@@ -16,6 +16,7 @@ from haulview.llm.near_duplicates import Similarity, near_duplicate_groups
 from haulview.llm.quality import QualityClassifier, train_quality_classifier
 from haulview.llm.sharding import assign_shards, shard_names
 from haulview.llm.substrings import remove_repeats
+from haulview.llm.subwords import EncodedCorpus
 from haulview.llm.vocabulary import read_ranks
 
 NEAR_DUPLICATE_PERCENT = 85
@@ -32,8 +33,9 @@ def language_model_scores(
     spark: SparkSession, corpus: str, rank_file: str | None = None
 ) -> DataFrame:
     """How likely each text is under a model trained on all but the ``held_out`` documents."""
-    docs, held_out = read_table(spark, corpus, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)
-    scores = train_language_model(docs.where(~held_out), read_ranks(rank_file)).score(docs)
+    encoded = EncodedCorpus.of(read_table(spark, corpus, "documents"), read_ranks(rank_file))
+    held_out = in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    scores = train_language_model(encoded.where(~held_out)).score(encoded)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

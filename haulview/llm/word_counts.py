@@ -7,16 +7,19 @@ travels with the tasks, so only rare words have to be joined to the table, and n
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulview.llm.tasks import map_batches
-from haulview.llm.word_cache import WordNumbers
+from haulview.llm.arrays import list_array, list_sums, offsets_of, struct_array
+from haulview.llm.documents import row_key, whole_text
+from haulview.llm.tasks import map_batches, per_partition
+from haulview.llm.word_cache import Remembering, WordNumbers
 from haulview.llm.words import Words, hashes_of
 from haulview.operators.joins import join_many_to_one
 from haulview.sources.scratch import materialize
@@ -24,6 +27,8 @@ from haulview.sources.scratch import materialize
 MAX_COMMON_WORDS = 2**19
 MAX_COMMON_WORD_BYTES = 32
 
+_LOOKED_UP = "words long, known long, log_counts double, rare_words array<binary>"
+
 
 class CommonWords:
     """The counts of some words, looked up by hash and confirmed by spelling."""
@@ -58,8 +63,8 @@ class WordCounts:
     @classmethod
     def of(cls, docs: DataFrame, max_common: int = MAX_COMMON_WORDS) -> Self:
         """Count the tokens of all texts. ``max_common`` has no influence on any score."""
-        partial = map_batches(docs.select("text"), _count_words, "word binary, count long")
-        table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+        by_task = map_batches(docs.select("text"), _count_words, "word binary, count long")
+        table = materialize(by_task.groupBy("word").agg(F.sum("count").alias("count")))
 
         # Counts are grouped by their logarithm, so there are a few hundred groups at most.
         groups = table.groupBy(F.floor(4 * F.log2("count"))).agg(
@@ -75,22 +80,47 @@ class WordCounts:
         texts = docs.count()
         return cls(table, CommonWords(common), texts, uses + texts, words + min(texts, 1))
 
-    def look_up(self, rows: DataFrame, key: str, words: str) -> DataFrame:
-        """Per ``key``: how many of its ``words`` are ``known``, and their ``log_counts`` summed."""
-        uses = rows.select(key, F.explode(words).alias("word"))
-        counted = join_many_to_one(uses, self.table, "word", "inner")
-        return counted.groupBy(key).agg(
-            F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts")
+    def score(self, docs: DataFrame) -> DataFrame:
+        """For each row: its ``key``, and ``n_tokens, n_known, train_tokens, base_score``.
+
+        The last is the log10 probability of the words and the end, with one added to every count.
+        All unseen words share one further entry of the vocabulary.
+        """
+        found = per_partition(partial(_look_up, self.common), _LOOKED_UP, whole_text()).alias("s")
+        numbered = docs.select(row_key(), F.monotonically_increasing_id().alias("row"), found)
+        texts = materialize(numbered.select("key", "row", "s.*"))
+        uses = texts.select("row", F.explode("rare_words").alias("word"))
+        rare = (
+            join_many_to_one(uses, self.table, "word", "inner")
+            .groupBy("row")
+            .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        )
+        n_tokens = F.col("words") + 1
+        log_counts = F.col("log_counts") + F.col("rare_logs") + math.log10(self.texts + 1)
+        log_total = math.log10(self.tokens + self.distinct_tokens + 1)
+        return texts.join(rare, "row", "left").fillna(0, ["rare", "rare_logs"]).select(
+            "key",
+            n_tokens.alias("n_tokens"),
+            (F.col("known") + F.col("rare") + min(self.texts, 1)).alias("n_known"),
+            F.lit(self.tokens).cast("long").alias("train_tokens"),
+            (log_counts - n_tokens * log_total).alias("base_score"),
         )
 
-    def score(self, word_count: Column, log_counts: Column) -> Column:
-        """The log10 probability of words and their end, with one added to every count.
 
-        ``log_counts`` is the sum of ``log10(count + 1)`` over the words. All unseen words share one
-        further entry of the vocabulary.
-        """
-        total = math.log10(self.tokens + self.distinct_tokens + 1)
-        return log_counts + math.log10(self.texts + 1) - (word_count + 1) * total
+def _look_up(common: CommonWords, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+    """What the common words tell about each text, and the words that they do not cover."""
+    counts_of = Remembering(lambda words: pa.array(common.counts(words)))
+    for texts in batches:
+        words = Words.split(texts, lower=True)
+        spellings = words.spellings()
+        counts = counts_of(spellings).to_numpy()
+        known = list_sums(counts > 0, words.offsets)
+        yield struct_array(
+            words=words.counts,
+            known=known,
+            log_counts=list_sums(np.log10(counts + 1), words.offsets),
+            rare_words=list_array(offsets_of(words.counts - known), spellings.filter(counts == 0)),
+        )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from haulview.llm.attention import Attention, Shape, context_windows
-from haulview.llm.language_model import Subwords, TokenTable, train_language_model
+from haulview.llm.language_model import train_language_model
 from haulview.llm.learning import weight_count
 from haulview.llm.queries import language_model_scores
+from haulview.llm.subwords import EncodedCorpus, Subwords, unpacked
+from haulview.llm.token_classes import PREDECESSORS, TokenTable, cluster, embedding_rows
 from tests.llm.corpora import lowered, odd_documents, prose, stored, table_of, words_of
 
 SMALL = Shape(inputs=6, width=3, classes=4, context=5, stride=3)
@@ -71,10 +75,41 @@ def test_the_gradient_is_the_slope_of_the_loss(model):
     assert model.gradient(inputs, targets, scored) == pytest.approx(slopes, abs=1e-7)
 
 
+def test_a_large_batch_has_the_mean_gradient_of_its_windows(model):
+    chance = np.random.default_rng(2)
+    batch = chance.integers(6, size=(300, 5)), chance.integers(4, size=(300, 5)), np.ones((300, 5))
+    singly = [model.gradient(*(part[[n]] for part in batch)) for n in range(300)]
+    assert model.gradient(*batch) == pytest.approx(np.mean(singly, axis=0))
+
+
+def test_huge_weights_overflow_no_softmax(model):
+    huge = Attention(SMALL, (1000 * model.weights).astype(np.float32))
+    logs = huge.log_probabilities(np.arange(11) % 6, np.arange(11) % 4, np.array([0, 11]))
+    assert np.isfinite(logs).all()
+
+
+def test_the_ids_of_a_text_spell_its_words_and_then_end(ranks):
+    subwords, texts = Subwords(ranks), [text for _, text in odd_documents()]
+    spellings = {rank: token for token, rank in ranks.items()} | {subwords.end: b"\n"}
+    [packed] = subwords.encode(iter([pa.array(["sliced off", *texts])]))
+    offsets, ids = unpacked(packed[1:], subwords.id_type)
+    for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
+        spelled = b"".join(map(spellings.get, own.tolist())).decode()
+        assert spelled == " ".join(["", *words_of(lowered(text))]) + "\n"
+
+
+def test_rows_with_like_predecessors_share_a_class_whatever_their_frequency():
+    counts = np.array([[900, 90, 0], [800, 95, 1], [0, 5, 700], [8, 1, 0], [0, 0, 3]])
+    labels = cluster(counts, 2)
+    assert (labels == labels[0]).tolist() == [True, True, False, True, False]
+
+
 def test_the_shares_within_each_class_add_up_to_one(ranks):
-    subwords = Subwords(ranks)
-    counts = np.random.default_rng(0).zipf(1.5, subwords.end + 1).astype(float)
-    table = TokenTable.from_counts(subwords, counts, Shape())
+    subwords, shape, chance = Subwords(ranks), Shape(), np.random.default_rng(0)
+    counts = chance.zipf(1.5, subwords.end + 1).astype(float)
+    rows = embedding_rows(subwords, counts, shape.inputs)
+    pairs = chance.poisson(1, (shape.inputs, PREDECESSORS))
+    table = TokenTable.from_counts(counts, rows, pairs, shape.classes)
     totals = np.bincount(table.classes, np.exp(table.log_shares))
     assert totals[np.unique(table.classes)] == pytest.approx(1)
     assert np.flatnonzero(table.classes == 0).tolist() == [subwords.end]
@@ -88,15 +123,18 @@ def test_held_out_texts_in_the_learned_order_beat_their_shuffles(documents, rank
         return [cycle[(start + step) % 8] for step in range(chance.randrange(150, 300))]
 
     training = [" ".join(counting()) for _ in range(4000)] + [prose(1, 50)]
-    model = train_language_model(documents(enumerate(training)), ranks, max_common_words=8)
+    corpus = EncodedCorpus.of(documents(enumerate(training)), ranks)
+    model = train_language_model(corpus, max_common_words=8)
     ordered = [counting() for _ in range(10)]
     shuffled = [chance.sample(words, len(words)) for words in ordered]
     rows = list(enumerate([*map(" ".join, ordered + shuffled), prose(1, 80)]))
-    found = sorted(model.score(documents(rows)).collect())
+    found = sorted(model.score(EncodedCorpus.of(documents(rows), ranks)).collect())
     per_token = [row.score / row.n_tokens for row in found]
     assert min(per_token[:10]) > math.log10(1 / 2)
     assert max(per_token[10:]) < math.log10(1 / 8)
     assert_unigram_figures(found[-2:], rows[-2:], training)
+    with pytest.raises(ValueError, match="vocabulary"):
+        model.score(replace(corpus, subwords=Subwords({bytes([n]): n for n in range(256)})))
 
 
 @pytest.mark.parametrize(
