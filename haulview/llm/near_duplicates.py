@@ -4,7 +4,9 @@
 2. Each band of a node's signature puts it into a bucket. Nodes that share buckets are candidates.
 3. Every node is verified together with the most central node of its buckets, its hub. A group of
    near copies of any size is thereby settled in linear work.
-4. Buckets whose nodes are not yet all connected are verified in full, so no link is lost.
+4. Buckets whose nodes are not yet all connected are verified in full, so no link is lost. In large
+   ones, counting first rules out the nodes that have too many shingles of their own to be linked
+   with each other, such as pages that fill one template with different content.
 
 Verification always compares whole sets. It runs on tiles of a bounded size, so a large bucket is
 spread over many tasks, and a tile returns one link per node rather than its pairs.
@@ -20,17 +22,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulview.llm.arrays import binary_array, flattened, list_array, struct_array
+from haulview.llm.arrays import binary_array, flattened, list_array, owners_of, struct_array
 from haulview.llm.documents import row_key, whole_text
 from haulview.llm.minhash import CirculantMinHash, ShingleSets, band_keys, bands_needed
 from haulview.llm.tasks import map_batches, per_partition
 from haulview.operators.components import connected_components
 from haulview.operators.joins import join_many_to_one
-from haulview.sources.scratch import Workspace, materialize
+from haulview.sources.scratch import Store, Workspace, materialize
 
 # Even the shortest text takes up this share of a block, which bounds the nodes in a tile.
 _LEAST_BLOCK_SHARE = 1 / 512
 
+# Beyond this many blocks of probes, counting shingles costs less than comparing blocks.
+_FEW_PROBE_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -127,7 +132,7 @@ def _components(
     keyed = docs.select(row_key(), whole_text())
     texts = store(join_many_to_one(keyed, wanted, "key", "inner").dropDuplicates(["node"]))
     share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(_LEAST_BLOCK_SHARE))
-    sizes = nodes.select("node", share.alias("share"))
+    sizes = nodes.select("node", "n_shingles", share.alias("share"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = join_many_to_one(tiles, texts, "node", "inner")
@@ -135,8 +140,13 @@ def _components(
         return map_batches(packed.select("nodes"), partial(_verify, similarity), "a long, b long")
 
     so_far = connected_components(links_in(_hub_tiles(members, sizes, workspace)))
-    remaining = links_in(_open_tiles(members, so_far, sizes, workspace))
-    return connected_components(so_far.union(remaining))
+    units = store(_open_units(members, so_far, workspace).join(sizes, "node"))
+    large = _blocks_of(units).where(F.col("probe_blocks") > _FEW_PROBE_BLOCKS).select("unit")
+    if not large.isEmpty():
+        in_large = store(join_many_to_one(units, large, "unit", "left_semi"))
+        in_small = join_many_to_one(units, large, "unit", "left_anti")
+        units = store(in_small.unionByName(narrow_units(in_large, texts, similarity, store)))
+    return connected_components(so_far.union(links_in(_open_tiles(units))))
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
@@ -177,14 +187,11 @@ def _hub_tiles(members: DataFrame, sizes: DataFrame, workspace: Workspace) -> Da
     return placed.select(tile, F.explode(F.array("node", "hub")).alias("node")).distinct()
 
 
-def _open_tiles(
-    members: DataFrame, components: DataFrame, sizes: DataFrame, workspace: Workspace
-) -> DataFrame:
-    """``tile, node``, such that unconnected nodes of one bucket meet in at least one tile.
+def _open_units(members: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
+    """``unit, node, probe``, such that unconnected nodes of one bucket meet in at least one unit.
 
     Open buckets whose hubs are connected mostly hold the same nodes, so they are taken as one unit.
-    Its nodes go into blocks: first the loose ones, then those already connected to the hubs. Each
-    loose block forms a tile with every other block, but two connected blocks never do.
+    Every missing link has a probe at one end: here, the nodes not connected to these hubs.
     """
     labelled = workspace.materialize(
         members.join(components, "node", "left").select(
@@ -196,20 +203,59 @@ def _open_tiles(
         F.expr("min(component) <> max(component) AS is_open"),
     )
     in_open = join_many_to_one(labelled, buckets.where("is_open"), "bucket", "inner")
-    distinct = in_open.selectExpr("unit", "node", "component <> unit AS loose").distinct()
-    units = workspace.materialize(distinct.join(sizes, "node"))
-    blocks = units.groupBy("unit").agg(
-        F.expr("ceil(sum(if(loose, share, 0))) AS loose_blocks"),
-        F.expr("ceil(sum(if(loose, 0, share))) AS other_blocks"),
+    return in_open.selectExpr("unit", "node", "component <> unit AS probe").distinct()
+
+
+def narrow_units(
+    units: DataFrame, texts: DataFrame, similarity: Similarity, store: Store = materialize
+) -> DataFrame:
+    """The units with fewer nodes and probes, but provably the same links. No pair is formed.
+
+    A shingle that only one node has is in no intersection. The more of them a node has, the smaller
+    its largest possible partner. So the smaller node of any link is *central*: a partner of its own
+    size would do. Nodes for which even the smallest central node is too large are dropped, and the
+    central nodes become the probes if there are fewer of them.
+    """
+    wanted = texts.join(units, "node", "left_semi").select("node", "text")
+    holders = map_batches(wanted, partial(_sole_holders, similarity), "shingle long, node long")
+    sole = holders.groupBy("shingle").agg(F.expr("if(count(*) = 1, max(node), NULL) AS node"))
+    own = sole.where("node IS NOT NULL").groupBy("node").agg(F.count("*").alias("own"))
+
+    percent = similarity.percent
+    largest_partner = f"(100 * n_shingles - {100 + percent} * coalesce(own, 0)) div {percent}"
+    bounded = store(units.join(own, "node", "left").withColumn("largest", F.expr(largest_partner)))
+    central = F.col("n_shingles") <= F.col("largest")
+    least = bounded.where(central).groupBy("unit").agg(F.min("n_shingles").alias("least"))
+    left = store(join_many_to_one(bounded, least, "unit", "inner").where("least <= largest"))
+
+    saving = F.sum((F.col("probe").cast("int") - central.cast("int")) * F.col("share"))
+    savings = left.groupBy("unit").agg(saving.alias("saving"))
+    probe = F.when(F.col("saving") > 0, central).otherwise(F.col("probe"))
+    return join_many_to_one(left, savings, "unit").withColumn("probe", probe).select(units.columns)
+
+
+def _blocks_of(units: DataFrame) -> DataFrame:
+    """Each unit's numbers of blocks. There is always another block for the probes to meet."""
+    return units.groupBy("unit").agg(
+        F.expr("ceil(sum(if(probe, share, 0))) AS probe_blocks"),
+        F.expr("greatest(ceil(sum(if(probe, 0, share))), 1) AS other_blocks"),
     )
 
-    loose, loose_blocks, other_blocks = map(F.col, ("loose", "loose_blocks", "other_blocks"))
-    own = F.when(loose, _block_of_node(loose_blocks))
-    placed = join_many_to_one(units, blocks, "unit").select(
+
+def _open_tiles(units: DataFrame) -> DataFrame:
+    """``tile, node``, such that each probe meets every node of its unit in some tile.
+
+    A unit's nodes go into blocks: first the probes, then the others. Each block of probes forms a
+    tile with every other block, but two blocks without probes never do.
+    """
+    blocks = _blocks_of(units).where("probe_blocks > 0")
+    probe, probe_blocks, other_blocks = map(F.col, ("probe", "probe_blocks", "other_blocks"))
+    own = F.when(probe, _block_of_node(probe_blocks))
+    placed = join_many_to_one(units, blocks, "unit", "inner").select(
         "unit",
         "node",
-        own.otherwise(loose_blocks + _block_of_node(other_blocks)).alias("own"),
-        F.expr("explode(sequence(0, loose_blocks + if(loose, other_blocks, 0) - 1)) AS partner"),
+        own.otherwise(probe_blocks + _block_of_node(other_blocks)).alias("own"),
+        F.expr("explode(sequence(0, probe_blocks + if(probe, other_blocks, 0) - 1)) AS partner"),
     )
     tile = "struct(unit, least(own, partner), greatest(own, partner)) AS tile"
     return placed.where("own <> partner").selectExpr(tile, "node")
@@ -231,6 +277,17 @@ def _sketches(similarity: Similarity, batches: Iterator[pa.Array]) -> Iterator[p
         )
 
 
+def _sole_holders(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a batch with the node that has it, or null if several do."""
+    for batch in batches:
+        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+        shingles, first, uses = np.unique(sets.hashes, return_index=True, return_counts=True)
+        nodes = batch["node"].take(pa.array(owners_of(sets.offsets)[first], mask=uses > 1))
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes})
+
+
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of each tile, a link to the first node that it is connected to in that tile."""
     for batch in batches:

@@ -2,13 +2,15 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from haulview.llm import near_duplicates
 from haulview.llm.minhash import CirculantMinHash, ShingleSets, band_keys
-from haulview.llm.near_duplicates import Similarity, near_duplicate_groups
+from haulview.llm.near_duplicates import Similarity, narrow_units, near_duplicate_groups
 from tests.llm.corpora import in_any_order, lowered, odd_documents, prose, words_of
 
 
@@ -82,6 +84,46 @@ def test_groups_equal_brute_force_when_every_bucket_is_split(documents):
     assert in_any_order(found) == in_any_order(brute_force(rows, 85))
 
 
+def test_pages_of_one_template_need_few_probes_and_keep_their_links(documents, monkeypatch):
+    template, probes = numbered("template", 0, 104), set()
+    texts = [f"{template} {numbered(f'page{page}-', 0, 12)}" for page in range(400)]
+    texts += [f"{template} {numbered(f'page{page}-', 0, 13)}" for page in range(3)]
+    texts += [f"{template} {numbered(f'long{page}-', 0, 20)}" for page in range(200)]
+
+    def recording(*arguments):
+        narrowed = narrow_units(*arguments)
+        probes.update(row.node for row in narrowed.where("probe").collect())
+        return narrowed
+
+    monkeypatch.setattr(near_duplicates, "narrow_units", recording)
+    rows = list(enumerate([*texts, numbered("template", 0, 90)]))
+    found = near_duplicate_groups(documents(rows), Similarity(85, block_shingles=3000)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 85))
+    assert sum(not row.kept for row in found) == 3
+    assert 0 < len(probes) <= 7
+
+
+def test_narrowing_leaves_every_link_with_a_probe_even_right_at_the_threshold(spark):
+    sizes = list(itertools.product(range(30, 44), range(8), range(8)))
+    texts, units, links = [], [], set()
+    for unit, (shared, *tails) in enumerate(sizes):
+        for node, tail in enumerate(tails, start=2 * unit):
+            parts = numbered(f"unit{unit}-", 0, shared + 4), numbered(f"node{node}-", 0, tail)
+            texts.append((node, " ".join(parts)))
+            units.append((unit, node, True, shared + tail, 0.1))
+        if 100 * shared >= 85 * (shared + sum(tails)):
+            links.add(unit)
+    narrowed = narrow_units(
+        spark.createDataFrame(units, ["unit", "node", "probe", "n_shingles", "share"]),
+        spark.createDataFrame(texts, ["node", "text"]),
+        Similarity(85),
+    ).collect()
+    left = Counter(row.unit for row in narrowed)
+    assert {unit for unit, nodes in left.items() if nodes == 2} == links
+    assert {row.unit for row in narrowed if row.probe} >= links
+    assert sizes.index((34, 3, 3)) in links
+
+
 def test_an_empty_table_has_no_groups(documents):
     found = near_duplicate_groups(documents([]))
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id", "kept"], 0)
