@@ -133,6 +133,27 @@ def enrich(rows: DataFrame, *fields: Field) -> DataFrame:
     return result.selectExpr(*map(quoted, chain.from_iterable(fields)))
 
 
+def fetch_apart(rows: DataFrame, key: str, *lookups: Lookup) -> list[DataFrame]:
+    """For each lookup: its columns next to each row's ``id``, which is named ``key`` there.
+
+    In a series of shuffled joins, a column is shuffled again by every later join. Fetched apart and
+    put together by ``attach_rollups``, each is shuffled once. ``has_unique_ids`` must hold.
+    """
+    hot_keys = _hot_keys(rows, lookups)
+
+    def fetch(lookup: Lookup) -> DataFrame:
+        referring = project_columns(rows, {key: "id", "_via": lookup.via})
+        hot = hot_keys.get(lookup.via)
+        return _join(referring, lookup.dimension("_via"), "_via", "left", hot, key).drop("_via")
+
+    return [fetch(lookup) for lookup in lookups]
+
+
+def has_unique_ids(rows: DataFrame) -> bool:
+    """Whether every row has an ``id`` that no other row has."""
+    return rows.agg(F.count("*") == F.count_distinct("id")).first()[0]
+
+
 def required_lookup(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Add a lookup's columns and drop the rows whose id is null or unmatched."""
     referring = rows.where(F.isnotnull(lookup.via))

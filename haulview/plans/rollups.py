@@ -85,7 +85,9 @@ def event_summaries(events: DataFrame, statuses: DataFrame, requests: KeyScope)
         event_history(event_record(), DECODED_ORDER).alias("eventos_detalle"),
     ]
     if not segments:
-        return decode_events(events, statuses).groupBy("request_id").agg(*summary)
+        # Lists do not shrink by being combined early, so events travel bare and are decoded after.
+        decoded = decode_events(events.repartition("request_id"), statuses)
+        return decoded.sortWithinPartitions("request_id").groupBy("request_id").agg(*summary)
 
     decoded = decode_events(segments.number(events), statuses, SEGMENT)
     pieces = decoded.groupBy("request_id", SEGMENT).agg(*summary)

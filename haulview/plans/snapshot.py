@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from haulview import defaults
 from haulview.functions.times import TimeWindow
-from haulview.operators.joins import Decode, Lookup, Packed, attach_rollups, enrich, keep
+from haulview.operators.joins import (
+    Decode,
+    Lookup,
+    Packed,
+    attach_rollups,
+    enrich,
+    fetch_apart,
+    has_unique_ids,
+    keep,
+)
 from haulview.operators.ordered import newest_first, rank_newest_first
 from haulview.operators.projection import conform_schema
 from haulview.operators.scoping import KeyScope, rows_in_use
@@ -37,11 +46,15 @@ def build_snapshot(tables: Tables, requests: DataFrame, store: Store = materiali
         return request_scope.prefilter(tables[name], "request_id")
 
     growing = _growing_dimensions(tables, booking_scope)
-    packed = (Packed(name, lookup) for name, lookup in growing.items())
+    packed = [Packed(name, lookup) for name, lookup in growing.items()]
+    shuffled = [lookup for lookup in packed if lookup.may_shuffle()]
+    apart = shuffled if len(shuffled) > 1 and has_unique_ids(requests) else []
+    in_series = (lookup for lookup in packed if lookup not in apart)
     joined = attach_rollups(
-        enrich(requests, {KEY: "id"}, *dimensions.request_fields(tables), *packed),
+        enrich(requests, {KEY: "id"}, *dimensions.request_fields(tables), *in_series),
         KEY,
         "request_id",
+        *fetch_apart(requests, "request_id", *apart),
         rollups.chosen_filings(children("consecutive_ministries")),
         rollups.delivery_summaries(children("comply_destinations")),
         rollups.chosen_settlements(children("liquidations")),

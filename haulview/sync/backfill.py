@@ -47,7 +47,7 @@ def backfill(
             snapshot = request_snapshot(target.spark, tables, covered, workspace.materialize)
             wide = fingerprinted(snapshot, target.layout)
             numbered = wide.withColumn("slice", _slice_number(covered, slice_length))
-            by_slice = workspace.materialize(numbered, "slice")
+            by_slice = workspace.materialize_wide(numbered, "slice")
             for number, window in enumerate(group):
                 extract = Prepared(by_slice.where(F.col("slice") == number))
                 runs.append(run_cycle(target, extract, clock, window))
