@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulview.operators.broadcasting import fits_broadcast, may_need_shuffle
+from haulview.operators.id_blocks import among_packed, blocks_fit, estimated_blocks, is_integer
 from haulview.operators.joins import join_many_to_one, own_id
 from haulview.operators.projection import stack
 from haulview.sources.scratch import Store
@@ -24,18 +25,21 @@ class KeyScope:
     """The ids in one column of the chosen parents, with their measured number and range.
 
     Ids tend to rise with time, so for a time window the range alone lets a Parquet or JDBC scan
-    skip most of a child table. If they do not, the range merely filters less.
+    skip most of a child table. If they do not, the range merely filters less. Ids that are too many
+    to broadcast one by one are packed, into about as many rows as ``blocks`` says.
     """
 
     keys: DataFrame
     count: int
     low: int | None
     high: int | None
+    blocks: int | None = None
 
     @classmethod
     def measure(cls, parents: DataFrame, *columns: str) -> list[KeyScope]:
         """One scope per column, all measured in a single pass over the parents."""
-        extents = parents.agg(*(F.struct(F.count(c), F.min(c), F.max(c)) for c in columns)).first()
+        figures = ((F.count(c), F.min(c), F.max(c), estimated_blocks(parents, c)) for c in columns)
+        extents = parents.agg(*(F.struct(*extent) for extent in figures)).first()
         return [cls(parents.select(c), *extent) for c, extent in zip(columns, extents, strict=True)]
 
     def span(self, on: str) -> Span:
@@ -53,14 +57,14 @@ class KeyScope:
         is cheaper than shuffling them to filter them.
         """
         in_range = self.in_range(children, on)
-        if not self._is_small():
-            return in_range
-        return in_range.join(F.broadcast(self.keys.toDF(on)), on, "left_semi")
+        if self._is_small():
+            return in_range.join(F.broadcast(self.keys.toDF(on)), on, "left_semi")
+        return among_packed(in_range, on, self.keys) if self._packs(children, on) else in_range
 
     def restrict(self, children: DataFrame, on: str) -> DataFrame:
         """Exactly the children of the chosen parents, whatever the children's own times."""
         candidates = self.prefilter(children, on)
-        if self._is_small():
+        if self._is_small() or self._packs(children, on):
             return candidates
         keys = self.keys.toDF(on).distinct()
         return join_many_to_one(candidates, keys, on, "left_semi", own_id(children))
@@ -68,6 +72,10 @@ class KeyScope:
     def _is_small(self) -> bool:
         return fits_broadcast(self.keys.sparkSession, self.count * _KEY_BYTES)
 
+    def _packs(self, children: DataFrame, on: str) -> bool:
+        fits = self.blocks is not None and blocks_fit(self.keys.sparkSession, self.blocks)
+        return fits and is_integer(children, on)
+
 
 def rows_in_use(table: DataFrame, store: Store, *referring: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in any column of ``referring``, stored to serve in several roles.
