@@ -70,7 +70,7 @@ def _whole_histories(tables: Tables, received: DataFrame, requests: DataFrame) -
     (scope,) = KeyScope.measure(requests, "id")
     logged = table_around(tables, "status_events", scope.span("request_id"))
     versions = stack(
-        scope.prefilter(events, "request_id").withColumn("at_source", F.lit(at_source))
+        scope.restrict(events, "request_id").withColumn("at_source", F.lit(at_source))
         for events, at_source in ((logged, True), (received, False))
     )
     return best_per_key(versions, "id", "at_source").drop("at_source")

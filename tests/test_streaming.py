@@ -8,6 +8,7 @@ import pytest
 from haulview.defaults import CLOCK
 from haulview.plans.schema import KEY, SNAPSHOT
 from haulview.plans.snapshot import request_snapshot
+from haulview.session import session_settings
 from haulview.sources.files import Folder
 from haulview.sources.schemas import DELIVERIES, REQUEST_POLLS, STATUS_EVENTS
 from haulview.streaming import feeds, matching, refresh, traffic
@@ -133,6 +134,17 @@ def test_a_streamed_event_joins_the_history_that_the_source_holds(
     assert [run.rows_read for run in target.run_log.read().orderBy("clock").collect()] == [4, 1]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["64", "-1"], ids=["packed", "shuffled"])
+def test_a_large_batch_gathers_only_the_histories_that_it_touches(spark, broadcast_bytes):
+    logged = frame(spark, STATUS_EVENTS, [event(n, n, 1, CLOCK) for n in range(20)])
+    received = frame(spark, STATUS_EVENTS, [event(n, n, 2, CLOCK) for n in range(10, 40)] * 2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        touched = spark.range(0, 40, 2)
+        history = refresh._whole_histories({"status_events": logged}, received, touched)
+        found = history.select("request_id", "requeststatus_id").collect()
+    assert sorted(found) == [(n, 1 if n < 20 else 2) for n in range(0, 40, 2)]
+
+
 def test_counts_take_in_late_events_and_ignore_a_replay(spark, tmp_path, settings, inbox_for):
     inbox, deliver = inbox_for(STATUS_EVENTS)
     table = traffic.status_counts_table(spark, tmp_path / "counts")
