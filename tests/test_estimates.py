@@ -65,12 +65,10 @@ def test_hot_keys_include_all_large_shares_and_no_small_ones(spark, folder):
 def test_hot_values_stand_out_among_more_values_than_a_sketch_holds(spark):
     values = spark.range(600_000).selectExpr(
         "CASE WHEN id % 100 = 1 THEN -1 WHEN id % 250 = 2 THEN -2"
-        " WHEN id % 10 > 6 THEN -3 ELSE id END"
+        " WHEN id % 10 > 6 THEN -3 ELSE id END AS value",
+        "'ids' AS link",
     )
-    found = {
-        row.key_value: row.estimated_rows
-        for row in frequent_values({"ids": values}, 0.0075).collect()
-    }
+    found = {row.key_value: row.estimated_rows for row in frequent_values(values, 0.0075).collect()}
     assert found.keys() == {-1, -3}
     assert abs(found[-1] - 6000) <= 1500
     assert abs(found[-3] - 180_000) <= 1500
